@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitalake.operators import feed as FD
 from vitalake.operators import observations as O
 from vitalake.plans.patient_batch import utc_now
+from vitalake.plans.sqltext import ALERT, iso_instant, is_object, num, text_of
 from vitalake.sources.tables import new_work_dir, source_table, write_table
 
 
@@ -89,3 +90,104 @@ def recent_critical_alerts(
 ) -> DataFrame:
     """Critical or abnormal feed readings of the last five minutes, after both adjustments."""
     return FD.recent_critical_alerts(_outbound(spark, source_dir), as_of, minutes)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over the landed tables.
+
+_MESSAGES = f"""
+m AS (SELECT DISTINCT partition, sequence_number, enqueued_time, {text_of('body')} AS t FROM observation_events),
+c AS (
+  SELECT partition, sequence_number, enqueued_time, t,
+    CASE WHEN NOT {is_object('t')} THEN 'corrupt'
+         WHEN json_extract_string(t, '$.resourceType') IS DISTINCT FROM 'Observation' THEN 'wrong_resource_type'
+         WHEN coalesce(split_part(json_extract_string(t, '$.identifier[0].value'), ':', 3), '') = ''
+           THEN 'missing_id'
+         WHEN coalesce(split_part(json_extract_string(t, '$.subject.reference'), '/', 2), '') = ''
+           THEN 'missing_patient'
+    END AS reason
+  FROM m)"""
+
+READ_MESSAGE_STREAM_SQL = """
+SELECT DISTINCT partition, sequence_number AS sequence, body, enqueued_time AS arrival_ts FROM observation_events
+"""
+
+VALIDATE_OBSERVATION_MESSAGES_SQL = f"""
+WITH {_MESSAGES}
+SELECT partition, sequence_number, reason FROM c WHERE reason IS NOT NULL
+"""
+
+OBSERVATION_REJECT_SUMMARY_SQL = f"""
+WITH {_MESSAGES}
+SELECT partition, coalesce(reason, 'accepted') AS reason, count(*) AS messages FROM c GROUP BY 1, 2
+"""
+
+RESENT_MESSAGE_REPORT_SQL = f"""
+WITH {_MESSAGES}
+SELECT split_part(json_extract_string(t, '$.identifier[0].value'), ':', 3) AS id, count(*) AS copies,
+       min(enqueued_time) AS first_arrival, max(enqueued_time) AS last_arrival
+FROM c WHERE reason IS NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH m AS (SELECT DISTINCT partition, sequence_number, enqueued_time, {text_of('body')} AS t FROM observation_events),
+d AS (
+  SELECT partition,
+         (epoch_us(enqueued_time) - epoch_us({iso_instant("json_extract_string(t, '$.effectiveDateTime')")}))
+           / 1000000.0 AS delay
+  FROM m WHERE {is_object('t')})
+SELECT partition, count(*) AS timed, count(CASE WHEN delay > 60 THEN 1 END) AS late,
+       max(delay) AS max_delay_seconds
+FROM d WHERE delay IS NOT NULL GROUP BY partition
+"""
+
+FEED_CTE = f"""
+f AS (
+  SELECT partition, sequence_number, enqueued_time, t,
+         json_extract_string(t, '$.patient_id') AS patient_id,
+         json_extract_string(t, '$.family_name') AS family_name,
+         json_extract_string(t, '$.given_name') AS given_name,
+         json_extract_string(t, '$.systolic_pressure_value') AS systolic_pressure_value,
+         json_extract_string(t, '$.systolic_interpretation') AS systolic_interpretation,
+         json_extract_string(t, '$.diastolic_pressure_value') AS diastolic_pressure_value,
+         json_extract_string(t, '$.diastolic_interpretation') AS diastolic_interpretation,
+         {iso_instant("json_extract_string(t, '$.ingestion_date')")} AS t0
+  FROM (SELECT *, {text_of('body')} AS t FROM outbound_events)
+  WHERE {is_object('t')}),
+k AS (SELECT *, greatest(t0, enqueued_time - INTERVAL 60 SECOND) AS t1 FROM f WHERE t0 IS NOT NULL),
+a AS (
+  SELECT *, CASE WHEN m IS NULL THEN t1 ELSE greatest(t1, m - INTERVAL 50 SECOND) END AS t2
+  FROM (SELECT *, max(t1) OVER (PARTITION BY partition ORDER BY sequence_number
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM k))"""
+
+ADJUST_LATE_ARRIVALS_SQL = f"""
+WITH {FEED_CTE}
+SELECT partition, sequence_number, t0 AS event_time, enqueued_time AS arrival_ts, t1 AS adjusted_time FROM k
+"""
+
+ADJUST_OUT_OF_ORDER_SQL = f"""
+WITH {FEED_CTE}
+SELECT partition, sequence_number, t1 AS late_adjusted_time, t2 AS adjusted_time FROM a
+"""
+
+RECENT_CRITICAL_ALERTS_SQL = f"""
+WITH {FEED_CTE}
+SELECT partition, sequence_number, patient_id, family_name, given_name, systolic_pressure_value,
+       systolic_interpretation, diastolic_pressure_value, diastolic_interpretation,
+       t0 AS ingestion_date, t2 AS event_time
+FROM a
+WHERE {ALERT}
+  AND t2 > (SELECT max(enqueued_time) FROM outbound_events) - INTERVAL 5 MINUTE
+  AND t2 <= (SELECT max(enqueued_time) FROM outbound_events)
+"""
+
+DROP_UNWRITABLE_ROWS_SQL = f"""
+WITH {FEED_CTE}
+SELECT partition, sequence_number, patient_id, family_name, given_name,
+       {num('systolic_pressure_value')} AS systolic_pressure_value, systolic_interpretation,
+       {num('diastolic_pressure_value')} AS diastolic_pressure_value, diastolic_interpretation,
+       t0 AS ingestion_date
+FROM f
+WHERE t0 IS NOT NULL
+  AND (systolic_pressure_value IS NULL OR {num('systolic_pressure_value')} IS NOT NULL)
+  AND (diastolic_pressure_value IS NULL OR {num('diastolic_pressure_value')} IS NOT NULL)
+"""

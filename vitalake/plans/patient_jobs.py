@@ -21,6 +21,7 @@ from vitalake.plans.patient_batch import (
     upsert_patients,
     utc_now,
 )
+from vitalake.plans.sqltext import text_of, utc_day
 from vitalake.sources.files import bronze_daily_inventory as _inventory
 from vitalake.sources.files import land_raw_files, write_bronze
 from vitalake.sources.tables import new_work_dir, source_table, write_table
@@ -138,3 +139,70 @@ def patient_batch_job(spark: SparkSession, source_dir: str, now: _dt.datetime |
         now or utc_now(),
     )
     return result.silver_patients
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over the landed tables.
+
+_DOCUMENTS = f"""
+k AS (
+  SELECT path, modification_time, t,
+         CASE json_type(t) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'corrupt' END AS kind
+  FROM (SELECT path, modification_time, {text_of('content')} AS t FROM patient_files)),
+e AS (SELECT path, modification_time, t, unnest(range(CAST(json_array_length(t) AS BIGINT))) AS i FROM k WHERE kind = 'array'),
+d AS (
+  SELECT path, modification_time, CAST(NULL AS INTEGER) AS element, t AS doc FROM k WHERE kind = 'object'
+  UNION ALL
+  SELECT path, modification_time, CAST(i AS INTEGER), json_extract(t, '$[' || i || ']') FROM e),
+r AS (
+  SELECT *, json_extract_string(doc, '$.id') AS id,
+         CASE WHEN json_extract_string(doc, '$.resourceType') IS DISTINCT FROM 'Patient' THEN 'wrong_resource_type'
+              WHEN coalesce(json_extract_string(doc, '$.id'), '') = '' THEN 'missing_id' END AS reason
+  FROM d),
+v AS (SELECT * FROM r WHERE reason IS NULL)"""
+
+VALIDATE_PATIENT_FILES_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT path, CAST(NULL AS INTEGER) AS element, 'corrupt' AS reason FROM k WHERE kind = 'corrupt'
+UNION ALL
+SELECT path, element, reason FROM r WHERE reason IS NOT NULL
+"""
+
+CHANGED_PATIENT_IDS_SQL = f"WITH {_DOCUMENTS} SELECT DISTINCT id FROM v"
+
+DEDUPE_PATIENT_BATCH_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT id, path, element, modification_time, versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS versions,
+         row_number() OVER (PARTITION BY id ORDER BY modification_time DESC, path DESC, element DESC NULLS LAST)
+           AS rn
+  FROM v)
+WHERE rn = 1
+"""
+
+PATIENT_FILE_VERSIONS_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT id, count(*) AS documents, count(DISTINCT path) AS files, min(modification_time) AS first_landed,
+       max(modification_time) AS last_landed
+FROM v GROUP BY id HAVING count(*) >= 2
+"""
+
+PATIENTS_IN_BATCH_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT * FROM silver_patients WHERE id IN (SELECT id FROM v)
+"""
+
+DUPLICATE_PATIENT_FILES_SQL = """
+SELECT min(path) AS first_path, count(*) AS copies, list(path ORDER BY path) AS paths, any_value(length) AS length
+FROM patient_files GROUP BY content HAVING count(*) >= 2
+"""
+
+BRONZE_DAILY_INVENTORY_SQL = f"""
+SELECT {utc_day('modification_time')} AS landing_date, count(*) AS files, sum(length) AS bytes,
+       count(CASE WHEN length = 0 THEN 1 END) AS empty_files
+FROM patient_files GROUP BY 1
+"""
+
+PATIENT_CONTACT_GAPS_SQL = """
+SELECT id, family_name, given_name, active FROM silver_patients
+WHERE coalesce(trim(work_phone), '') = '' AND coalesce(trim(mobile_phone), '') = ''
+"""

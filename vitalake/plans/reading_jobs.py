@@ -12,6 +12,7 @@ from vitalake.operators import readings as R
 from vitalake.operators.export import export_fhir
 from vitalake.operators.merge import upsert
 from vitalake.plans.patient_batch import utc_now
+from vitalake.plans.sqltext import ALERT, DIASTOLIC, SYSTOLIC, band, label_code, num, utc_day
 from vitalake.sources.tables import new_work_dir, source_table, write_table
 
 
@@ -155,3 +156,151 @@ def encode_observation_messages(spark: SparkSession, source_dir: str) -> DataFra
 def export_observations_fhir(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored readings as FHIR blood-pressure Observation documents."""
     return export_fhir(_obs(spark, source_dir))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over the landed tables.
+
+_SYS = num("systolic_pressure_value")
+_DIA = num("diastolic_pressure_value")
+
+READINGS_LOOKUP_SQL = """
+SELECT id, patient_id, systolic_pressure_value, diastolic_pressure_value FROM silver_observations
+"""
+
+CLASSIFY_SYSTOLIC_SQL = f"""
+WITH v AS (SELECT id, patient_id, ingestion_date, {_SYS} AS systolic_value FROM silver_observations)
+SELECT *, {band('systolic_value', SYSTOLIC, 0)} AS systolic_code, {band('systolic_value', SYSTOLIC, 1)} AS systolic_label
+FROM v
+"""
+
+CLASSIFY_DIASTOLIC_SQL = f"""
+WITH v AS (SELECT id, patient_id, ingestion_date, {_DIA} AS diastolic_value FROM silver_observations)
+SELECT *, {band('diastolic_value', DIASTOLIC, 0)} AS diastolic_code,
+       {band('diastolic_value', DIASTOLIC, 1)} AS diastolic_label
+FROM v
+"""
+
+READING_ALERTS_SQL = f"SELECT * FROM silver_observations WHERE {ALERT}"
+
+RECENT_READINGS_SQL = """
+SELECT * FROM silver_observations
+WHERE ingestion_date > (SELECT max(ingestion_date) FROM silver_observations) - INTERVAL 5 MINUTE
+  AND ingestion_date <= (SELECT max(ingestion_date) FROM silver_observations)
+"""
+
+JOIN_PATIENT_OBSERVATIONS_SQL = """
+SELECT p.id, p.family_name, p.given_name, p.gender, p.birth_date, o.id AS observation_id, o.effective_date,
+       o.systolic_pressure_value, o.systolic_interpretation, o.diastolic_pressure_value,
+       o.diastolic_interpretation, o.ingestion_date
+FROM silver_patients p JOIN silver_observations o ON p.id = o.patient_id
+"""
+
+PATIENT_PRESSURE_SUMMARY_SQL = f"""
+WITH m AS (
+  SELECT patient_id, avg({_SYS}) AS avg_systolic_pressure, avg({_DIA}) AS avg_diastolic_pressure
+  FROM silver_observations GROUP BY patient_id)
+SELECT p.id, m.avg_systolic_pressure, m.avg_diastolic_pressure, p.family_name, p.given_name, p.work_phone,
+       p.mobile_phone, p.gender, p.birth_date, p.active, p.city, p.district, p.line, p.postal_code, p.state
+FROM silver_patients p JOIN m ON p.id = m.patient_id
+"""
+
+GOLD_TOP_PREVIEW_SQL = """
+SELECT id, avg_systolic_pressure, avg_diastolic_pressure, family_name, given_name, work_phone, mobile_phone,
+       gender, birth_date, active, city, district, line, postal_code, state, update_date, ingestion_date
+FROM gold_patient_observations ORDER BY id LIMIT 100
+"""
+
+ENRICHED_ALERT_FEED_SQL = f"""
+SELECT o.patient_id, p.family_name, p.given_name, o.systolic_pressure_value, o.systolic_interpretation,
+       o.diastolic_pressure_value, o.diastolic_interpretation, o.ingestion_date
+FROM silver_observations o JOIN silver_patients p ON p.id = o.patient_id
+WHERE {ALERT}
+"""
+
+ALERT_COUNTS_PER_PATIENT_SQL = f"""
+SELECT p.id, count(o.patient_id) AS readings,
+       count(CASE WHEN o.patient_id IS NOT NULL AND {ALERT} THEN 1 END) AS alerts,
+       max(CASE WHEN {ALERT} THEN o.ingestion_date END) AS last_alert
+FROM silver_patients p LEFT JOIN silver_observations o ON p.id = o.patient_id
+GROUP BY p.id
+"""
+
+BAND_DISTRIBUTION_SQL = f"""
+WITH c AS (
+  SELECT 'systolic' AS component, {band(_SYS, SYSTOLIC, 0)} AS code FROM silver_observations
+  UNION ALL
+  SELECT 'diastolic', {band(_DIA, DIASTOLIC, 0)} FROM silver_observations)
+SELECT component, code, count(*) AS readings,
+       count(*) / (SELECT count(*) FROM silver_observations) AS share
+FROM c GROUP BY component, code
+"""
+
+LABEL_VALUE_MISMATCH_SQL = f"""
+WITH c AS (
+  SELECT id, ingestion_date, 'systolic' AS component, {_SYS} AS value,
+         {band(_SYS, SYSTOLIC, 0)} AS expected_code, systolic_interpretation AS stored_label,
+         {label_code('systolic_interpretation', SYSTOLIC)} AS stored_code
+  FROM silver_observations
+  UNION ALL
+  SELECT id, ingestion_date, 'diastolic', {_DIA}, {band(_DIA, DIASTOLIC, 0)}, diastolic_interpretation,
+         {label_code('diastolic_interpretation', DIASTOLIC)}
+  FROM silver_observations)
+SELECT id, ingestion_date, component, value, expected_code, stored_label
+FROM c WHERE value IS NOT NULL AND stored_code IS DISTINCT FROM expected_code
+"""
+
+LATEST_READING_PER_PATIENT_SQL = """
+SELECT patient_id, id, ingestion_date, systolic_pressure_value, diastolic_pressure_value,
+       systolic_interpretation, diastolic_interpretation
+FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY ingestion_date DESC, id DESC) AS rn
+      FROM silver_observations)
+WHERE rn = 1
+"""
+
+READINGS_WITHOUT_PATIENT_SQL = """
+SELECT patient_id, count(*) AS readings, min(ingestion_date) AS first_seen, max(ingestion_date) AS last_seen
+FROM silver_observations o
+WHERE NOT EXISTS (SELECT 1 FROM silver_patients p WHERE p.id = o.patient_id)
+GROUP BY patient_id
+"""
+
+PATIENTS_WITHOUT_READINGS_SQL = """
+SELECT id, family_name, given_name, active, ingestion_date FROM silver_patients p
+WHERE NOT EXISTS (SELECT 1 FROM silver_observations o WHERE o.patient_id = p.id)
+"""
+
+DAILY_READING_COUNTS_SQL = f"""
+SELECT {utc_day('ingestion_date')} AS day, count(*) AS readings, count(DISTINCT patient_id) AS patients,
+       count(CASE WHEN {ALERT} THEN 1 END) AS alerts
+FROM silver_observations GROUP BY 1
+"""
+
+NONSTANDARD_UNITS_SQL = """
+WITH c AS (
+  SELECT 'systolic' AS component, systolic_pressure_unit AS unit, patient_id FROM silver_observations
+  UNION ALL
+  SELECT 'diastolic', diastolic_pressure_unit, patient_id FROM silver_observations)
+SELECT component, unit, count(*) AS readings, count(DISTINCT patient_id) AS patients
+FROM c WHERE unit IS DISTINCT FROM 'mmHg' GROUP BY component, unit
+"""
+
+GOLD_SUMMARY_BY_STATE_SQL = """
+SELECT state, gender, count(*) AS patients, avg(avg_systolic_pressure) AS mean_systolic,
+       avg(avg_diastolic_pressure) AS mean_diastolic
+FROM gold_patient_observations GROUP BY state, gender
+"""
+
+PATIENT_READING_ACTIVITY_SQL = f"""
+SELECT patient_id, count(*) AS readings, count(DISTINCT id) AS distinct_ids,
+       count(CASE WHEN {_SYS} IS NULL OR {_DIA} IS NULL THEN 1 END) AS unusable,
+       min(ingestion_date) AS first_ingested, max(ingestion_date) AS last_ingested
+FROM silver_observations GROUP BY patient_id
+"""
+
+REPEATED_STORED_READINGS_SQL = """
+SELECT id, count(*) AS copies,
+       CASE WHEN count(DISTINCT patient_id) = 1 AND count(patient_id) = count(*) THEN min(patient_id) END
+         AS patient_id,
+       min(ingestion_date) AS first_ingested, max(ingestion_date) AS last_ingested
+FROM silver_observations GROUP BY id HAVING count(*) >= 2
+"""

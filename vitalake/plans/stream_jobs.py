@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake import schemas
+from vitalake.plans.message_jobs import FEED_CTE
+from vitalake.plans.sqltext import ALERT
 from vitalake.sources.tables import new_work_dir, read_appended_table, read_evolved_table, source_table
 from vitalake.streaming import aggregates as AG
 from vitalake.streaming import alerts as AL
@@ -167,3 +169,13 @@ def streaming_gold_maintenance(spark: SparkSession, source_dir: str) -> DataFram
     )
     return spark.read.parquet(AG.gold_version(gold, AG.last_batch_id(query))).select(*schemas.GOLD_COLUMNS)
 
+
+# Reference SQL (DuckDB) for the window counts, over the landed outbound feed.
+
+ALERT_COUNTS_PER_WINDOW_SQL = f"""
+WITH {FEED_CTE}
+SELECT time_bucket(INTERVAL 5 MINUTE, t2) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, t2) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS alerts, count(DISTINCT patient_id) AS patients
+FROM a WHERE {ALERT} GROUP BY 1, 2
+"""
