@@ -37,9 +37,22 @@ ACCEPTED = "accepted"
 MESSAGE_KEY = ["partition", "sequence_number"]
 
 
+def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for rows whose copies are identical.
+
+    A keyed aggregate keeping any copy: combined on the map side like
+    ``dropDuplicates``, and it composes with later set operations
+    (``exceptAll``) on which a deduplicated plan fails in Spark 4.1.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    return df.groupBy(*keys).agg(F.any_value(F.struct(*rest)).alias("_row")).select(*keys, "_row.*")
+
+
 def normalize_messages(events: DataFrame) -> DataFrame:
     """Inbound source rows as ``partition, sequence, body, arrival_ts``, one per message."""
-    return events.dropDuplicates(MESSAGE_KEY).select(
+    return distinct_by_key(events, MESSAGE_KEY).select(
         "partition",
         F.col("sequence_number").alias("sequence"),
         "body",
@@ -120,25 +133,23 @@ def validate_observation_messages(events: DataFrame) -> tuple[DataFrame, DataFra
     classified = classify_messages(events, keep=["partition", "sequence_number", "enqueued_time"])
     accepted = classified.where(F.col("reason").isNull()).drop("reason", "is_object")
     rejected = classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason")
-    return accepted.dropDuplicates(MESSAGE_KEY), rejected.dropDuplicates(MESSAGE_KEY)
+    return distinct_by_key(accepted, MESSAGE_KEY), distinct_by_key(rejected, MESSAGE_KEY)
 
 
 def flatten_observations(events: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """Every accepted message as one silver reading, keyed by its message."""
     classified = classify_messages(events, keep=["partition", "sequence_number"])
-    return (
-        classified.where(F.col("reason").isNull())
-        .select(*MESSAGE_KEY, *flatten_observation("msg", now))
-        .dropDuplicates(MESSAGE_KEY)
-    )
+    flat = classified.where(F.col("reason").isNull()).select(*MESSAGE_KEY, *flatten_observation("msg", now))
+    return distinct_by_key(flat, MESSAGE_KEY)
 
 
 def observation_reject_summary(events: DataFrame) -> DataFrame:
     """Messages per partition and rejection reason, with 'accepted' for the rest."""
+    reasons = classify_messages(events, keep=["partition", "sequence_number"]).select(
+        *MESSAGE_KEY, F.coalesce("reason", F.lit(ACCEPTED)).alias("reason")
+    )
     return (
-        classify_messages(events, keep=["partition", "sequence_number"])
-        .select(*MESSAGE_KEY, F.coalesce("reason", F.lit(ACCEPTED)).alias("reason"))
-        .dropDuplicates(MESSAGE_KEY)
+        distinct_by_key(reasons, MESSAGE_KEY)
         .groupBy("partition", "reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
@@ -146,9 +157,12 @@ def observation_reject_summary(events: DataFrame) -> DataFrame:
 
 def resent_message_report(events: DataFrame) -> DataFrame:
     """Observation ids carried by two or more distinct accepted messages."""
-    accepted, _ = validate_observation_messages(events)
+    classified = classify_messages(events, keep=["partition", "sequence_number", "enqueued_time"])
+    accepted = classified.where(F.col("reason").isNull()).select(
+        *MESSAGE_KEY, "enqueued_time", observation_id(nested_get("msg", "identifier", 0, "value")).alias("id")
+    )
     return (
-        accepted.select(observation_id(nested_get("msg", "identifier", 0, "value")).alias("id"), "enqueued_time")
+        distinct_by_key(accepted, MESSAGE_KEY)
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
@@ -166,7 +180,7 @@ _SUBJECT_ONLY = T.StructType([T.StructField("subject", schemas.REFERENCE)])
 def late_arrival_report(events: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Per partition: messages with a zoned effective time, how many arrived late, worst delay."""
     decoded = decode_messages(
-        events.dropDuplicates(MESSAGE_KEY), _EFFECTIVE_ONLY, keep=["partition", "enqueued_time"]
+        distinct_by_key(events, MESSAGE_KEY), _EFFECTIVE_ONLY, keep=["partition", "enqueued_time"]
     )
     effective = iso_instant(F.col("msg.effectiveDateTime"))
     delay = (F.unix_micros("enqueued_time") - F.unix_micros(effective)) / F.lit(1_000_000.0)

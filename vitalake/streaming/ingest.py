@@ -16,7 +16,13 @@ from vitalake.streaming.io import resume_stream, stream_folder
 DEDUP_WINDOW = "10 minutes"
 
 
-def patient_file_stream(spark: SparkSession, source: str, source_format: str = "binaryFile", glob: str | None = None) -> DataFrame:
+def patient_file_stream(
+    spark: SparkSession,
+    source: str,
+    source_format: str = "binaryFile",
+    glob: str | None = None,
+    recursive: bool = False,
+) -> DataFrame:
     """Newly arrived patient files as ``path, modification_time, length, content``.
 
     ``binaryFile`` follows a folder of real files, oldest first (it skips
@@ -31,7 +37,7 @@ def patient_file_stream(spark: SparkSession, source: str, source_format: str = "
             .load(source)
         )
         return raw.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
-    return stream_folder(spark, source, schemas.PATIENT_FILE, glob=glob, fmt=source_format)
+    return stream_folder(spark, source, schemas.PATIENT_FILE, glob=glob, fmt=source_format, recursive=recursive)
 
 
 def ingest_new_patient_files(
@@ -42,13 +48,15 @@ def ingest_new_patient_files(
     source_format: str = "binaryFile",
     glob: str | None = None,
     trigger: dict | None = None,
+    recursive: bool = False,
 ) -> StreamingQuery:
     """Lands each new file once in the bronze table, partitioned by UTC day.
 
     The file sink commits each micro-batch in its own log, so a restart on the
     same checkpoint neither loses nor repeats a file.
     """
-    landed = land_raw_files(patient_file_stream(spark, source, source_format, glob)).drop("modification_time")
+    files = patient_file_stream(spark, source, source_format, glob, recursive)
+    landed = land_raw_files(files).drop("modification_time")
     writer = (
         landed.writeStream.format("parquet")
         .option("path", bronze_dir)
