@@ -136,6 +136,20 @@ def parse_json_object(text: Column | str, schema) -> tuple[Column, Column]:
     return parsed, F.coalesce(ok, F.lit(False))
 
 
+def project_once(df, keep: list, **computed: Column):
+    """Selects ``keep`` plus expensive ``computed`` columns, each evaluated once per row.
+
+    The computed columns come out of a one-row ``inline`` generator. The
+    optimizer never pushes a filter on generated columns beneath the
+    generator, so a later ``where`` on a parsed field reads the parsed value
+    instead of inlining (and re-running) the parse inside the filter, below
+    any repartition that spreads the work.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in computed.items()]))))
+
+
 def normalized_label(c: Column | str) -> Column:
     """An interpretation label compared ignoring case and surrounding spaces."""
     return F.lower(F.trim(_col(c)))

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from vitalake import schemas
 from vitalake.functions.bands import alerting
-from vitalake.functions.expressions import body_text, iso_instant, parse_json_object, pressure_value
+from vitalake.functions.expressions import body_text, iso_instant, parse_json_object, pressure_value, project_once
 
 KEY = ["partition", "sequence_number"]
 LATE_ARRIVAL_SECONDS = 60
@@ -47,12 +47,13 @@ def decode_feed(outbound: DataFrame) -> DataFrame:
     numeric offset, NULL when missing or unreadable.
     """
     parsed, ok = parse_json_object(body_text("body"), schemas.FEED)
-    return outbound.select(
+    decoded = project_once(outbound, ["partition", "sequence_number", "enqueued_time"], msg=parsed, is_object=ok)
+    return decoded.select(
         "partition",
         "sequence_number",
         "enqueued_time",
-        *[parsed.getField(f).alias(f) for f in schemas.FEED_FIELDS],
-        ok.alias("is_object"),
+        *[F.col("msg").getField(f).alias(f) for f in schemas.FEED_FIELDS],
+        "is_object",
     ).withColumn("t0", F.when(F.col("is_object"), iso_instant("ingestion_date")))
 
 

@@ -25,6 +25,7 @@ from vitalake.functions.expressions import (
     parse_json_object,
     patient_reference_id,
     pressure_value,
+    project_once,
     utc_date,
 )
 
@@ -68,7 +69,7 @@ def decode_messages(events: DataFrame, schema: T.StructType = schemas.OBSERVATIO
     """
     parsed, ok = parse_json_object(body_text("body"), schema)
     keep = keep if keep is not None else [c for c in events.columns if c != "body"]
-    return events.select(*keep, parsed.alias("msg"), ok.alias("is_object"))
+    return project_once(events, keep, msg=parsed, is_object=ok)
 
 
 def _reference_fields(msg: Column) -> tuple[Column, Column]:

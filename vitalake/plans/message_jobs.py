@@ -11,15 +11,15 @@ from vitalake.operators import feed as FD
 from vitalake.operators import observations as O
 from vitalake.plans.patient_batch import utc_now
 from vitalake.plans.sqltext import ALERT, iso_instant, is_object, num, text_of
-from vitalake.sources.tables import new_work_dir, source_table, write_table
+from vitalake.sources.tables import new_work_dir, source_table, spread, write_table
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return source_table(spark, source_dir, "observation_events")
+    return spread(source_table(spark, source_dir, "observation_events"))
 
 
 def _outbound(spark: SparkSession, source_dir: str) -> DataFrame:
-    return source_table(spark, source_dir, "outbound_events")
+    return spread(source_table(spark, source_dir, "outbound_events"))
 
 
 def read_message_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,11 +24,11 @@ from vitalake.plans.patient_batch import (
 from vitalake.plans.sqltext import text_of, utc_day
 from vitalake.sources.files import bronze_daily_inventory as _inventory
 from vitalake.sources.files import land_raw_files, write_bronze
-from vitalake.sources.tables import new_work_dir, source_table, write_table
+from vitalake.sources.tables import new_work_dir, source_table, spread, write_table
 
 
 def _files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return source_table(spark, source_dir, "patient_files")
+    return spread(source_table(spark, source_dir, "patient_files"))
 
 
 def land_patient_files(spark: SparkSession, source_dir: str) -> DataFrame:

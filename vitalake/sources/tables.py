@@ -20,6 +20,19 @@ def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads an under-split scan over the cluster before CPU-heavy parsing.
+
+    A table stored as one large row group is read by a single task, which
+    would then parse every document alone. When the scan yields fewer tasks
+    than the cluster has cores, rows are dealt round-robin to that many
+    partitions; a scan that is already split (the normal case for a large
+    table) is returned unchanged, with no shuffle added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     """A table by catalog name, or by folder when the argument is a path."""
     if "/" in name_or_path or ":" in name_or_path:

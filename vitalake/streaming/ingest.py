@@ -70,13 +70,13 @@ def decoded_message_stream(events: DataFrame, dedup_window: str = DEDUP_WINDOW)
     """Messages decoded and classified, each delivered ``(partition, sequence)`` once.
 
     Copies of a message share its arrival time, so deduplication within the
-    watermark catches them while keeping only recent keys in state.
+    watermark catches them while keeping only recent keys in state. Copies
+    are removed before decoding: the deduplication shuffle spreads the
+    messages over all shuffle partitions, so the JSON is parsed in parallel
+    after it rather than in the source's tasks.
     """
-    classified = classify_messages(
-        events.withWatermark("enqueued_time", dedup_window),
-        keep=["partition", "sequence_number", "enqueued_time", "body"],
-    )
-    return classified.dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    deduped = events.withWatermark("enqueued_time", dedup_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return classify_messages(deduped, keep=["partition", "sequence_number", "enqueued_time", "body"])
 
 
 def accepted_readings(decoded: DataFrame) -> DataFrame:
