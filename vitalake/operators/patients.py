@@ -81,11 +81,28 @@ def read_patient_documents(files: DataFrame) -> DataFrame:
 
 
 def classify_documents(files: DataFrame) -> DataFrame:
-    """Parsed documents with a ``reason`` column, NULL for valid ones."""
+    """Parsed documents with a ``reason`` column, NULL for valid ones.
+
+    One parse of the landed files serves every later step; a batch job writes
+    this table once and derives the quarantine, the id list and the updates
+    from it.
+    """
     parsed = parse_patient_files(files)
     return parsed.withColumn("reason", rejection_reason(F.col("corrupt"), F.col("doc")))
 
 
+def rejected_documents(classified: DataFrame) -> DataFrame:
+    """Unusable files and documents with their reason, from classified documents."""
+    return classified.where(F.col("reason").isNotNull()).select("path", "element", "reason")
+
+
+def valid_from(classified: DataFrame) -> DataFrame:
+    """Valid documents with their id, from classified documents."""
+    return classified.where(F.col("reason").isNull()).select(
+        "path", "modification_time", "element", "doc", F.col("doc.id").alias("id")
+    )
+
+
 def validate_patient_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits documents into ``(valid, rejected)``.
 
@@ -94,15 +111,11 @@ def validate_patient_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``valid`` keeps path, modification_time, element and doc.
     """
     classified = classify_documents(files)
-    rejected = classified.where(F.col("reason").isNotNull()).select("path", "element", "reason")
-    valid = classified.where(F.col("reason").isNull()).select(
-        "path", "modification_time", "element", "doc", F.col("doc.id").alias("id")
-    )
-    return valid, rejected
+    return valid_from(classified), rejected_documents(classified)
 
 
 def valid_documents(files: DataFrame) -> DataFrame:
-    return validate_patient_files(files)[0]
+    return valid_from(classify_documents(files))
 
 
 def changed_patient_ids(files: DataFrame) -> DataFrame:
@@ -125,16 +138,21 @@ def dedupe_by_key(docs: DataFrame, key: str, order_by: list[str], keep: list[str
     )
 
 
-def dedupe_patient_batch(files: DataFrame) -> DataFrame:
+def dedupe_documents(valid: DataFrame) -> DataFrame:
     """Per id the latest landed valid document: modification_time, then path, then element."""
     return dedupe_by_key(
-        valid_documents(files),
+        valid,
         "id",
         ["modification_time", "path", "element"],
         ["path", "element", "modification_time", "doc"],
     )
 
 
+def dedupe_patient_batch(files: DataFrame) -> DataFrame:
+    """Per id the latest landed valid document, with the number of valid versions."""
+    return dedupe_documents(valid_documents(files))
+
+
 def patient_file_versions(files: DataFrame) -> DataFrame:
     """Ids delivered in two or more valid documents, with the span of landing times."""
     return (
@@ -181,10 +199,15 @@ def flatten_patient_files(files: DataFrame, now: _dt.datetime | None = None) ->
     return valid_documents(files).select("path", *flatten_patient("doc", now))
 
 
-def patient_batch_updates(files: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
+def batch_updates(valid: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """The deduplicated, flattened batch in silver column order, ready to merge."""
     cols = flatten_patient("doc", now)
-    return dedupe_patient_batch(files).select(*cols).select(*schemas.SILVER_PATIENT_COLUMNS[:15])
+    return dedupe_documents(valid).select(*cols).select(*schemas.SILVER_PATIENT_COLUMNS[:15])
+
+
+def patient_batch_updates(files: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
+    """``batch_updates`` straight from landed files."""
+    return batch_updates(valid_documents(files), now)
 
 
 def patient_changes(current: DataFrame, batch: DataFrame) -> DataFrame:

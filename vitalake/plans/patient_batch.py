@@ -26,9 +26,34 @@ def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-def upsert_patients(target: DataFrame, files: DataFrame, now: _dt.datetime) -> DataFrame:
-    """silver_patients after merging the batch's latest valid document per id."""
-    return upsert(target, P.patient_batch_updates(files, now), "id", schemas.SILVER_PATIENT_COLUMNS, now)
+def upsert_patients(target: DataFrame, valid: DataFrame, now: _dt.datetime) -> DataFrame:
+    """silver_patients after merging the latest of the batch's valid documents per id."""
+    return upsert(target, P.batch_updates(valid, now), "id", schemas.SILVER_PATIENT_COLUMNS, now)
+
+
+@dataclass
+class StagedBatch:
+    documents: DataFrame
+    rejected: DataFrame
+    changed_ids: DataFrame
+
+    @property
+    def valid(self) -> DataFrame:
+        return P.valid_from(self.documents)
+
+
+def stage_patient_batch(files: DataFrame, lake_dir: str) -> StagedBatch:
+    """Parses the batch's files once and writes the documents, the quarantine and the id list.
+
+    ``staging/patient_documents`` holds every document with its rejection
+    reason; the later steps read it instead of parsing the files again.
+    """
+    documents = write_table(P.classify_documents(files), f"{lake_dir}/staging/patient_documents")
+    rejected = write_table(P.rejected_documents(documents), f"{lake_dir}/quarantine/patient_documents")
+    changed = write_table(
+        P.valid_from(documents).select("id").distinct(), f"{lake_dir}/staging/changed_patient_ids"
+    )
+    return StagedBatch(documents, rejected, changed)
 
 
 def refresh_gold(
@@ -77,14 +102,13 @@ def run_patient_batch(
     """
     now = now or utc_now()
     bronze = write_bronze(land_raw_files(files), f"{lake_dir}/bronze/patient")
-    landed = bronze.select("path", "modification_time", "length", "content")
-    rejected = write_table(P.validate_patient_files(landed)[1], f"{lake_dir}/quarantine/patient_documents")
-    changed = write_table(P.changed_patient_ids(landed), f"{lake_dir}/staging/changed_patient_ids")
-    silver = write_table(upsert_patients(silver_patients, landed, now), f"{lake_dir}/silver/patients")
+    staged = stage_patient_batch(bronze.select("path", "modification_time", "length", "content"), lake_dir)
+    silver = write_table(upsert_patients(silver_patients, staged.valid, now), f"{lake_dir}/silver/patients")
     new_gold = write_table(
-        refresh_gold(silver, silver_observations, gold, changed, now), f"{lake_dir}/gold/patient_observations"
+        refresh_gold(silver, silver_observations, gold, staged.changed_ids, now),
+        f"{lake_dir}/gold/patient_observations",
     )
-    return PatientBatchResult(bronze, rejected, silver, changed, new_gold)
+    return PatientBatchResult(bronze, staged.rejected, silver, staged.changed_ids, new_gold)
 
 
 def patients_in_batch(silver_patients: DataFrame, files: DataFrame) -> DataFrame:
@@ -94,6 +118,8 @@ def patients_in_batch(silver_patients: DataFrame, files: DataFrame) -> DataFrame
 
 __all__ = [
     "PatientBatchResult",
+    "StagedBatch",
+    "stage_patient_batch",
     "patients_in_batch",
     "refresh_gold",
     "run_patient_batch",

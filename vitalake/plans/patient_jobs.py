@@ -18,6 +18,7 @@ from vitalake.plans.patient_batch import (
     patients_in_batch as _patients_in_batch,
     refresh_gold,
     run_patient_batch,
+    stage_patient_batch,
     upsert_patients,
     utc_now,
 )
@@ -101,28 +102,26 @@ def patient_files_to_silver(spark: SparkSession, source_dir: str, now: _dt.datet
     staging table for the gold refresh.
     """
     now = now or utc_now()
-    files = _files(spark, source_dir)
     out = new_work_dir(spark, "patients-to-silver")
-    write_table(P.validate_patient_files(files)[1], f"{out}/quarantine/patient_documents")
-    write_table(P.changed_patient_ids(files), f"{out}/staging/changed_patient_ids")
-    merged = upsert_patients(source_table(spark, source_dir, "silver_patients"), files, now)
+    staged = stage_patient_batch(_files(spark, source_dir), out)
+    merged = upsert_patients(source_table(spark, source_dir, "silver_patients"), staged.valid, now)
     return write_table(merged, f"{out}/silver/patients")
 
 
 def refresh_gold_for_batch(spark: SparkSession, source_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Gold after refreshing the patients touched by the batch; the whole table."""
     now = now or utc_now()
-    files = _files(spark, source_dir)
     out = new_work_dir(spark, "refresh-gold")
+    staged = stage_patient_batch(_files(spark, source_dir), out)
     silver = write_table(
-        upsert_patients(source_table(spark, source_dir, "silver_patients"), files, now), f"{out}/silver/patients"
+        upsert_patients(source_table(spark, source_dir, "silver_patients"), staged.valid, now),
+        f"{out}/silver/patients",
     )
-    ids = write_table(P.changed_patient_ids(files), f"{out}/staging/changed_patient_ids")
     gold = refresh_gold(
         silver,
         source_table(spark, source_dir, "silver_observations"),
         source_table(spark, source_dir, "gold_patient_observations"),
-        ids,
+        staged.changed_ids,
         now,
     )
     return write_table(gold, f"{out}/gold/patient_observations")
