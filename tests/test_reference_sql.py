@@ -29,6 +29,7 @@ CASES = {
     "gold_summary_by_state": (reading_jobs.gold_summary_by_state, reading_jobs.GOLD_SUMMARY_BY_STATE_SQL),
     "patient_reading_activity": (reading_jobs.patient_reading_activity, reading_jobs.PATIENT_READING_ACTIVITY_SQL),
     "repeated_stored_readings": (reading_jobs.repeated_stored_readings, reading_jobs.REPEATED_STORED_READINGS_SQL),
+    "stale_gold_report": (reading_jobs.stale_gold_report, reading_jobs.STALE_GOLD_REPORT_SQL),
     "validate_patient_files": (patient_jobs.validate_patient_files, patient_jobs.VALIDATE_PATIENT_FILES_SQL),
     "changed_patient_ids": (patient_jobs.changed_patient_ids, patient_jobs.CHANGED_PATIENT_IDS_SQL),
     "dedupe_patient_batch": (patient_jobs.dedupe_patient_batch, patient_jobs.DEDUPE_PATIENT_BATCH_SQL),

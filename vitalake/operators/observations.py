@@ -90,9 +90,17 @@ def rejection_reason(msg: Column, is_object: Column) -> Column:
     )
 
 
-def classify_messages(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
+# The fields the acceptance checks read; jobs that only classify parse no more.
+VALIDATION_FIELDS = T.StructType(
+    [f for f in schemas.OBSERVATION.fields if f.name in ("resourceType", "identifier", "subject")]
+)
+
+
+def classify_messages(
+    events: DataFrame, keep: list[str] | None = None, schema: T.StructType = schemas.OBSERVATION
+) -> DataFrame:
     """Decoded messages with ``reason`` (NULL when accepted); copies not yet removed."""
-    decoded = decode_messages(events, keep=keep)
+    decoded = decode_messages(events, schema, keep=keep)
     return decoded.withColumn("reason", rejection_reason(F.col("msg"), F.col("is_object")))
 
 
@@ -125,13 +133,16 @@ def flatten_observation(msg: Column | str, now: _dt.datetime | None = None) -> l
     return cols
 
 
-def validate_observation_messages(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_observation_messages(
+    events: DataFrame, schema: T.StructType = VALIDATION_FIELDS
+) -> tuple[DataFrame, DataFrame]:
     """Splits distinct messages into ``(accepted, rejected)``.
 
     ``accepted`` keeps the message key, ``enqueued_time`` and the decoded
-    ``msg``; ``rejected`` has ``partition, sequence_number, reason``.
+    ``msg`` (parsed with ``schema``, by default only the fields the checks
+    read); ``rejected`` has ``partition, sequence_number, reason``.
     """
-    classified = classify_messages(events, keep=["partition", "sequence_number", "enqueued_time"])
+    classified = classify_messages(events, keep=["partition", "sequence_number", "enqueued_time"], schema=schema)
     accepted = classified.where(F.col("reason").isNull()).drop("reason", "is_object")
     rejected = classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason")
     return distinct_by_key(accepted, MESSAGE_KEY), distinct_by_key(rejected, MESSAGE_KEY)
@@ -146,7 +157,7 @@ def flatten_observations(events: DataFrame, now: _dt.datetime | None = None) ->
 
 def observation_reject_summary(events: DataFrame) -> DataFrame:
     """Messages per partition and rejection reason, with 'accepted' for the rest."""
-    reasons = classify_messages(events, keep=["partition", "sequence_number"]).select(
+    reasons = classify_messages(events, keep=["partition", "sequence_number"], schema=VALIDATION_FIELDS).select(
         *MESSAGE_KEY, F.coalesce("reason", F.lit(ACCEPTED)).alias("reason")
     )
     return (
@@ -158,7 +169,9 @@ def observation_reject_summary(events: DataFrame) -> DataFrame:
 
 def resent_message_report(events: DataFrame) -> DataFrame:
     """Observation ids carried by two or more distinct accepted messages."""
-    classified = classify_messages(events, keep=["partition", "sequence_number", "enqueued_time"])
+    classified = classify_messages(
+        events, keep=["partition", "sequence_number", "enqueued_time"], schema=VALIDATION_FIELDS
+    )
     accepted = classified.where(F.col("reason").isNull()).select(
         *MESSAGE_KEY, "enqueued_time", observation_id(nested_get("msg", "identifier", 0, "value")).alias("id")
     )

@@ -364,3 +364,59 @@ def encode_messages(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def encode_observation_messages(obs: DataFrame) -> DataFrame:
     """Each stored reading as one JSON message body, its id alongside."""
     return encode_messages(obs.select(*schemas.SILVER_OBSERVATION_COLUMNS), keep=["id"])
+
+
+def stale_gold_report(patients: DataFrame, obs: DataFrame, gold: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Known patients with readings whose gold row is missing or out of date.
+
+    Gold is refreshed when a patient's files arrive, so readings stored since
+    then are not in its averages. Per patient of ``patients`` with readings:
+    the gold row's last refresh (``update_date``, else ``ingestion_date``),
+    the readings ingested after it, and stored against fresh means. A row is
+    reported when gold lacks the patient, a reading arrived after the
+    refresh, or a mean differs by more than ``tolerance`` (relative).
+    """
+    refreshed = gold.select(
+        F.col("id").alias("patient_id"),
+        F.coalesce("update_date", "ingestion_date").alias("gold_refreshed"),
+    )
+    fresh = (
+        obs.join(refreshed, "patient_id", "left")
+        .groupBy(F.col("patient_id").alias("id"))
+        .agg(
+            F.avg(pressure_value("systolic_pressure_value")).alias("fresh_avg_systolic"),
+            F.avg(pressure_value("diastolic_pressure_value")).alias("fresh_avg_diastolic"),
+            F.count_if(F.col("ingestion_date") > F.col("gold_refreshed")).alias("readings_since_refresh"),
+            F.max("gold_refreshed").alias("gold_refreshed"),
+        )
+        .join(patients.select("id"), "id", "left_semi")
+    )
+    stored = gold.select(
+        "id",
+        F.col("avg_systolic_pressure").alias("stored_avg_systolic"),
+        F.col("avg_diastolic_pressure").alias("stored_avg_diastolic"),
+        F.lit(True).alias("_in_gold"),
+    )
+
+    def differs(a: str, b: str) -> Column:
+        x, y = F.col(a), F.col(b)
+        far = F.abs(x - y) > F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(y))
+        return F.when(x.isNull() | y.isNull(), ~x.eqNullSafe(y)).otherwise(far)
+
+    joined = fresh.join(stored, "id", "left").withColumn("missing_from_gold", F.col("_in_gold").isNull())
+    stale = (
+        F.col("missing_from_gold")
+        | (F.col("readings_since_refresh") > 0)
+        | differs("stored_avg_systolic", "fresh_avg_systolic")
+        | differs("stored_avg_diastolic", "fresh_avg_diastolic")
+    )
+    return joined.where(stale).select(
+        "id",
+        "missing_from_gold",
+        "gold_refreshed",
+        "readings_since_refresh",
+        "stored_avg_systolic",
+        "fresh_avg_systolic",
+        "stored_avg_diastolic",
+        "fresh_avg_diastolic",
+    )

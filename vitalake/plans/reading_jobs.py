@@ -148,6 +148,11 @@ def repeated_stored_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.repeated_stored_readings(_obs(spark, source_dir))
 
 
+def stale_gold_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known patients whose gold row is missing or older than their stored readings."""
+    return R.stale_gold_report(_patients(spark, source_dir), _obs(spark, source_dir), _gold(spark, source_dir))
+
+
 def encode_observation_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stored reading packed as one JSON message body."""
     return R.encode_observation_messages(_obs(spark, source_dir))
@@ -304,3 +309,27 @@ SELECT id, count(*) AS copies,
        min(ingestion_date) AS first_ingested, max(ingestion_date) AS last_ingested
 FROM silver_observations GROUP BY id HAVING count(*) >= 2
 """
+
+STALE_GOLD_REPORT_SQL = f"""
+WITH g AS (SELECT id, coalesce(update_date, ingestion_date) AS gold_refreshed,
+                  avg_systolic_pressure AS stored_avg_systolic, avg_diastolic_pressure AS stored_avg_diastolic
+           FROM gold_patient_observations),
+f AS (SELECT o.patient_id AS id, avg({_SYS}) AS fresh_avg_systolic, avg({_DIA}) AS fresh_avg_diastolic,
+             count(CASE WHEN o.ingestion_date > g.gold_refreshed THEN 1 END) AS readings_since_refresh,
+             max(g.gold_refreshed) AS gold_refreshed
+      FROM silver_observations o LEFT JOIN g ON g.id = o.patient_id
+      WHERE o.patient_id IN (SELECT id FROM silver_patients)
+      GROUP BY o.patient_id),
+j AS (SELECT f.*, g.id IS NULL AS missing_from_gold, g.stored_avg_systolic, g.stored_avg_diastolic
+      FROM f LEFT JOIN g ON g.id = f.id)
+SELECT id, missing_from_gold, gold_refreshed, readings_since_refresh, stored_avg_systolic, fresh_avg_systolic,
+       stored_avg_diastolic, fresh_avg_diastolic
+FROM j
+WHERE missing_from_gold OR readings_since_refresh > 0
+   OR (CASE WHEN stored_avg_systolic IS NULL OR fresh_avg_systolic IS NULL
+            THEN stored_avg_systolic IS DISTINCT FROM fresh_avg_systolic
+            ELSE abs(stored_avg_systolic - fresh_avg_systolic) > 1e-9 * greatest(1.0, abs(fresh_avg_systolic)) END)
+   OR (CASE WHEN stored_avg_diastolic IS NULL OR fresh_avg_diastolic IS NULL
+            THEN stored_avg_diastolic IS DISTINCT FROM fresh_avg_diastolic
+            ELSE abs(stored_avg_diastolic - fresh_avg_diastolic) > 1e-9 * greatest(1.0, abs(fresh_avg_diastolic)) END)
+"""
