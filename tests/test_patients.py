@@ -160,3 +160,26 @@ def test_duplicate_files_group_by_bytes(spark):
 def test_contact_gaps_treat_blank_as_missing(spark):
     df = _silver(spark, [{"id": "a", "work_phone": " ", "mobile_phone": None}, {"id": "b", "work_phone": "1"}])
     assert [r.id for r in P.contact_gaps(df).collect()] == ["a"]
+
+
+def test_read_json_documents_from_files(spark, tmp_path):
+    folder = tmp_path / "landing" / "patient"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text(json.dumps(patient("p1"), indent=2))
+    (folder / "b.JSON").write_text(json.dumps([patient("p2"), patient("p3")], indent=2))
+    (folder / "c.json").write_text('{"resourceType": "Patient", "id": ')
+    from vitalake.sources.files import read_json_documents
+
+    docs = read_json_documents(spark, str(tmp_path / "landing"), schemas.PATIENT, corrupt_column="_corrupt")
+    rows = docs.collect()
+    assert sorted(r.id for r in rows if r.id) == ["p1", "p2", "p3"]
+    assert sum(1 for r in rows if r._corrupt is not None) == 1
+
+
+def test_filter_patients_by_list_or_frame(spark):
+    df = _silver(spark, [{"id": "a"}, {"id": "b"}, {"id": "c"}])
+    from vitalake.operators.readings import filter_patients
+
+    assert sorted(r.id for r in filter_patients(df, ["a", "c"]).collect()) == ["a", "c"]
+    ids = spark.createDataFrame([("b",), ("b",), ("z",)], "id string")
+    assert [r.id for r in filter_patients(df, ids).collect()] == ["b"]

@@ -147,3 +147,30 @@ def test_patient_files_stream_lands_each_file_once(spark, sf001, tmp_path):
     landed = spark.read.parquet(f"{work}/bronze")
     assert landed.count() == files.count() == landed.select("path").distinct().count()
     assert landed.join(files, ["path", "content", "length"]).count() == files.count()
+
+
+def test_change_feed_sink_resumes_without_repeats(spark, sf001, tmp_path):
+    readings = spark.read.parquet(f"{sf001}/silver_observations.parquet")
+    src, work = str(tmp_path / "table"), str(tmp_path / "work")
+    slices = arrivals(readings, 3, order=("ingestion_date", "id"))
+
+    def run():
+        feed = FE.read_change_feed(spark, src, recursive=True)
+        query = (
+            feed.writeStream.format("parquet")
+            .option("path", f"{work}/sink")
+            .option("checkpointLocation", f"{work}/ck")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_to_end(query)
+
+    arrive(src, slices[:1])
+    run()
+    run()
+    arrive(src, slices[1:], start=2)
+    run()
+    out = spark.read.parquet(f"{work}/sink")
+    assert out.where(F.col("_change_type") != "insert").count() == 0
+    got = out.drop("_change_type")
+    assert got.exceptAll(readings).count() == 0 and readings.exceptAll(got).count() == 0

@@ -57,6 +57,17 @@ def classify_diastolic(obs: DataFrame, bands: Bands = DIASTOLIC) -> DataFrame:
     return classify(obs, "diastolic", bands)
 
 
+def filter_patients(df: DataFrame, ids, key: str = "id") -> DataFrame:
+    """Rows of the requested patients: a list of ids, or a DataFrame with an ``id`` column.
+
+    A DataFrame of ids is applied as a semi-join, so the id list is never
+    collected; adaptive execution broadcasts it when it is small.
+    """
+    if isinstance(ids, DataFrame):
+        return df.join(ids.select(F.col("id").alias(key)).distinct(), key, "left_semi")
+    return df.where(F.col(key).isin(list(ids)))
+
+
 def filter_alerts(df: DataFrame) -> DataFrame:
     """Readings whose systolic or diastolic label is critical or abnormal."""
     return df.where(is_alerting_reading())

@@ -69,3 +69,22 @@ def bronze_daily_inventory(files: DataFrame) -> DataFrame:
         F.count_if(F.col("length") == 0).alias("empty_files"),
     )
 
+
+
+def read_json_documents(
+    spark: SparkSession, path: str, schema, multi_line: bool = True, corrupt_column: str | None = None
+) -> DataFrame:
+    """JSON documents under a folder tree with a fixed schema; undeclared fields are ignored.
+
+    ``multi_line`` reads one pretty-printed document (or array of documents)
+    per file; set it False for JSON Lines, where multi-line reading would keep
+    only each file's first record. With ``corrupt_column`` the raw text of an
+    unparseable record is kept there (the column is added to the schema).
+    """
+    from pyspark.sql import types as T
+
+    reader = spark.read.option("multiLine", str(multi_line).lower()).option("recursiveFileLookup", "true")
+    if corrupt_column:
+        schema = T.StructType(list(schema.fields) + [T.StructField(corrupt_column, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
+    return reader.schema(schema).json(path)
