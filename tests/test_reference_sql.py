@@ -54,6 +54,14 @@ CASES = {
     "recent_critical_alerts": (message_jobs.recent_critical_alerts, message_jobs.RECENT_CRITICAL_ALERTS_SQL),
     "drop_unwritable_rows": (message_jobs.drop_unwritable_rows, message_jobs.DROP_UNWRITABLE_ROWS_SQL),
     "alert_counts_per_window": (stream_jobs.alert_counts_per_window, stream_jobs.ALERT_COUNTS_PER_WINDOW_SQL),
+    "land_patient_files": (patient_jobs.land_patient_files, patient_jobs.LAND_PATIENT_FILES_SQL),
+    "ingest_new_patient_files": (stream_jobs.ingest_new_patient_files, stream_jobs.INGEST_NEW_PATIENT_FILES_SQL),
+    "read_change_feed": (stream_jobs.read_change_feed, stream_jobs.READ_CHANGE_FEED_SQL),
+    "publish_enriched_feed": (stream_jobs.publish_enriched_feed, stream_jobs.PUBLISH_ENRICHED_FEED_SQL),
+    "streaming_patient_averages": (
+        stream_jobs.streaming_patient_averages,
+        stream_jobs.STREAMING_PATIENT_AVERAGES_SQL,
+    ),
 }
 
 

@@ -94,7 +94,7 @@ def recent_critical_alerts(
 
 # Reference SQL (DuckDB) stating what the jobs above return, over the landed tables.
 
-_MESSAGES = f"""
+MESSAGES_CTE = f"""
 m AS (SELECT DISTINCT partition, sequence_number, enqueued_time, {text_of('body')} AS t FROM observation_events),
 c AS (
   SELECT partition, sequence_number, enqueued_time, t,
@@ -112,17 +112,17 @@ SELECT DISTINCT partition, sequence_number AS sequence, body, enqueued_time AS a
 """
 
 VALIDATE_OBSERVATION_MESSAGES_SQL = f"""
-WITH {_MESSAGES}
+WITH {MESSAGES_CTE}
 SELECT partition, sequence_number, reason FROM c WHERE reason IS NOT NULL
 """
 
 OBSERVATION_REJECT_SUMMARY_SQL = f"""
-WITH {_MESSAGES}
+WITH {MESSAGES_CTE}
 SELECT partition, coalesce(reason, 'accepted') AS reason, count(*) AS messages FROM c GROUP BY 1, 2
 """
 
 RESENT_MESSAGE_REPORT_SQL = f"""
-WITH {_MESSAGES}
+WITH {MESSAGES_CTE}
 SELECT split_part(json_extract_string(t, '$.identifier[0].value'), ':', 3) AS id, count(*) AS copies,
        min(enqueued_time) AS first_arrival, max(enqueued_time) AS last_arrival
 FROM c WHERE reason IS NULL GROUP BY 1 HAVING count(*) >= 2

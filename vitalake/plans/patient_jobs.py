@@ -205,3 +205,16 @@ PATIENT_CONTACT_GAPS_SQL = """
 SELECT id, family_name, given_name, active FROM silver_patients
 WHERE coalesce(trim(work_phone), '') = '' AND coalesce(trim(mobile_phone), '') = ''
 """
+
+LAND_PATIENT_FILES_SQL = """
+SELECT path,
+       'bronze/patient/' || strftime(timezone('UTC', modification_time), '%Y/%m/%d') || '/'
+         || regexp_extract(path, '([^/]*)$', 1) AS bronze_path,
+       regexp_extract(path, '([^/]*)$', 1) AS file_name,
+       CAST(year(timezone('UTC', modification_time)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', modification_time)) AS INTEGER) AS month,
+       CAST(day(timezone('UTC', modification_time)) AS INTEGER) AS day,
+       length, content
+FROM patient_files
+"""
+

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake import schemas
-from vitalake.plans.message_jobs import FEED_CTE
-from vitalake.plans.sqltext import ALERT
+from vitalake.plans.message_jobs import FEED_CTE, MESSAGES_CTE
+from vitalake.plans.sqltext import ALERT, num
 from vitalake.sources.tables import new_work_dir, read_appended_table, read_evolved_table, source_table
 from vitalake.streaming import aggregates as AG
 from vitalake.streaming import alerts as AL
@@ -179,3 +179,28 @@ SELECT time_bucket(INTERVAL 5 MINUTE, t2) AS window_start,
        count(*) AS alerts, count(DISTINCT patient_id) AS patients
 FROM a WHERE {ALERT} GROUP BY 1, 2
 """
+
+INGEST_NEW_PATIENT_FILES_SQL = """
+SELECT path,
+       'bronze/patient/' || strftime(timezone('UTC', modification_time), '%Y/%m/%d') || '/'
+         || regexp_extract(path, '([^/]*)$', 1) AS bronze_path,
+       length, content
+FROM patient_files
+"""
+
+READ_CHANGE_FEED_SQL = "SELECT *, 'insert' AS _change_type FROM silver_observations"
+
+PUBLISH_ENRICHED_FEED_SQL = """
+SELECT o.patient_id, p.family_name, p.given_name, o.systolic_pressure_value, o.systolic_interpretation,
+       o.diastolic_pressure_value, o.diastolic_interpretation, o.ingestion_date
+FROM silver_observations o JOIN silver_patients p ON p.id = o.patient_id
+"""
+
+STREAMING_PATIENT_AVERAGES_SQL = f"""
+WITH {MESSAGES_CTE}
+SELECT split_part(json_extract_string(t, '$.subject.reference'), '/', 2) AS patient_id, count(*) AS readings,
+       avg({num("json_extract_string(t, '$.component[0].valueQuantity.value')")}) AS avg_systolic_pressure,
+       avg({num("json_extract_string(t, '$.component[1].valueQuantity.value')")}) AS avg_diastolic_pressure
+FROM c WHERE reason IS NULL GROUP BY 1
+"""
+
