@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -127,8 +128,6 @@ def parse_json_object(text: Column | str, schema) -> tuple[Column, Column]:
     the rest of the object is kept. The second, schema-free check only runs for
     texts that the schema parse flagged, so a clean record is parsed once.
     """
-    from pyspark.sql import types as T
-
     text = _col(text)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
@@ -136,7 +135,7 @@ def parse_json_object(text: Column | str, schema) -> tuple[Column, Column]:
     return parsed, F.coalesce(ok, F.lit(False))
 
 
-def project_once(df, keep: list, **computed: Column):
+def project_once(df: DataFrame, keep: list, **computed: Column) -> DataFrame:
     """Selects ``keep`` plus expensive ``computed`` columns, each evaluated once per row.
 
     The computed columns come out of a one-row ``inline`` generator. The
@@ -145,8 +144,6 @@ def project_once(df, keep: list, **computed: Column):
     instead of inlining (and re-running) the parse inside the filter, below
     any repartition that spreads the work.
     """
-    from pyspark.sql import functions as F
-
     return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in computed.items()]))))
 
 

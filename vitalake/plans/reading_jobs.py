@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalake import schemas
 from vitalake.operators import readings as R
