@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from vitalake import schemas
 from vitalake.operators.readings import encode_messages, enrich_with_names
 from vitalake.streaming.io import resume_stream, stream_folder
 
 OUTBOUND_PARTITIONS = 4
-# Sequence numbers of one outbound batch start at batch_id * this stride.
-SEQUENCE_STRIDE = 1_000_000_000
+# Sequence numbers of one outbound batch start at batch_id * this stride (2**42),
+# above any monotonically_increasing_id of at most 511 Spark partitions.
+SEQUENCE_STRIDE = 1 << 42
+MAX_NUMBERING_PARTITIONS = 511
 
 
 def read_change_feed(
@@ -44,19 +45,31 @@ def outbound_envelope(enriched: DataFrame, batch_id: int, partitions: int = OUTB
     """Feed rows with a JSON body and the transport envelope a broker would assign.
 
     Messages of one patient share a transport partition (hash of the patient
-    id), arrive now, and are numbered in order of ingestion within their
-    partition and batch; later batches get higher numbers.
+    id) and arrive now. Sequence numbers grow with ingestion order: the batch
+    is range-partitioned by ingestion time and numbered with
+    ``monotonically_increasing_id`` (Spark partition index in the high bits),
+    so numbering runs in parallel instead of one task per transport
+    partition; numbers are increasing, not dense, and a later batch's numbers
+    are higher.
     """
     part = F.pmod(F.xxhash64("patient_id"), F.lit(partitions)).cast("string")
-    order = Window.partitionBy("partition").orderBy("ingestion_date", "patient_id", "systolic_pressure_value")
-    body = encode_messages(enriched.select(*schemas.FEED_FIELDS), keep=list(schemas.FEED_FIELDS))
+    spark = enriched.sparkSession
+    slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_NUMBERING_PARTITIONS)
+    ordered = (
+        enriched.select(*schemas.FEED_FIELDS)
+        .repartitionByRange(slices, "ingestion_date", "patient_id")
+        .sortWithinPartitions("ingestion_date", "patient_id")
+    )
+    body = encode_messages(ordered, keep=list(schemas.FEED_FIELDS))
     return body.select(
-        "*",
+        *schemas.FEED_FIELDS,
+        F.col("body").cast("binary").alias("body"),
         part.alias("partition"),
+        (F.lit(batch_id).cast("long") * F.lit(SEQUENCE_STRIDE) + F.monotonically_increasing_id()).alias(
+            "sequence_number"
+        ),
         F.current_timestamp().alias("enqueued_time"),
-    ).withColumn(
-        "sequence_number", F.lit(batch_id) * F.lit(SEQUENCE_STRIDE) + F.row_number().over(order) - 1
-    ).withColumn("body", F.col("body").cast("binary"))
+    )
 
 
 def publish_enriched_feed(
