@@ -72,6 +72,19 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert ok, report
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    job, sql = CASES[name]
+    ok, report = compare(job(spark, odd), odd, sql)
+    assert ok, report
+
+
 def test_recent_alerts_nonempty_at_larger_scale(spark, data_root):
     import os
 
