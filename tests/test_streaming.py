@@ -115,13 +115,18 @@ def test_streaming_averages_and_gold_equal_batch(spark, sf001, tmp_path):
         for x, y in zip(got[k][1:], want[k][1:]):
             assert (x is None and y is None) or abs(x - y) < 1e-9 * max(1.0, abs(y))
 
-    AG.seed_gold_state(stored, patients, f"{work}/partials", f"{work}/gold")
-    q = run_to_end(
+    stored_dir = str(tmp_path / "stored")
+    arrive(stored_dir, arrivals(stored, 2, order=("ingestion_date", "id")))
+    stored_stream = FE.read_change_feed(spark, stored_dir, recursive=True)
+    run_to_end(
         AG.run_gold_maintenance_stream(
-            spark, read_message_stream(spark, "parquet", src, opts), lambda: patients, f"{work}/partials", f"{work}/gold", f"{work}/ck2"
+            stored_stream, read_message_stream(spark, "parquet", src, opts), lambda: patients, f"{work}/gold", f"{work}/ck2"
         )
     )
-    gold = spark.read.parquet(AG.gold_version(f"{work}/gold", AG.last_batch_id(q)))
+    gold = AG.read_gold(spark, f"{work}/gold")
+    assert gold.where(F.col("update_date").isNotNull()).count() > 0
+    assert gold.where(F.col("update_date") <= F.col("ingestion_date")).count() == 0
+    assert len([p for p in spark.read.parquet(f"{work}/gold/*").select("batch_id").distinct().collect()]) >= 2
     rebuilt = gold_full_rebuild(patients, stored.unionByName(readings.drop("partition", "sequence_number")))
     keys = ["id", "avg_systolic_pressure", "avg_diastolic_pressure"]
     a = {r.id: (r.avg_systolic_pressure, r.avg_diastolic_pressure) for r in gold.select(keys).collect()}

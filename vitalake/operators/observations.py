@@ -223,16 +223,3 @@ def approx_distinct_patients_per_day(events: DataFrame, rsd: float = 0.02) -> Da
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct(ref, rsd).alias("patients"),
     )
-
-
-def reading_partials(readings: DataFrame, key: str = "patient_id") -> DataFrame:
-    """Per patient sums and counts of usable pressures: a mergeable running mean."""
-    s = pressure_value("systolic_pressure_value")
-    d = pressure_value("diastolic_pressure_value")
-    return readings.groupBy(key).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(s).alias("sum_systolic"),
-        F.count(s).alias("n_systolic"),
-        F.sum(d).alias("sum_diastolic"),
-        F.count(d).alias("n_diastolic"),
-    )

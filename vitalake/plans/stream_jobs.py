@@ -150,24 +150,17 @@ def streaming_patient_averages(spark: SparkSession, source_dir: str) -> DataFram
 def streaming_gold_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold kept current as inbound readings stream in; equals a full rebuild at the end."""
     work = new_work_dir(spark, "gold-stream")
-    partials, gold = f"{work}/state/partials", f"{work}/gold"
-    AG.seed_gold_state(
-        source_table(spark, source_dir, "silver_observations"),
-        source_table(spark, source_dir, "silver_patients"),
-        partials,
-        gold,
-    )
-    query = run_to_end(
+    stored = FE.read_change_feed(spark, source_dir, glob="silver_observations.parquet")
+    run_to_end(
         AG.run_gold_maintenance_stream(
-            spark,
+            stored,
             _table_stream(spark, source_dir, "observation_events"),
             lambda: source_table(spark, source_dir, "silver_patients"),
-            partials,
-            gold,
+            f"{work}/gold",
             f"{work}/checkpoints/gold",
         )
     )
-    return spark.read.parquet(AG.gold_version(gold, AG.last_batch_id(query))).select(*schemas.GOLD_COLUMNS)
+    return AG.read_gold(spark, f"{work}/gold")
 
 
 # Reference SQL (DuckDB) for the window counts, over the landed outbound feed.

@@ -6,9 +6,9 @@ touched, with their new totals, and the state survives restarts in the
 checkpoint.
 
 ``run_gold_maintenance_stream`` keeps the gold table current as readings
-arrive. It stores mergeable partial sums per patient (a base from the stored
-readings plus one set per micro-batch) and, per batch, recomputes the gold
-rows of only the touched patients and merges them into the next gold version.
+arrive: the same kind of state, fed by the stored readings and the inbound
+messages together, emits the touched patients' new means each micro-batch;
+gold is read as the newest row per patient across those deltas.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalake import schemas
 from vitalake.functions.expressions import pressure_value
-from vitalake.operators.merge import upsert
-from vitalake.operators.observations import reading_partials
-from vitalake.operators.readings import gold_rows
 from vitalake.sources.tables import read_appended_table
 from vitalake.streaming.ingest import accepted_readings, decoded_message_stream
 from vitalake.streaming.io import batch_folder_sink, resume_stream
@@ -53,69 +50,69 @@ def latest_per_key(updates: DataFrame, key: str, version: str = "batch_id") -> D
     )
 
 
-def _means(partials: DataFrame) -> DataFrame:
-    totals = partials.groupBy("patient_id").agg(
-        F.sum("sum_systolic").alias("s"),
-        F.sum("n_systolic").alias("ns"),
-        F.sum("sum_diastolic").alias("d"),
-        F.sum("n_diastolic").alias("nd"),
-    )
-    return totals.select(
-        F.col("patient_id").alias("id"),
-        (F.col("s") / F.when(F.col("ns") > 0, F.col("ns"))).alias("avg_systolic_pressure"),
-        (F.col("d") / F.when(F.col("nd") > 0, F.col("nd"))).alias("avg_diastolic_pressure"),
-    )
-
-
 def run_gold_maintenance_stream(
-    spark: SparkSession,
+    stored_readings: DataFrame,
     events: DataFrame,
     read_patients: Callable[[], DataFrame],
-    partials_dir: str,
     gold_dir: str,
     checkpoint: str,
+    writer: str = "gold",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merges fresh gold rows for the patients each micro-batch touches.
-
-    ``partials_dir`` must already hold the base partial sums of the stored
-    readings (see ``seed_gold_state``) and ``gold_dir`` a first version
-    ``v-base``. Batch ``n`` writes ``partials/batch-n`` and ``gold/v-n``
-    from version ``n - 1`` (the base for the first batch), so a retried batch
-    rewrites the same folders and a restarted query continues the chain.
+    """Keeps gold current as readings arrive, writing only the patients each batch touches.
+
+    ``stored_readings`` streams the stored readings table (its existing rows
+    first) and ``events`` the inbound messages; both feed one streaming
+    aggregate whose state holds, per patient, the sums and counts of usable
+    pressures and the time the patient first got a reading. Each micro-batch
+    emits the patients it touched; they are joined to the patient table as it
+    is at that batch and written to ``<gold_dir>/<writer>-<batch>``.
+    ``read_gold`` folds these deltas into the current table (latest row per
+    id), so no batch rewrites gold and no batch rescans earlier readings.
     """
-    readings = accepted_readings(decoded_message_stream(events))
+    inbound = accepted_readings(decoded_message_stream(events)).select(*schemas.SILVER_OBSERVATION_COLUMNS)
+    readings = (
+        stored_readings.select(*schemas.SILVER_OBSERVATION_COLUMNS)
+        .unionByName(inbound)
+        .withColumn("_batch_time", F.current_timestamp())
+    )
+    s = pressure_value("systolic_pressure_value")
+    d = pressure_value("diastolic_pressure_value")
+    totals = readings.groupBy(F.col("patient_id").alias("id")).agg(
+        F.sum(s).alias("sum_systolic"),
+        F.count(s).alias("n_systolic"),
+        F.sum(d).alias("sum_diastolic"),
+        F.count(d).alias("n_diastolic"),
+        F.min("_batch_time").alias("first_seen"),
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        partial = reading_partials(batch)
-        partial.write.mode("overwrite").parquet(f"{partials_dir}/batch-{batch_id:012d}")
-        touched = partial.select("patient_id")
-        all_partials = read_appended_table(spark, partials_dir).join(touched, "patient_id", "left_semi")
-        fresh = _means(all_partials).join(read_patients(), "id", "inner").select(*schemas.SUMMARY_COLUMNS)
-        current = spark.read.parquet(gold_version(gold_dir, batch_id - 1))
-        upsert(current, fresh, "id", schemas.GOLD_COLUMNS).write.mode("overwrite").parquet(
-            f"{gold_dir}/v-{batch_id:012d}"
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        now = F.current_timestamp()
+        means = batch.select(
+            "id",
+            (F.col("sum_systolic") / F.when(F.col("n_systolic") > 0, F.col("n_systolic"))).alias(
+                "avg_systolic_pressure"
+            ),
+            (F.col("sum_diastolic") / F.when(F.col("n_diastolic") > 0, F.col("n_diastolic"))).alias(
+                "avg_diastolic_pressure"
+            ),
+            F.when(F.col("first_seen") < now, now).alias("update_date"),
+            F.col("first_seen").alias("ingestion_date"),
+        )
+        demographics = read_patients().select("id", *schemas.GOLD_DEMOGRAPHIC_COLUMNS)
+        return (
+            means.join(demographics, "id", "inner")
+            .select(*schemas.GOLD_COLUMNS)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
 
-    return resume_stream(readings.writeStream.foreachBatch(write), checkpoint, trigger)
-
-
-def seed_gold_state(
-    stored_readings: DataFrame, patients: DataFrame, partials_dir: str, gold_dir: str
-) -> None:
-    """Writes the base partial sums of stored readings and the first gold version."""
-    base = reading_partials(stored_readings)
-    base.write.mode("overwrite").parquet(f"{partials_dir}/base")
-    fresh = _means(base).join(patients, "id", "inner").select(*schemas.SUMMARY_COLUMNS)
-    gold_rows(fresh).write.mode("overwrite").parquet(f"{gold_dir}/v-base")
+    sink = batch_folder_sink(gold_dir, writer, prepare=prepare)
+    return resume_stream(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
-def gold_version(gold_dir: str, batch_id: int | None) -> str:
-    """Folder of the gold version written by a batch; ``None`` names the seeded base."""
-    return f"{gold_dir}/v-base" if batch_id is None or batch_id < 0 else f"{gold_dir}/v-{batch_id:012d}"
+def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
+    """The current gold table: the newest row of each patient across the written deltas."""
+    deltas = read_appended_table(spark, gold_dir)
+    return latest_per_key(deltas, "id").select(*schemas.GOLD_COLUMNS)
 
 
-def last_batch_id(query: StreamingQuery) -> int | None:
-    """Id of the newest micro-batch a finished query ran, ``None`` if it ran none."""
-    ids = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) >= 0]
-    return max(ids) if ids else None
