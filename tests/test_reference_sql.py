@@ -1,5 +1,7 @@
 """Each job's result equals its reference SQL run by DuckDB over the same landed tables."""
 
+import datetime as dt
+
 import pytest
 
 from vitalake.plans import message_jobs, patient_jobs, reading_jobs, stream_jobs
@@ -54,6 +56,7 @@ CASES = {
     "recent_critical_alerts": (message_jobs.recent_critical_alerts, message_jobs.RECENT_CRITICAL_ALERTS_SQL),
     "drop_unwritable_rows": (message_jobs.drop_unwritable_rows, message_jobs.DROP_UNWRITABLE_ROWS_SQL),
     "alert_counts_per_window": (stream_jobs.alert_counts_per_window, stream_jobs.ALERT_COUNTS_PER_WINDOW_SQL),
+    "patient_changes": (patient_jobs.patient_changes, patient_jobs.PATIENT_CHANGES_SQL),
     "land_patient_files": (patient_jobs.land_patient_files, patient_jobs.LAND_PATIENT_FILES_SQL),
     "ingest_new_patient_files": (stream_jobs.ingest_new_patient_files, stream_jobs.INGEST_NEW_PATIENT_FILES_SQL),
     "read_change_feed": (stream_jobs.read_change_feed, stream_jobs.READ_CHANGE_FEED_SQL),
@@ -92,3 +95,32 @@ def test_recent_alerts_nonempty_at_larger_scale(spark, data_root):
     ok, report = compare(message_jobs.recent_critical_alerts(spark, sf), sf, message_jobs.RECENT_CRITICAL_ALERTS_SQL)
     assert ok, report
     assert message_jobs.recent_critical_alerts(spark, sf).count() > 0
+
+
+NOW = dt.datetime(2026, 3, 9, 12, 0, tzinfo=dt.timezone.utc)
+NOW_SQL = "2026-03-09 12:00:00+00"
+
+# Jobs that stamp audit columns with the run's instant: both sides get the same one.
+STAMPED = {
+    "flatten_patient_files": (patient_jobs.flatten_patient_files, patient_jobs.FLATTEN_PATIENT_FILES_SQL),
+    "patient_files_to_silver": (patient_jobs.patient_files_to_silver, patient_jobs.PATIENT_FILES_TO_SILVER_SQL),
+    "patient_batch_job": (patient_jobs.patient_batch_job, patient_jobs.PATIENT_FILES_TO_SILVER_SQL),
+    "refresh_gold_for_batch": (patient_jobs.refresh_gold_for_batch, patient_jobs.REFRESH_GOLD_FOR_BATCH_SQL),
+    "gold_full_rebuild": (reading_jobs.gold_full_rebuild, reading_jobs.GOLD_FULL_REBUILD_SQL),
+    "upsert_pressure_summaries": (reading_jobs.upsert_pressure_summaries, reading_jobs.UPSERT_PRESSURE_SUMMARIES_SQL),
+    "flatten_observations": (message_jobs.flatten_observations, message_jobs.FLATTEN_OBSERVATIONS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STAMPED))
+def test_stamped_job_matches_reference_sql(spark, data_root, name, folder):
+    import os
+
+    source = os.path.join(data_root, folder)
+    if not os.path.isdir(source):
+        pytest.skip(f"no {folder} tables")
+    job, sql = STAMPED[name]
+    ok, report = compare(job(spark, source, now=NOW), source, sql.replace("$now", NOW_SQL))
+    assert ok, report
+

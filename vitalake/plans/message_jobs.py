@@ -191,3 +191,27 @@ WHERE t0 IS NOT NULL
   AND (systolic_pressure_value IS NULL OR {num('systolic_pressure_value')} IS NOT NULL)
   AND (diastolic_pressure_value IS NULL OR {num('diastolic_pressure_value')} IS NOT NULL)
 """
+
+# Reference SQL with a $now placeholder for the instant a run stamps on its audit columns.
+FLATTEN_OBSERVATIONS_SQL = f"""
+WITH {MESSAGES_CTE}
+SELECT partition, sequence_number,
+       split_part(json_extract_string(t, '$.identifier[0].value'), ':', 3) AS id,
+       json_extract_string(t, '$.status') AS status,
+       json_extract_string(t, '$.category[0].coding[0].code') AS category_code,
+       json_extract_string(t, '$.code.coding[0].code') AS code,
+       split_part(json_extract_string(t, '$.subject.reference'), '/', 2) AS patient_id,
+       json_extract_string(t, '$.resourceType') AS resource_type,
+       CASE WHEN regexp_matches(json_extract_string(t, '$.effectiveDateTime'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST(substr(json_extract_string(t, '$.effectiveDateTime'), 1, 10) AS DATE) END AS effective_date,
+       json_extract_string(t, '$.performer[0].reference') AS practitioner,
+       json_extract_string(t, '$.component[0].valueQuantity.value') AS systolic_pressure_value,
+       json_extract_string(t, '$.component[0].valueQuantity.unit') AS systolic_pressure_unit,
+       json_extract_string(t, '$.component[0].interpretation[0].coding[0].display') AS systolic_interpretation,
+       json_extract_string(t, '$.component[1].valueQuantity.value') AS diastolic_pressure_value,
+       json_extract_string(t, '$.component[1].valueQuantity.unit') AS diastolic_pressure_unit,
+       json_extract_string(t, '$.component[1].interpretation[0].coding[0].display') AS diastolic_interpretation,
+       TIMESTAMPTZ '$now' AS ingestion_date
+FROM c WHERE reason IS NULL
+"""
+

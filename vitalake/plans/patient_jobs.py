@@ -22,7 +22,7 @@ from vitalake.plans.patient_batch import (
     upsert_patients,
     utc_now,
 )
-from vitalake.plans.sqltext import text_of, utc_day
+from vitalake.plans.sqltext import num, text_of, utc_day
 from vitalake.sources.files import bronze_daily_inventory as _inventory
 from vitalake.sources.files import land_raw_files, write_bronze
 from vitalake.sources.tables import new_work_dir, source_table, spread, write_table
@@ -218,3 +218,99 @@ SELECT path,
 FROM patient_files
 """
 
+# The silver columns of each valid document, by position, as the flattening defines them.
+_FLAT = """
+flat AS (
+  SELECT path, modification_time, element, id,
+         json_extract_string(doc, '$.resourceType') AS resource_type,
+         json_extract_string(doc, '$.name[0].family') AS family_name,
+         CASE WHEN json_type(doc, '$.name[0].given') = 'ARRAY'
+              THEN array_to_string(list_filter(json_extract_string(doc, '$.name[0].given[*]'), lambda x: x IS NOT NULL), ' ')
+         END AS given_name,
+         json_extract_string(doc, '$.telecom[1].value') AS work_phone,
+         json_extract_string(doc, '$.telecom[2].value') AS mobile_phone,
+         json_extract_string(doc, '$.gender') AS gender,
+         CASE WHEN json_type(doc, '$.active') = 'BOOLEAN' THEN CAST(json_extract(doc, '$.active') AS BOOLEAN) END
+           AS active,
+         json_extract_string(doc, '$.address[0].city') AS city,
+         json_extract_string(doc, '$.address[0].district') AS district,
+         json_extract_string(doc, '$.address[0].state') AS state,
+         json_extract_string(doc, '$.address[0].line[0]') AS line,
+         json_extract_string(doc, '$.address[0].postalCode') AS postal_code,
+         CASE WHEN regexp_matches(json_extract_string(doc, '$.birthDate'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN TRY_CAST(json_extract_string(doc, '$.birthDate') AS DATE) END AS birth_date
+  FROM v),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY modification_time DESC, path DESC, element DESC NULLS LAST)
+      AS rn
+    FROM flat)
+  WHERE rn = 1)"""
+
+_DATA_COLUMNS = (
+    "resource_type, family_name, given_name, work_phone, mobile_phone, gender, active, city, district, state, "
+    "line, postal_code, birth_date"
+)
+
+# Reference SQL with a $now placeholder for the instant a run stamps on its audit columns.
+FLATTEN_PATIENT_FILES_SQL = f"""
+WITH {_DOCUMENTS}, {_FLAT}
+SELECT path, resource_type, family_name, given_name, work_phone, mobile_phone, gender, active, id, city, district,
+       state, line, postal_code, birth_date, TIMESTAMPTZ '$now' AS ingestion_date
+FROM flat
+"""
+
+_MERGED_SILVER = f"""
+m AS (SELECT l.*, s.ingestion_date AS kept, s.id IS NOT NULL AS matched
+      FROM latest l LEFT JOIN silver_patients s ON s.id = l.id),
+merged AS (
+  SELECT * FROM silver_patients WHERE id NOT IN (SELECT id FROM latest)
+  UNION ALL
+  SELECT id, {_DATA_COLUMNS},
+         CASE WHEN matched THEN kept ELSE TIMESTAMPTZ '$now' END AS ingestion_date,
+         CASE WHEN matched THEN TIMESTAMPTZ '$now' END AS update_date
+  FROM m)"""
+
+PATIENT_FILES_TO_SILVER_SQL = f"WITH {_DOCUMENTS}, {_FLAT}, {_MERGED_SILVER} SELECT * FROM merged"
+
+REFRESH_GOLD_FOR_BATCH_SQL = f"""
+WITH {_DOCUMENTS}, {_FLAT}, {_MERGED_SILVER},
+means AS (
+  SELECT patient_id AS id, avg({num('systolic_pressure_value')}) AS avg_systolic_pressure,
+         avg({num('diastolic_pressure_value')}) AS avg_diastolic_pressure
+  FROM silver_observations WHERE patient_id IN (SELECT id FROM v) GROUP BY patient_id),
+fresh AS (
+  SELECT s.id, means.avg_systolic_pressure, means.avg_diastolic_pressure, s.family_name, s.given_name,
+         s.work_phone, s.mobile_phone, s.gender, s.birth_date, s.active, s.city, s.district, s.line,
+         s.postal_code, s.state
+  FROM merged s JOIN means ON means.id = s.id WHERE s.id IN (SELECT id FROM v))
+SELECT * FROM gold_patient_observations WHERE id NOT IN (SELECT id FROM fresh)
+UNION ALL
+SELECT f.*, CASE WHEN g.id IS NOT NULL THEN TIMESTAMPTZ '$now' END AS update_date,
+       CASE WHEN g.id IS NOT NULL THEN g.ingestion_date ELSE TIMESTAMPTZ '$now' END AS ingestion_date
+FROM fresh f LEFT JOIN gold_patient_observations g ON g.id = f.id
+"""
+
+PATIENT_CHANGES_SQL = f"""
+WITH {_DOCUMENTS}, {_FLAT},
+pairs AS (
+  SELECT l.id, c.column_name, c.old_value, c.new_value
+  FROM latest l JOIN silver_patients s ON s.id = l.id,
+  LATERAL (VALUES
+    ('resource_type', s.resource_type, l.resource_type),
+    ('family_name', s.family_name, l.family_name),
+    ('given_name', s.given_name, l.given_name),
+    ('work_phone', s.work_phone, l.work_phone),
+    ('mobile_phone', s.mobile_phone, l.mobile_phone),
+    ('gender', s.gender, l.gender),
+    ('active', CAST(s.active AS VARCHAR), CAST(l.active AS VARCHAR)),
+    ('city', s.city, l.city),
+    ('district', s.district, l.district),
+    ('state', s.state, l.state),
+    ('line', s.line, l.line),
+    ('postal_code', s.postal_code, l.postal_code),
+    ('birth_date', CAST(s.birth_date AS VARCHAR), CAST(l.birth_date AS VARCHAR))
+  ) AS c(column_name, old_value, new_value))
+SELECT id, column_name, old_value, new_value FROM pairs WHERE old_value IS DISTINCT FROM new_value
+"""
+

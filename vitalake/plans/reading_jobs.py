@@ -332,3 +332,19 @@ WHERE missing_from_gold OR readings_since_refresh > 0
             THEN stored_avg_diastolic IS DISTINCT FROM fresh_avg_diastolic
             ELSE abs(stored_avg_diastolic - fresh_avg_diastolic) > 1e-9 * greatest(1.0, abs(fresh_avg_diastolic)) END)
 """
+
+# Reference SQL with a $now placeholder for the instant a run stamps on its audit columns.
+GOLD_FULL_REBUILD_SQL = f"""
+SELECT *, CAST(NULL AS TIMESTAMPTZ) AS update_date, TIMESTAMPTZ '$now' AS ingestion_date
+FROM ({PATIENT_PRESSURE_SUMMARY_SQL})
+"""
+
+UPSERT_PRESSURE_SUMMARIES_SQL = f"""
+WITH fresh AS ({PATIENT_PRESSURE_SUMMARY_SQL})
+SELECT * FROM gold_patient_observations WHERE id NOT IN (SELECT id FROM fresh)
+UNION ALL
+SELECT f.*, CASE WHEN g.id IS NOT NULL THEN TIMESTAMPTZ '$now' END AS update_date,
+       CASE WHEN g.id IS NOT NULL THEN g.ingestion_date ELSE TIMESTAMPTZ '$now' END AS ingestion_date
+FROM fresh f LEFT JOIN gold_patient_observations g ON g.id = f.id
+"""
+
