@@ -146,6 +146,12 @@ def patient_pressure_summary(patients: DataFrame, obs: DataFrame) -> DataFrame:
     return pressure_means(obs).join(patients, "id", "inner").select(*schemas.SUMMARY_COLUMNS)
 
 
+def preview_top(df: DataFrame, n: int = 100, order_by: str | list[str] = "id") -> DataFrame:
+    """The first ``n`` rows in a fixed order: a top-k, planned as per-partition tops merged, not a global sort."""
+    cols = [order_by] if isinstance(order_by, str) else order_by
+    return df.orderBy(*cols).limit(n)
+
+
 def gold_rows(summary: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """Summary rows as freshly inserted gold rows."""
     return summary.select(

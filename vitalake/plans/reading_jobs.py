@@ -79,7 +79,7 @@ def upsert_pressure_summaries(spark: SparkSession, source_dir: str, now: _dt.dat
 
 def gold_top_preview(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` gold rows by patient id: a top-k, so no global sort of gold."""
-    return _gold(spark, source_dir).orderBy("id").limit(n).select(*schemas.GOLD_COLUMNS)
+    return R.preview_top(_gold(spark, source_dir).select(*schemas.GOLD_COLUMNS), n, "id")
 
 
 def enriched_alert_feed(spark: SparkSession, source_dir: str) -> DataFrame:
