@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from vitalake.plans.patient_batch import utc_now
 from vitalake.plans.sqltext import ALERT, iso_instant, is_object, num, text_of
 from vitalake.sources.tables import new_work_dir, source_table, spread, write_table
 
+log = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return spread(source_table(spark, source_dir, "observation_events"))
@@ -81,8 +84,11 @@ def drop_unwritable_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     The number of skipped rows is recorded in the ``unwritable_rows``
     observation of the written table's job.
     """
-    rows, _metrics = FD.writable_feed(_outbound(spark, source_dir))
-    return write_table(rows, f"{new_work_dir(spark, 'typed-feed')}/sink/typed_feed")
+    rows, metrics = FD.writable_feed(_outbound(spark, source_dir))
+    written = write_table(rows, f"{new_work_dir(spark, 'typed-feed')}/sink/typed_feed")
+    counts = metrics.get
+    log.info("typed feed: %s rows read, %s unwritable rows dropped", counts.get("rows"), counts.get("dropped"))
+    return written
 
 
 def recent_critical_alerts(
