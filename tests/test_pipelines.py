@@ -59,3 +59,14 @@ def test_upsert_rerun_changes_only_update_date(spark, sf001):
     changed = twice.join(summary.select("id"), "id", "left_semi")
     assert changed.where(F.col("update_date") != F.lit(LATER)).count() == 0
     once.unpersist()
+
+
+def test_landing_twice_leaves_the_same_rows(spark, sf001, tmp_path):
+    from vitalake.sources.files import land_raw_files, write_bronze
+
+    files = spark.read.parquet(f"{sf001}/patient_files.parquet")
+    bronze = str(tmp_path / "bronze")
+    first = write_bronze(land_raw_files(files), bronze).count()
+    again = write_bronze(land_raw_files(files), bronze)
+    assert first == again.count() == files.count()
+    assert again.select("path").distinct().count() == files.count()

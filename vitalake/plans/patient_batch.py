@@ -98,7 +98,8 @@ def run_patient_batch(
     Tables: ``bronze/patient`` (partitioned by landing day),
     ``quarantine/patient_documents``, ``silver/patients``,
     ``staging/changed_patient_ids`` and ``gold/patient_observations``.
-    Rerunning with the same ``now`` gives the same tables.
+    ``lake_dir`` must not hold these tables yet (a run never replaces data);
+    rerunning into a fresh folder with the same ``now`` gives the same tables.
     """
     now = now or utc_now()
     bronze = write_bronze(land_raw_files(files), f"{lake_dir}/bronze/patient")

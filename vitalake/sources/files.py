@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalake.functions.expressions import file_name, landing_path, utc_date
-from vitalake.sources.tables import write_table
+from vitalake.sources.tables import read_table_if_present
 
 BRONZE_PARTITIONS = ["year", "month", "day"]
 
@@ -35,20 +35,22 @@ def land_raw_files(files: DataFrame) -> DataFrame:
 
 
 def write_bronze(landed: DataFrame, bronze_dir: str) -> DataFrame:
-    """Writes landed files to the bronze table, one folder per UTC day.
+    """Appends the files not landed before to the bronze table, one folder per UTC day.
 
-    Rows are clustered by day before the write so that each task writes few
-    day folders. Overwriting only the days present keeps a re-landing
-    idempotent while leaving other days alone.
+    A file already in bronze (same path and modification time) is skipped, so
+    landing the same input twice leaves the same rows and nothing is ever
+    deleted. The check joins on the landing day first, letting dynamic
+    partition pruning read only the days the batch touches. Rows are
+    clustered by day before the write so that each task writes few folders.
     """
     spark = landed.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out = write_table(landed.repartition(*BRONZE_PARTITIONS), bronze_dir, BRONZE_PARTITIONS)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return out
+    existing = read_table_if_present(spark, bronze_dir)
+    new = landed
+    if existing is not None:
+        seen = existing.select(*BRONZE_PARTITIONS, "path", "modification_time")
+        new = landed.join(seen, [*BRONZE_PARTITIONS, "path", "modification_time"], "left_anti")
+    new.repartition(*BRONZE_PARTITIONS).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(bronze_dir)
+    return spark.read.parquet(bronze_dir)
 
 
 def read_binary_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:

@@ -1,11 +1,11 @@
 """Reading and writing the lake's tables.
 
-Tables are folders of Parquet files. Jobs never overwrite a table they read:
-each batch job writes the table's next version to a fresh folder and returns a
-DataFrame read back from it, which also cuts the lineage so that a lost
-executor only recomputes from the written files. Append-only tables fed by
-streams keep one sub-folder per micro-batch, so a retried batch overwrites its
-own folder instead of adding rows twice.
+Tables are folders of Parquet files. Jobs never replace data they did not
+write: each batch job writes the table's next version to a fresh folder and
+returns a DataFrame read back from it, which also cuts the lineage so that a
+lost executor only recomputes from the written files. Append-only tables fed
+by streams keep one sub-folder per micro-batch, so a retried batch rewrites
+its own folder instead of adding rows twice.
 """
 
 from __future__ import annotations
@@ -63,9 +63,13 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: list[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Writes a DataFrame as Parquet and returns it read back from the files."""
+    """Writes a DataFrame as Parquet and returns it read back from the files.
+
+    By default the folder must not exist yet: jobs write each table version
+    to a fresh folder and never replace data they did not write.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -73,6 +77,17 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+def read_table_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_appended_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Reads an append-only table whose batches sit in sub-folders.
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitalake.operators import feed as FD
-from vitalake.streaming.io import resume_stream
+from vitalake.streaming.io import resume_stream, write_batch
 
 
 def _out_of_order_step(seconds: int, sequence: str):
@@ -119,9 +119,10 @@ def run_alert_window_stream(
         partial = batch.groupBy(F.window("t2", f"{int(minutes)} minutes").alias("w"), "patient_id").agg(
             F.count(F.lit(1)).alias("alerts")
         )
-        partial.select(
+        counts = partial.select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "patient_id", "alerts"
-        ).write.mode("overwrite").parquet(f"{partials_dir}/{writer}-{batch_id:012d}")
+        )
+        write_batch(counts, f"{partials_dir}/{writer}-{batch_id:012d}")
 
     return resume_stream(rows.writeStream.foreachBatch(write), checkpoint, trigger)
 

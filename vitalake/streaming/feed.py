@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalake import schemas
 from vitalake.operators.readings import encode_messages, enrich_with_names
-from vitalake.streaming.io import resume_stream, stream_folder
+from vitalake.streaming.io import resume_stream, stream_folder, write_batch
 
 OUTBOUND_PARTITIONS = 4
 # Sequence numbers of one outbound batch start at batch_id * this stride (2**42),
@@ -92,6 +92,6 @@ def publish_enriched_feed(
     def write(batch: DataFrame, batch_id: int) -> None:
         enriched = enrich_with_names(batch, read_patients())
         out = outbound_envelope(enriched, batch_id, partitions)
-        out.write.mode("overwrite").parquet(f"{outbound_dir}/{writer}-{batch_id:012d}")
+        write_batch(out, f"{outbound_dir}/{writer}-{batch_id:012d}")
 
     return resume_stream(readings.writeStream.foreachBatch(write), checkpoint, trigger)

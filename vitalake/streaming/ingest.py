@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalake import schemas
 from vitalake.operators.observations import MESSAGE_KEY, classify_messages, flatten_observation
 from vitalake.sources.files import BRONZE_PARTITIONS, land_raw_files
-from vitalake.streaming.io import resume_stream, stream_folder
+from vitalake.streaming.io import resume_stream, stream_folder, write_batch
 
 # How far arrival times of one message's copies may lie apart; copies within
 # it are recognised, the deduplication state older than it is released.
@@ -109,8 +109,8 @@ def run_observation_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            accepted_readings(batch).write.mode("overwrite").parquet(f"{silver_dir}/{writer}-{batch_id:012d}")
-            rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/{writer}-{batch_id:012d}")
+            write_batch(accepted_readings(batch), f"{silver_dir}/{writer}-{batch_id:012d}")
+            write_batch(rejected_messages(batch), f"{quarantine_dir}/{writer}-{batch_id:012d}")
         finally:
             batch.unpersist()
 

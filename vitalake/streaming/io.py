@@ -2,7 +2,7 @@
 
 Sources are file folders here and a message broker elsewhere: ``format`` and
 ``options`` pass straight through to ``readStream``. Every query has its own
-checkpoint, so a restarted query resumes where it stopped (T1).
+checkpoint, so a restarted query resumes where it stopped.
 
 ``foreachBatch`` sinks are at-least-once: a batch retried after a failure is
 handed over again with the same id. Each batch therefore overwrites its own
@@ -78,6 +78,19 @@ def resume_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | Non
     return with_checkpoint(writer, checkpoint, trigger).start()
 
 
+def write_batch(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
+    """Writes one micro-batch's output to its own folder.
+
+    The folder is named by the writing query and the batch id, so only a
+    retry of that same batch ever writes there again; the retry replaces the
+    earlier attempt's files instead of adding its rows a second time.
+    """
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(folder)
+
+
 def batch_folder_sink(
     path: str,
     writer: str,
@@ -88,10 +101,7 @@ def batch_folder_sink(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare(batch, batch_id) if prepare else batch
-        w = out.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{path}/{writer}-{batch_id:012d}")
+        write_batch(out, f"{path}/{writer}-{batch_id:012d}", partition_by)
 
     return write
 
