@@ -183,3 +183,25 @@ def test_filter_patients_by_list_or_frame(spark):
     assert sorted(r.id for r in filter_patients(df, ["a", "c"]).collect()) == ["a", "c"]
     ids = spark.createDataFrame([("b",), ("b",), ("z",)], "id string")
     assert [r.id for r in filter_patients(df, ids).collect()] == ["b"]
+
+
+def test_document_reader_keeps_text_order_and_nulls(spark):
+    odd = patient("p7", given=("  Lee", None, ""))
+    odd["active"] = "yes"  # made-up wrong JSON type for the test
+    odd["telecom"] = [{"use": "home"}, {"value": "w-7", "rank": 1}]
+    files = files_df(
+        spark,
+        [
+            ("o.json", 0, json.dumps(odd, ensure_ascii=False)),
+            ("a.json", 1, json.dumps([patient("p8"), {"resourceType": "Observation", "id": "x"}])),
+            ("e.json", 2, ""),
+            ("t.json", 3, "[]"),
+        ],
+    )
+    rows = {(r.path, r.element): r for r in P.read_patient_documents(files).collect()}
+    assert sorted(rows) == [("a.json", 0), ("a.json", 1), ("o.json", None)]
+    o = rows[("o.json", None)]
+    assert o.name[0].given == ["  Lee", None, ""]
+    assert o.active is None and o.gender == "female"
+    assert [t.value for t in o.telecom] == [None, "w-7"]
+    assert rows[("a.json", 1)].resourceType == "Observation"

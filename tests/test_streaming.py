@@ -179,3 +179,26 @@ def test_change_feed_sink_resumes_without_repeats(spark, sf001, tmp_path):
     assert out.where(F.col("_change_type") != "insert").count() == 0
     got = out.drop("_change_type")
     assert got.exceptAll(readings).count() == 0 and readings.exceptAll(got).count() == 0
+
+
+def test_evolved_read_and_end_to_end_alert_stream(spark, sf001):
+    from vitalake.operators.readings import enriched_alert_feed
+    from vitalake.plans import stream_jobs
+
+    evolved = stream_jobs.read_evolved_observations(spark, sf001)
+    stored = spark.read.parquet(f"{sf001}/silver_observations.parquet")
+    events = spark.read.parquet(f"{sf001}/observation_events.parquet")
+    assert {"partition", "sequence_number"} <= set(evolved.columns)
+    old = evolved.where(F.col("partition").isNull())
+    assert old.count() == stored.count()
+    assert evolved.where(F.col("partition").isNotNull()).count() == O.flatten_observations(events).count()
+
+    # every published reading arrives now, so the live horizon keeps all alerting ones
+    alerts = stream_jobs.alert_stream_end_to_end(spark, sf001)
+    patients = spark.read.parquet(f"{sf001}/silver_patients.parquet")
+    # the feed's JSON carries ingestion_date to the millisecond
+    expected = enriched_alert_feed(stored, patients).withColumn(
+        "ingestion_date", F.date_trunc("millisecond", "ingestion_date")
+    )
+    got = alerts.select(*schemas.FEED_FIELDS)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
