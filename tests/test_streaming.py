@@ -202,3 +202,29 @@ def test_evolved_read_and_end_to_end_alert_stream(spark, sf001):
     )
     got = alerts.select(*schemas.FEED_FIELDS)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_out_of_order_state_survives_a_restart(spark, sf001, tmp_path):
+    outbound = spark.read.parquet(f"{sf001}/outbound_events.parquet")
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    slices = arrivals(outbound, 3)
+
+    def run():
+        feed = read_message_stream(spark, "parquet", src, {"recursiveFileLookup": "true"})
+        adjusted = AL.adjusted_feed_stream(feed).select("partition", "sequence_number", "t1", "t2")
+        query = (
+            adjusted.writeStream.format("parquet")
+            .option("path", f"{work}/out")
+            .option("checkpointLocation", f"{work}/ck")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_to_end(query)
+
+    arrive(src, slices[:1])
+    run()
+    arrive(src, slices[1:], start=2)
+    run()
+    streamed = spark.read.parquet(f"{work}/out")
+    batch = FD.adjusted_feed(outbound).select("partition", "sequence_number", "t1", "t2")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
