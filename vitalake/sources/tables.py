@@ -26,10 +26,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table stored as one large row group is read by a single task, which
     would then parse every document alone. When the scan yields fewer tasks
     than the cluster has cores, rows are dealt round-robin to that many
-    partitions; a scan that is already split (the normal case for a large
-    table) is returned unchanged, with no shuffle added.
+    partitions, at most ``spark.sql.shuffle.partitions`` so that a small
+    table on a large cluster is not cut into thousands of slivers. A scan
+    that is already split (the normal case for a large table) is returned
+    unchanged, with no shuffle added.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = min_partitions or min(spark.sparkContext.defaultParallelism, shuffle)
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
