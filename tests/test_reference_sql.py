@@ -32,6 +32,9 @@ CASES = {
     "patient_reading_activity": (reading_jobs.patient_reading_activity, reading_jobs.PATIENT_READING_ACTIVITY_SQL),
     "repeated_stored_readings": (reading_jobs.repeated_stored_readings, reading_jobs.REPEATED_STORED_READINGS_SQL),
     "stale_gold_report": (reading_jobs.stale_gold_report, reading_jobs.STALE_GOLD_REPORT_SQL),
+    "daily_patient_means": (reading_jobs.daily_patient_means, reading_jobs.DAILY_PATIENT_MEANS_SQL),
+    "patient_reject_summary": (patient_jobs.patient_reject_summary, patient_jobs.PATIENT_REJECT_SUMMARY_SQL),
+    "inbound_reconciliation": (message_jobs.inbound_reconciliation, message_jobs.INBOUND_RECONCILIATION_SQL),
     "validate_patient_files": (patient_jobs.validate_patient_files, patient_jobs.VALIDATE_PATIENT_FILES_SQL),
     "changed_patient_ids": (patient_jobs.changed_patient_ids, patient_jobs.CHANGED_PATIENT_IDS_SQL),
     "dedupe_patient_batch": (patient_jobs.dedupe_patient_batch, patient_jobs.DEDUPE_PATIENT_BATCH_SQL),

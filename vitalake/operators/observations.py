@@ -223,3 +223,29 @@ def approx_distinct_patients_per_day(events: DataFrame, rsd: float = 0.02) -> Da
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct(ref, rsd).alias("patients"),
     )
+
+
+def inbound_reconciliation(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per partition: accepted messages, how many of their readings are stored, how many are not.
+
+    A message counts as stored when a stored reading carries its observation
+    id. Stored ids are reduced to distinct values before the join, so the
+    join sees each id once however often it was appended.
+    """
+    classified = classify_messages(events, keep=MESSAGE_KEY, schema=VALIDATION_FIELDS)
+    accepted = distinct_by_key(
+        classified.where(F.col("reason").isNull()).select(
+            *MESSAGE_KEY, observation_id(nested_get("msg", "identifier", 0, "value")).alias("id")
+        ),
+        MESSAGE_KEY,
+    )
+    ids = stored.select("id").distinct().withColumn("_stored", F.lit(True))
+    return (
+        accepted.join(ids, "id", "left")
+        .groupBy("partition")
+        .agg(
+            F.count(F.lit(1)).alias("accepted"),
+            F.count_if(F.col("_stored").isNotNull()).alias("stored"),
+            F.count_if(F.col("_stored").isNull()).alias("missing"),
+        )
+    )

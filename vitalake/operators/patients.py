@@ -266,3 +266,14 @@ def contact_gaps(patients: DataFrame) -> DataFrame:
     return patients.where(missing("work_phone") & missing("mobile_phone")).select(
         "id", "family_name", "given_name", "active"
     )
+
+
+def patient_reject_summary(files: DataFrame) -> DataFrame:
+    """Documents and files per rejection reason, with 'accepted' for valid documents.
+
+    An unusable file counts as one document of reason 'corrupt'.
+    """
+    classified = classify_documents(files).select("path", F.coalesce("reason", F.lit("accepted")).alias("reason"))
+    return classified.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_distinct("path").alias("files")
+    )

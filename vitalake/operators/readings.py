@@ -274,6 +274,15 @@ def daily_reading_counts(obs: DataFrame) -> DataFrame:
     )
 
 
+def daily_patient_means(obs: DataFrame) -> DataFrame:
+    """Per patient and UTC day of ingestion: readings and mean pressures, a trend series."""
+    return obs.groupBy("patient_id", utc_date("ingestion_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(pressure_value("systolic_pressure_value")).alias("avg_systolic_pressure"),
+        F.avg(pressure_value("diastolic_pressure_value")).alias("avg_diastolic_pressure"),
+    )
+
+
 def approx_pressure_percentiles(obs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per patient: approximate p50 and p90 of each component, exact counts.
 

@@ -61,6 +61,11 @@ def approx_distinct_patients_per_day(spark: SparkSession, source_dir: str) -> Da
     return O.approx_distinct_patients_per_day(_events(spark, source_dir))
 
 
+def inbound_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per partition: accepted inbound messages, and how many reached the stored readings."""
+    return O.inbound_reconciliation(_events(spark, source_dir), source_table(spark, source_dir, "silver_observations"))
+
+
 def adjust_late_arrivals(spark: SparkSession, source_dir: str, seconds: int = FD.LATE_ARRIVAL_SECONDS) -> DataFrame:
     """Feed events with their time moved up when older than the tolerance on arrival."""
     rows = FD.adjust_late_arrivals(FD.timed_feed(_outbound(spark, source_dir)), seconds=seconds)
@@ -221,3 +226,12 @@ SELECT partition, sequence_number,
 FROM c WHERE reason IS NULL
 """
 
+INBOUND_RECONCILIATION_SQL = f"""
+WITH {MESSAGES_CTE},
+a AS (SELECT partition, split_part(json_extract_string(t, '$.identifier[0].value'), ':', 3) AS id
+      FROM c WHERE reason IS NULL),
+s AS (SELECT DISTINCT id FROM silver_observations)
+SELECT partition, count(*) AS accepted, count(s.id) AS stored, count(*) - count(s.id) AS missing
+FROM a LEFT JOIN s ON s.id = a.id GROUP BY partition
+"""
+

@@ -90,6 +90,11 @@ def bronze_daily_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return _inventory(_files(spark, source_dir))
 
 
+def patient_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and files per rejection reason of a batch, plus accepted ones."""
+    return P.patient_reject_summary(_files(spark, source_dir))
+
+
 def patient_contact_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current patients with no work and no mobile phone."""
     return P.contact_gaps(source_table(spark, source_dir, "silver_patients"))
@@ -314,3 +319,12 @@ pairs AS (
 SELECT id, column_name, old_value, new_value FROM pairs WHERE old_value IS DISTINCT FROM new_value
 """
 
+PATIENT_REJECT_SUMMARY_SQL = f"""
+WITH {_DOCUMENTS}
+SELECT reason, count(*) AS documents, count(DISTINCT path) AS files FROM (
+  SELECT path, 'corrupt' AS reason FROM k WHERE kind = 'corrupt'
+  UNION ALL
+  SELECT path, coalesce(reason, 'accepted') FROM r)
+GROUP BY reason
+"""
+

@@ -122,6 +122,11 @@ def daily_reading_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.daily_reading_counts(_obs(spark, source_dir))
 
 
+def daily_patient_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings and mean pressures per patient and UTC day."""
+    return R.daily_patient_means(_obs(spark, source_dir))
+
+
 def approx_pressure_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate p50 and p90 pressures per patient."""
     return R.approx_pressure_percentiles(_obs(spark, source_dir))
@@ -348,3 +353,9 @@ SELECT f.*, CASE WHEN g.id IS NOT NULL THEN TIMESTAMPTZ '$now' END AS update_dat
 FROM fresh f LEFT JOIN gold_patient_observations g ON g.id = f.id
 """
 
+DAILY_PATIENT_MEANS_SQL = f"""
+SELECT patient_id, {utc_day('ingestion_date')} AS day, count(*) AS readings,
+       avg({_SYS}) AS avg_systolic_pressure, avg({_DIA}) AS avg_diastolic_pressure
+FROM silver_observations GROUP BY 1, 2
+"""
+
