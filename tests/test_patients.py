@@ -49,6 +49,7 @@ def test_validation_reasons_and_array_files(spark):
             ("c.json", 0, '{"resourceType": "Patient", "id": '),
             ("d.json", 0, json.dumps([patient("p2"), {"resourceType": "Practitioner", "id": "x"}, patient("")])),
             ("e.json", 0, json.dumps({"resourceType": "Patient"})),
+            ("f.json", 0, json.dumps([1, None, patient("p3")])),
         ],
     )
     valid, rejected = P.validate_patient_files(files)
@@ -60,9 +61,12 @@ def test_validation_reasons_and_array_files(spark):
             ("d.json", 1, "wrong_resource_type"),
             ("d.json", 2, "missing_id"),
             ("e.json", None, "missing_id"),
+            ("f.json", 0, "wrong_resource_type"),
+            ("f.json", 1, "wrong_resource_type"),
         ]
     )
-    assert sorted((r.path, r.element, r.id) for r in valid.collect()) == [("a.json", None, "p1"), ("d.json", 0, "p2")]
+    got_valid = sorted((r.path, r.element, r.id) for r in valid.collect())
+    assert got_valid == [("a.json", None, "p1"), ("d.json", 0, "p2"), ("f.json", 2, "p3")]
 
 
 def test_latest_file_wins_with_full_tie_break(spark):

@@ -41,7 +41,9 @@ def parse_patient_files(files: DataFrame) -> DataFrame:
     text = F.col("content").cast("string")
     head = F.regexp_extract(text, r"^\s*(\S)", 1)
     obj, obj_ok = parse_json_object(text, schemas.PATIENT)
-    arr = F.from_json(text, T.ArrayType(schemas.PATIENT))
+    # Array files are read as element texts first, so an element that is not
+    # an object fails alone instead of voiding the whole file.
+    arr = F.from_json(text, T.ArrayType(T.StringType()))
     arr_ok = F.coalesce(F.json_array_length(text).isNotNull() & arr.isNotNull(), F.lit(False))
     entries = (
         F.when(
@@ -50,7 +52,10 @@ def parse_patient_files(files: DataFrame) -> DataFrame:
         )
         .when(
             (head == "[") & arr_ok,
-            F.transform(arr, lambda d, i: F.struct(i.cast("int").alias("element"), d.alias("doc"))),
+            F.transform(
+                arr,
+                lambda d, i: F.struct(i.cast("int").alias("element"), F.from_json(d, schemas.PATIENT).alias("doc")),
+            ),
         )
         .cast(T.ArrayType(_ENTRY))
     )
