@@ -2,7 +2,8 @@
 
 Jobs read and write instants in UTC and rely on adaptive execution to size
 shuffles, broadcast small join sides after measuring them and split skewed
-partitions. Settings already present in the cluster's configuration win.
+partitions. The values given here are set on the builder; ``conf`` overrides
+them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Per-patient streaming state (running sums, dedup keys) lives in RocksDB
+    # on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
