@@ -57,14 +57,25 @@ def classify_diastolic(obs: DataFrame, bands: Bands = DIASTOLIC) -> DataFrame:
     return classify(obs, "diastolic", bands)
 
 
-def filter_patients(df: DataFrame, ids, key: str = "id") -> DataFrame:
+# Id lists up to this size are pushed into scans as an IN filter.
+MAX_LITERAL_IDS = 10_000
+
+
+def filter_patients(df: DataFrame, ids, key: str = "id", max_literal_ids: int = MAX_LITERAL_IDS) -> DataFrame:
     """Rows of the requested patients: a list of ids, or a DataFrame with an ``id`` column.
 
-    A DataFrame of ids is applied as a semi-join, so the id list is never
-    collected; adaptive execution broadcasts it when it is small.
+    A DataFrame of ids is first counted. Up to ``max_literal_ids`` distinct
+    ids are collected and applied as an ``IN`` filter, which reaches the
+    Parquet scan: row groups whose patient range holds none of them are
+    skipped without being read. A longer list is never collected and is
+    applied as a semi-join instead, which adaptive execution broadcasts
+    when it measures it small.
     """
     if isinstance(ids, DataFrame):
-        return df.join(ids.select(F.col("id").alias(key)).distinct(), key, "left_semi")
+        wanted = ids.select(F.col("id").alias(key)).distinct()
+        if wanted.limit(max_literal_ids + 1).count() > max_literal_ids:
+            return df.join(wanted, key, "left_semi")
+        ids = [row[0] for row in wanted.collect()]
     return df.where(F.col(key).isin(list(ids)))
 
 

@@ -109,7 +109,10 @@ def run_observation_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(accepted_readings(batch), f"{silver_dir}/{writer}-{batch_id:012d}")
+            # sorted by patient within each file, so row-group statistics let
+            # per-patient reads skip most of the table
+            readings = accepted_readings(batch).sortWithinPartitions("patient_id", "ingestion_date")
+            write_batch(readings, f"{silver_dir}/{writer}-{batch_id:012d}")
             write_batch(rejected_messages(batch), f"{quarantine_dir}/{writer}-{batch_id:012d}")
         finally:
             batch.unpersist()
