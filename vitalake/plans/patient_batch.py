@@ -114,7 +114,7 @@ def run_patient_batch(
 
 def patients_in_batch(silver_patients: DataFrame, files: DataFrame) -> DataFrame:
     """Current rows of the patients named by valid documents of a batch."""
-    return silver_patients.join(P.changed_patient_ids(files), "id", "left_semi")
+    return filter_patients(silver_patients, P.changed_patient_ids(files))
 
 
 __all__ = [
