@@ -95,3 +95,19 @@ def test_landing_path_uses_utc_day_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row.p == "bronze/patient/2026/03/02/p.json"
     assert row.d == dt.date(2026, 3, 2)
+
+
+def test_recent_readings_window_boundaries(spark):
+    from vitalake.operators.readings import filter_recent
+
+    as_of = dt.datetime(2026, 3, 9, 12, 0, tzinfo=dt.timezone.utc)
+    times = {
+        "five_minutes_old": as_of - dt.timedelta(minutes=5),
+        "just_inside": as_of - dt.timedelta(minutes=5) + dt.timedelta(microseconds=1),
+        "at_as_of": as_of,
+        "after": as_of + dt.timedelta(seconds=1),
+    }
+    df = spark.createDataFrame(list(times.items()), "id string, ingestion_date timestamp")
+    assert sorted(r.id for r in filter_recent(df, as_of=as_of).collect()) == ["at_as_of", "just_inside"]
+    # without as_of the latest ingestion is the end of the window
+    assert sorted(r.id for r in filter_recent(df).collect()) == ["after", "at_as_of"]
