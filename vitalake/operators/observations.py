@@ -91,9 +91,7 @@ def rejection_reason(msg: Column, is_object: Column) -> Column:
 
 
 # The fields the acceptance checks read; jobs that only classify parse no more.
-VALIDATION_FIELDS = T.StructType(
-    [f for f in schemas.OBSERVATION.fields if f.name in ("resourceType", "identifier", "subject")]
-)
+VALIDATION_FIELDS = schemas.prune(schemas.OBSERVATION, ["resourceType", "identifier.value", "subject.reference"])
 
 
 def classify_messages(
@@ -150,7 +148,9 @@ def validate_observation_messages(
 
 def flatten_observations(events: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """Every accepted message as one silver reading, keyed by its message."""
-    classified = classify_messages(events, keep=["partition", "sequence_number"])
+    classified = classify_messages(
+        events, keep=["partition", "sequence_number"], schema=schemas.OBSERVATION_READING_FIELDS
+    )
     flat = classified.where(F.col("reason").isNull()).select(*MESSAGE_KEY, *flatten_observation("msg", now))
     return distinct_by_key(flat, MESSAGE_KEY)
 

@@ -108,6 +108,48 @@ OBSERVATION = T.StructType(
     ]
 )
 
+
+def prune(schema: T.StructType, paths: list[str]) -> T.StructType:
+    """The part of ``schema`` on the given dotted paths; arrays are looked through.
+
+    Parsing with a pruned schema builds only the fields a job reads, which
+    makes ``from_json`` markedly cheaper on documents with many unused fields.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        for name in path.split("."):
+            node = node.setdefault(name, {})
+
+    def keep(data_type: T.DataType, node: dict) -> T.DataType:
+        if isinstance(data_type, T.ArrayType):
+            return T.ArrayType(keep(data_type.elementType, node), data_type.containsNull)
+        if isinstance(data_type, T.StructType) and node:
+            kept = [f for f in data_type.fields if f.name in node]
+            return T.StructType([T.StructField(f.name, keep(f.dataType, node[f.name]), f.nullable) for f in kept])
+        return data_type
+
+    return keep(schema, tree)
+
+
+# The Observation fields the flattening into silver readings reads.
+OBSERVATION_READING_FIELDS = prune(
+    OBSERVATION,
+    [
+        "resourceType",
+        "status",
+        "identifier.value",
+        "category.coding.code",
+        "code.coding.code",
+        "subject.reference",
+        "effectiveDateTime",
+        "performer.reference",
+        "component.valueQuantity.value",
+        "component.valueQuantity.unit",
+        "component.interpretation.coding.display",
+    ],
+)
+
 # Fields of one enriched reading on the outbound feed, all sent as JSON text.
 FEED_FIELDS = [
     "patient_id",

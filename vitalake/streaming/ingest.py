@@ -76,7 +76,11 @@ def decoded_message_stream(events: DataFrame, dedup_window: str = DEDUP_WINDOW)
     after it rather than in the source's tasks.
     """
     deduped = events.withWatermark("enqueued_time", dedup_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return classify_messages(deduped, keep=["partition", "sequence_number", "enqueued_time", "body"])
+    return classify_messages(
+        deduped,
+        keep=["partition", "sequence_number", "enqueued_time", "body"],
+        schema=schemas.OBSERVATION_READING_FIELDS,
+    )
 
 
 def accepted_readings(decoded: DataFrame) -> DataFrame:
