@@ -70,3 +70,30 @@ def test_landing_twice_leaves_the_same_rows(spark, sf001, tmp_path):
     again = write_bronze(land_raw_files(files), bronze)
     assert first == again.count() == files.count()
     assert again.select("path").distinct().count() == files.count()
+
+
+def test_empty_inputs_change_nothing(spark, sf0001, tmp_path):
+    from vitalake.plans import message_jobs, patient_jobs, stream_jobs
+
+    source = str(tmp_path / "landed")
+    for name in ("patient_files", "observation_events", "outbound_events"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).coalesce(1).write.parquet(f"{source}/{name}.parquet")
+    for name in ("silver_patients", "silver_observations", "gold_patient_observations"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    silver = spark.read.parquet(f"{source}/silver_patients.parquet")
+    gold = spark.read.parquet(f"{source}/gold_patient_observations.parquet")
+
+    assert _same(patient_jobs.patient_batch_job(spark, source, now=NOW), silver)
+    assert _same(patient_jobs.refresh_gold_for_batch(spark, source, now=NOW), gold)
+    assert patient_jobs.land_patient_files(spark, source).count() == 0
+    assert message_jobs.flatten_observations(spark, source, now=NOW).count() == 0
+    for job in (
+        stream_jobs.ingest_new_patient_files,
+        stream_jobs.observation_stream_to_silver,
+        stream_jobs.alert_counts_per_window,
+        stream_jobs.streaming_patient_averages,
+    ):
+        assert job(spark, source).count() == 0
+    stored = spark.read.parquet(f"{source}/silver_observations.parquet")
+    assert stream_jobs.read_change_feed(spark, source).count() == stored.count()
+    assert stream_jobs.read_evolved_observations(spark, source).count() == stored.count()

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of landed tables.
 
-Each job follows a landed table as a stream (``pathGlobFilter`` picks the
-table's file out of the folder), runs until everything available has been
+Each job follows a landed table as a stream (a glob path names the table,
+whether it is one file or a folder), runs until everything available has been
 processed, and returns its sink read back. Checkpoints, sinks and state live
 in a fresh folder below ``spark.checkpoint.dir``; running the same query again
 on the same folders resumes from its checkpoint instead of starting over.
@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake import schemas
 from vitalake.plans.message_jobs import FEED_CTE, MESSAGES_CTE
 from vitalake.plans.sqltext import ALERT, num
-from vitalake.sources.tables import new_work_dir, read_appended_table, read_evolved_table, source_table
+from vitalake.sources.tables import (
+    new_work_dir,
+    read_appended_table,
+    read_evolved_table,
+    read_or_empty,
+    read_table_if_present,
+    source_table,
+    table_glob,
+)
 from vitalake.streaming import aggregates as AG
 from vitalake.streaming import alerts as AL
 from vitalake.streaming import feed as FE
@@ -25,18 +33,22 @@ INBOUND_COLUMNS = ["partition", "sequence_number", *schemas.SILVER_OBSERVATION_C
 
 
 def _table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return read_message_stream(spark, "parquet", source_dir, {"pathGlobFilter": f"{name}.parquet"})
+    return read_message_stream(spark, "parquet", table_glob(source_dir, name))
 
 
 def ingest_new_patient_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands each patient file once in bronze; returns the bronze rows."""
     work = new_work_dir(spark, "ingest-files")
     query = IN.ingest_new_patient_files(
-        spark, source_dir, f"{work}/bronze/patient", f"{work}/checkpoints/ingest",
-        source_format="parquet", glob="patient_files.parquet",
+        spark,
+        table_glob(source_dir, "patient_files"),
+        f"{work}/bronze/patient",
+        f"{work}/checkpoints/ingest",
+        source_format="parquet",
     )
     run_to_end(query)
-    return spark.read.parquet(f"{work}/bronze/patient").select("path", "bronze_path", "length", "content")
+    bronze = read_or_empty(spark, f"{work}/bronze/patient", schemas.BRONZE_FILE)
+    return bronze.select("path", "bronze_path", "length", "content")
 
 
 def _run_inbound(spark: SparkSession, source_dir: str, work: str) -> str:
@@ -56,7 +68,7 @@ def observation_stream_to_silver(spark: SparkSession, source_dir: str) -> DataFr
     """Appends accepted inbound messages to silver_observations; returns the appended rows."""
     work = new_work_dir(spark, "inbound")
     silver = _run_inbound(spark, source_dir, work)
-    return read_appended_table(spark, silver).select(*INBOUND_COLUMNS)
+    return read_appended_table(spark, silver, schemas.INBOUND_READING).select(*INBOUND_COLUMNS)
 
 
 def read_evolved_observations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +88,7 @@ def read_evolved_observations(spark: SparkSession, source_dir: str) -> DataFrame
 def read_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stored reading once, as inserts, through a checkpointed stream."""
     work = new_work_dir(spark, "change-feed")
-    feed = FE.read_change_feed(spark, source_dir, glob="silver_observations.parquet")
+    feed = FE.read_change_feed(spark, table_glob(source_dir, "silver_observations"))
     query = (
         feed.writeStream.format("parquet")
         .option("path", f"{work}/sink")
@@ -85,12 +97,12 @@ def read_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
         .start()
     )
     run_to_end(query)
-    return spark.read.parquet(f"{work}/sink")
+    return read_or_empty(spark, f"{work}/sink", schemas.CHANGE_FEED)
 
 
 def _publish(spark: SparkSession, source_dir: str, work: str) -> str:
     outbound = f"{work}/outbound"
-    readings = FE.read_change_feed(spark, source_dir, glob="silver_observations.parquet")
+    readings = FE.read_change_feed(spark, table_glob(source_dir, "silver_observations"))
     run_to_end(
         FE.publish_enriched_feed(
             readings,
@@ -106,7 +118,7 @@ def publish_enriched_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publishes every stored reading of a known patient, with names, as JSON messages."""
     work = new_work_dir(spark, "publish")
     outbound = _publish(spark, source_dir, work)
-    return read_appended_table(spark, outbound).select(*schemas.FEED_FIELDS)
+    return read_appended_table(spark, outbound, schemas.PUBLISHED_FEED).select(*schemas.FEED_FIELDS)
 
 
 def alert_stream_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,9 +129,12 @@ def alert_stream_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "alerts-e2e")
     outbound = _publish(spark, source_dir, work)
+    if read_table_if_present(spark, outbound, schemas.PUBLISHED_FEED) is None:
+        # nothing was published, so there is nothing to alert on
+        return spark.createDataFrame([], schemas.ALERT)
     feed = read_message_stream(spark, "parquet", outbound, {"recursiveFileLookup": "true"})
     run_to_end(AL.run_alert_stream(feed, f"{work}/alerts", f"{work}/checkpoints/alerts"))
-    return spark.read.parquet(f"{work}/alerts")
+    return read_or_empty(spark, f"{work}/alerts", schemas.ALERT)
 
 
 def alert_counts_per_window(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,7 +145,7 @@ def alert_counts_per_window(spark: SparkSession, source_dir: str) -> DataFrame:
             _table_stream(spark, source_dir, "outbound_events"), f"{work}/partials", f"{work}/checkpoints/windows"
         )
     )
-    return AL.alert_window_totals(read_appended_table(spark, f"{work}/partials"))
+    return AL.alert_window_totals(read_appended_table(spark, f"{work}/partials", schemas.ALERT_WINDOW_PARTIAL))
 
 
 def streaming_patient_averages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +156,7 @@ def streaming_patient_averages(spark: SparkSession, source_dir: str) -> DataFram
             _table_stream(spark, source_dir, "observation_events"), f"{work}/updates", f"{work}/checkpoints/averages"
         )
     )
-    updates = read_appended_table(spark, f"{work}/updates")
+    updates = read_appended_table(spark, f"{work}/updates", schemas.PATIENT_AVERAGE_UPDATE)
     return AG.latest_per_key(updates, "patient_id").select(
         "patient_id", "readings", "avg_systolic_pressure", "avg_diastolic_pressure"
     )
@@ -150,7 +165,7 @@ def streaming_patient_averages(spark: SparkSession, source_dir: str) -> DataFram
 def streaming_gold_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold kept current as inbound readings stream in; equals a full rebuild at the end."""
     work = new_work_dir(spark, "gold-stream")
-    stored = FE.read_change_feed(spark, source_dir, glob="silver_observations.parquet")
+    stored = FE.read_change_feed(spark, table_glob(source_dir, "silver_observations"))
     run_to_end(
         AG.run_gold_maintenance_stream(
             stored,

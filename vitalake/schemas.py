@@ -257,3 +257,56 @@ PATIENT_FILE = T.StructType(
         T.StructField("content", T.BinaryType()),
     ]
 )
+
+
+def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+_TS, _DATE, _LONG, _DOUBLE, _BOOL = T.TimestampType(), T.DateType(), T.LongType(), T.DoubleType(), T.BooleanType()
+
+# Types of the patient columns shared by silver and gold.
+_PATIENT_TYPES = {"active": _BOOL, "birth_date": _DATE, "ingestion_date": _TS, "update_date": _TS}
+
+SILVER_PATIENT = _struct([(c, _PATIENT_TYPES.get(c, S)) for c in SILVER_PATIENT_COLUMNS])
+
+GOLD = _struct(
+    [(c, _DOUBLE if c.startswith("avg_") else _PATIENT_TYPES.get(c, S)) for c in GOLD_COLUMNS]
+)
+
+# A stored reading appended by the inbound stream, with its message key.
+INBOUND_READING = _struct([("partition", S), ("sequence_number", _LONG)] + [(f.name, f.dataType) for f in SILVER_OBSERVATION.fields])
+
+# One row of the change feed of the readings table.
+CHANGE_FEED = _struct([(f.name, f.dataType) for f in SILVER_OBSERVATION.fields] + [("_change_type", S)])
+
+# One enriched reading as published: the eight fields typed, the JSON body and its envelope.
+PUBLISHED_FEED = _struct(
+    [(f, _TS if f == "ingestion_date" else S) for f in FEED_FIELDS]
+    + [("body", T.BinaryType()), ("partition", S), ("sequence_number", _LONG), ("enqueued_time", _TS)]
+)
+
+# One recent critical reading reported by the alert consumer.
+ALERT = _struct(
+    [("partition", S), ("sequence_number", _LONG)]
+    + [(f, S) for f in FEED_FIELDS if f != "ingestion_date"]
+    + [("ingestion_date", _TS), ("event_time", _TS)]
+)
+
+# Partial alert counts per window and patient, one set per micro-batch.
+ALERT_WINDOW_PARTIAL = _struct([("window_start", _TS), ("window_end", _TS), ("patient_id", S), ("alerts", _LONG)])
+
+# Running per-patient means emitted by the averaging stream, with the emitting batch.
+PATIENT_AVERAGE_UPDATE = _struct(
+    [("patient_id", S), ("readings", _LONG), ("avg_systolic_pressure", _DOUBLE), ("avg_diastolic_pressure", _DOUBLE), ("batch_id", _LONG)]
+)
+
+# Gold rows written by the gold stream, with the emitting batch.
+GOLD_DELTA = _struct([(f.name, f.dataType) for f in GOLD.fields] + [("batch_id", _LONG)])
+
+# A landed patient file in the bronze table.
+BRONZE_FILE = _struct(
+    [("path", S), ("bronze_path", S), ("file_name", S), ("year", T.IntegerType()), ("month", T.IntegerType()),
+     ("day", T.IntegerType()), ("length", _LONG), ("content", T.BinaryType()), ("modification_time", _TS)]
+)
+

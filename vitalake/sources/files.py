@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalake.functions.expressions import file_name, landing_path, utc_date
-from vitalake.sources.tables import read_table_if_present
+from vitalake.sources.tables import read_or_empty, read_table_if_present
 
 BRONZE_PARTITIONS = ["year", "month", "day"]
 
@@ -50,7 +50,7 @@ def write_bronze(landed: DataFrame, bronze_dir: str) -> DataFrame:
         seen = existing.select(*BRONZE_PARTITIONS, "path", "modification_time")
         new = landed.join(seen, [*BRONZE_PARTITIONS, "path", "modification_time"], "left_anti")
     new.repartition(*BRONZE_PARTITIONS).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(bronze_dir)
-    return spark.read.parquet(bronze_dir)
+    return read_or_empty(spark, bronze_dir, landed.schema)
 
 
 def read_binary_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:

@@ -20,6 +20,15 @@ def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_glob(source_dir: str, name: str) -> str:
+    """A path that names the landed table ``<name>.parquet`` whether it is one file or a folder.
+
+    File streams cannot follow a single file given literally; as a glob the
+    path matches exactly that table in either layout.
+    """
+    return f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spreads an under-split scan over the cluster before CPU-heavy parsing.
 
@@ -96,12 +105,27 @@ def read_appended_table(spark: SparkSession, path: str, schema=None) -> DataFram
     """Reads an append-only table whose batches sit in sub-folders.
 
     ``mergeSchema`` reconciles batches written before and after new columns
-    were added: older rows read NULL in them.
+    were added: older rows read NULL in them. With a ``schema``, a table that
+    has received no batch yet reads as empty.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        return reader.parquet(path)
+    return _or_empty(spark, lambda: reader.schema(schema).parquet(path), schema)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table read with a known schema; empty when nothing has been written there yet."""
+    return _or_empty(spark, lambda: spark.read.schema(schema).parquet(path), schema)
+
+
+def _or_empty(spark: SparkSession, read, schema) -> DataFrame:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return read()
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def read_evolved_table(spark: SparkSession, path: str) -> DataFrame:

@@ -112,7 +112,7 @@ def run_gold_maintenance_stream(
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     """The current gold table: the newest row of each patient across the written deltas."""
-    deltas = read_appended_table(spark, gold_dir)
+    deltas = read_appended_table(spark, gold_dir, schemas.GOLD_DELTA)
     return latest_per_key(deltas, "id").select(*schemas.GOLD_COLUMNS)
 
 
