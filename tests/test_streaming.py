@@ -228,3 +228,15 @@ def test_out_of_order_state_survives_a_restart(spark, sf001, tmp_path):
     streamed = spark.read.parquet(f"{work}/out")
     batch = FD.adjusted_feed(outbound).select("partition", "sequence_number", "t1", "t2")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_window_counts_over_many_micro_batches_equal_batch(spark, sf001, tmp_path):
+    outbound = spark.read.parquet(f"{sf001}/outbound_events.parquet")
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    arrive(src, arrivals(outbound, 4))
+    feed = read_message_stream(spark, "parquet", src, {"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
+    query = run_to_end(AL.run_alert_window_stream(feed, f"{work}/partials", f"{work}/ck"))
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 4
+    streamed = AL.alert_window_totals(read_appended_table(spark, f"{work}/partials", schemas.ALERT_WINDOW_PARTIAL))
+    batch = FD.alert_counts_per_window(FD.adjusted_feed(outbound))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
