@@ -240,3 +240,25 @@ def test_window_counts_over_many_micro_batches_equal_batch(spark, sf001, tmp_pat
     streamed = AL.alert_window_totals(read_appended_table(spark, f"{work}/partials", schemas.ALERT_WINDOW_PARTIAL))
     batch = FD.alert_counts_per_window(FD.adjusted_feed(outbound))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_running_averages_state_survives_a_restart(spark, sf001, tmp_path):
+    events = spark.read.parquet(f"{sf001}/observation_events.parquet")
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    slices = arrivals(events, 2)
+
+    def run():
+        stream = read_message_stream(spark, "parquet", src, {"recursiveFileLookup": "true"})
+        run_to_end(AG.run_patient_average_stream(stream, f"{work}/updates", f"{work}/ck"))
+
+    arrive(src, slices[:1])
+    run()
+    arrive(src, slices[1:], start=2)
+    run()
+    running = AG.latest_per_key(read_appended_table(spark, f"{work}/updates", schemas.PATIENT_AVERAGE_UPDATE), "patient_id")
+    readings = O.flatten_observations(events)
+    want = {
+        r.patient_id: r.n
+        for r in readings.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    assert {r.patient_id: r.readings for r in running.collect()} == want
