@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalake import schemas
 from vitalake.functions.expressions import pressure_value
+from vitalake.operators.readings import filter_patients
 from vitalake.sources.tables import read_appended_table
 from vitalake.streaming.ingest import accepted_readings, decoded_message_stream
-from vitalake.streaming.io import batch_folder_sink, resume_stream
+from vitalake.streaming.io import batch_folder_sink, resume_stream, write_batch
 
 
 def run_patient_average_stream(
@@ -86,28 +87,33 @@ def run_gold_maintenance_stream(
         F.min("_batch_time").alias("first_seen"),
     )
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        now = F.current_timestamp()
-        means = batch.select(
-            "id",
-            (F.col("sum_systolic") / F.when(F.col("n_systolic") > 0, F.col("n_systolic"))).alias(
-                "avg_systolic_pressure"
-            ),
-            (F.col("sum_diastolic") / F.when(F.col("n_diastolic") > 0, F.col("n_diastolic"))).alias(
-                "avg_diastolic_pressure"
-            ),
-            F.when(F.col("first_seen") < now, now).alias("update_date"),
-            F.col("first_seen").alias("ingestion_date"),
-        )
-        demographics = read_patients().select("id", *schemas.GOLD_DEMOGRAPHIC_COLUMNS)
-        return (
-            means.join(demographics, "id", "inner")
-            .select(*schemas.GOLD_COLUMNS)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-
-    sink = batch_folder_sink(gold_dir, writer, prepare=prepare)
-    return resume_stream(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            now = F.current_timestamp()
+            means = batch.select(
+                "id",
+                (F.col("sum_systolic") / F.when(F.col("n_systolic") > 0, F.col("n_systolic"))).alias(
+                    "avg_systolic_pressure"
+                ),
+                (F.col("sum_diastolic") / F.when(F.col("n_diastolic") > 0, F.col("n_diastolic"))).alias(
+                    "avg_diastolic_pressure"
+                ),
+                F.when(F.col("first_seen") < now, now).alias("update_date"),
+                F.col("first_seen").alias("ingestion_date"),
+            )
+            # only the touched patients' demographics are read
+            patients = filter_patients(read_patients(), batch.select("id"))
+            rows = (
+                means.join(patients.select("id", *schemas.GOLD_DEMOGRAPHIC_COLUMNS), "id", "inner")
+                .select(*schemas.GOLD_COLUMNS)
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            )
+            write_batch(rows, f"{gold_dir}/{writer}-{batch_id:012d}")
+        finally:
+            batch.unpersist()
+
+    return resume_stream(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake import schemas
-from vitalake.operators.readings import encode_messages, enrich_with_names
+from vitalake.operators.readings import encode_messages, enrich_with_names, filter_patients
 from vitalake.streaming.io import resume_stream, stream_folder, write_batch
 
 OUTBOUND_PARTITIONS = 4
@@ -90,8 +90,13 @@ def publish_enriched_feed(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich_with_names(batch, read_patients())
-        out = outbound_envelope(enriched, batch_id, partitions)
-        write_batch(out, f"{outbound_dir}/{writer}-{batch_id:012d}")
+        batch = batch.persist()
+        try:
+            # only the batch's patients are read: a short id list reaches the scan as a filter
+            patients = filter_patients(read_patients(), batch.select(F.col("patient_id").alias("id")))
+            out = outbound_envelope(enrich_with_names(batch, patients), batch_id, partitions)
+            write_batch(out, f"{outbound_dir}/{writer}-{batch_id:012d}")
+        finally:
+            batch.unpersist()
 
     return resume_stream(readings.writeStream.foreachBatch(write), checkpoint, trigger)
