@@ -106,10 +106,13 @@ def run_patient_batch(
     now = now or utc_now()
     bronze = write_bronze(land_raw_files(files), f"{lake_dir}/bronze/patient")
     staged = stage_patient_batch(bronze.select("path", "modification_time", "length", "content"), lake_dir)
-    silver = write_table(upsert_patients(silver_patients, staged.valid, now), f"{lake_dir}/silver/patients")
+    silver = write_table(
+        upsert_patients(silver_patients, staged.valid, now), f"{lake_dir}/silver/patients", cluster_by=["id"]
+    )
     new_gold = write_table(
         refresh_gold(silver, silver_observations, gold, staged.changed_ids, now),
         f"{lake_dir}/gold/patient_observations",
+        cluster_by=["id"],
     )
     return PatientBatchResult(bronze, staged.rejected, silver, staged.changed_ids, new_gold)
 

@@ -110,7 +110,7 @@ def patient_files_to_silver(spark: SparkSession, source_dir: str, now: _dt.datet
     out = new_work_dir(spark, "patients-to-silver")
     staged = stage_patient_batch(_files(spark, source_dir), out)
     merged = upsert_patients(source_table(spark, source_dir, "silver_patients"), staged.valid, now)
-    return write_table(merged, f"{out}/silver/patients")
+    return write_table(merged, f"{out}/silver/patients", cluster_by=["id"])
 
 
 def refresh_gold_for_batch(spark: SparkSession, source_dir: str, now: _dt.datetime | None = None) -> DataFrame:
@@ -121,6 +121,7 @@ def refresh_gold_for_batch(spark: SparkSession, source_dir: str, now: _dt.dateti
     silver = write_table(
         upsert_patients(source_table(spark, source_dir, "silver_patients"), staged.valid, now),
         f"{out}/silver/patients",
+        cluster_by=["id"],
     )
     gold = refresh_gold(
         silver,
@@ -129,7 +130,7 @@ def refresh_gold_for_batch(spark: SparkSession, source_dir: str, now: _dt.dateti
         staged.changed_ids,
         now,
     )
-    return write_table(gold, f"{out}/gold/patient_observations")
+    return write_table(gold, f"{out}/gold/patient_observations", cluster_by=["id"])
 
 
 def patient_batch_job(spark: SparkSession, source_dir: str, now: _dt.datetime | None = None) -> DataFrame:

@@ -67,14 +67,14 @@ def patient_pressure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_full_rebuild(spark: SparkSession, source_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Gold recomputed for every patient from the silver tables, written as a new version."""
     gold = R.gold_full_rebuild(_patients(spark, source_dir), _obs(spark, source_dir), now or utc_now())
-    return write_table(gold, f"{new_work_dir(spark, 'gold-rebuild')}/gold/patient_observations")
+    return write_table(gold, f"{new_work_dir(spark, 'gold-rebuild')}/gold/patient_observations", cluster_by=["id"])
 
 
 def upsert_pressure_summaries(spark: SparkSession, source_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Fresh summaries of all patients merged into the existing gold table."""
     summary = R.patient_pressure_summary(_patients(spark, source_dir), _obs(spark, source_dir))
     merged = upsert(_gold(spark, source_dir), summary, "id", schemas.GOLD_COLUMNS, now or utc_now())
-    return write_table(merged, f"{new_work_dir(spark, 'gold-upsert')}/gold/patient_observations")
+    return write_table(merged, f"{new_work_dir(spark, 'gold-upsert')}/gold/patient_observations", cluster_by=["id"])
 
 
 def gold_top_preview(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:

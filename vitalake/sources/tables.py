@@ -77,12 +77,17 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     mode: str = "errorifexists",
+    cluster_by: list[str] | None = None,
 ) -> DataFrame:
     """Writes a DataFrame as Parquet and returns it read back from the files.
 
     By default the folder must not exist yet: jobs write each table version
     to a fresh folder and never replace data they did not write.
+    ``cluster_by`` sorts rows within each file (no shuffle), so Parquet
+    statistics on those columns let key filters skip row groups.
     """
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
