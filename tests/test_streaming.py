@@ -262,3 +262,27 @@ def test_running_averages_state_survives_a_restart(spark, sf001, tmp_path):
         for r in readings.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     assert {r.patient_id: r.readings for r in running.collect()} == want
+
+
+def test_bucketed_readings_open_only_the_requested_patients(spark, sf001, tmp_path):
+    import os
+
+    from vitalake.sources.tables import read_patient_buckets
+
+    events = spark.read.parquet(f"{sf001}/observation_events.parquet")
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    arrive(src, arrivals(events, 2))
+    stream = read_message_stream(spark, "parquet", src, {"recursiveFileLookup": "true"})
+    run_to_end(IN.run_observation_stream(stream, f"{work}/silver", f"{work}/q", f"{work}/ck", buckets=8))
+    batch_folders = [d for d in os.listdir(f"{work}/silver") if not d.startswith((".", "_"))]
+    assert all(
+        all(b.startswith("patient_bucket=") for b in os.listdir(f"{work}/silver/{d}") if not b.startswith((".", "_")))
+        for d in batch_folders
+    )
+    every = read_appended_table(spark, f"{work}/silver", schemas.INBOUND_READING)
+    assert every.count() == O.flatten_observations(events).count()
+    wanted = every.select(F.col("patient_id").alias("id")).distinct().orderBy("id").limit(3)
+    got = read_patient_buckets(spark, f"{work}/silver", wanted, 8, schemas.INBOUND_READING)
+    expected = every.join(wanted.withColumnRenamed("id", "patient_id"), "patient_id", "left_semi")
+    assert got.count() == expected.count() > 0
+    assert got.select(schemas.INBOUND_READING.fieldNames()).exceptAll(expected.select(schemas.INBOUND_READING.fieldNames())).count() == 0

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -97,8 +99,6 @@ def write_table(
 
 def read_table_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
-    from pyspark.errors import AnalysisException
-
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(path)
@@ -125,14 +125,39 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _or_empty(spark: SparkSession, read, schema) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
     try:
         return read()
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
+def patient_bucket(patient_id, buckets: int):
+    """The hash bucket of a patient id, ``pmod(xxhash64(id), buckets)``."""
+    return F.pmod(F.xxhash64(patient_id), F.lit(buckets))
+
+
+def read_patient_buckets(
+    spark: SparkSession, path: str, ids: DataFrame, buckets: int, schema, key: str = "patient_id"
+) -> DataFrame:
+    """Rows of the requested patients from a table split into ``patient_bucket`` folders.
+
+    The buckets of the requested ids (at most ``buckets`` values) are computed
+    by Spark and only those folders are listed and read; the rows are then
+    restricted to the ids themselves.
+    """
+    wanted = ids.select(F.col("id").alias(key)).distinct()
+    hit = sorted(r[0] for r in wanted.select(patient_bucket(key, buckets)).distinct().collect())
+    if not hit:
+        return spark.createDataFrame([], schema)
+    folders = f"{path.rstrip('/')}/*/patient_bucket={{{','.join(str(b) for b in hit)}}}"
+    rows = _or_empty(
+        spark,
+        lambda: spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(folders),
+        schema,
+    )
+    return rows.join(wanted, key, "left_semi")
+
+
 def read_evolved_table(spark: SparkSession, path: str) -> DataFrame:
     """An append-only table whose later appends added columns; older rows show NULL."""
     return read_appended_table(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalake import schemas
 from vitalake.operators.observations import MESSAGE_KEY, classify_messages, flatten_observation
 from vitalake.sources.files import BRONZE_PARTITIONS, land_raw_files
+from vitalake.sources.tables import patient_bucket
 from vitalake.streaming.io import resume_stream, stream_folder, write_batch
 
 # How far arrival times of one message's copies may lie apart; copies within
@@ -100,6 +101,7 @@ def run_observation_stream(
     checkpoint: str,
     writer: str = "inbound",
     trigger: dict | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Decodes inbound messages, appends accepted readings to silver and rejects to quarantine.
 
@@ -107,6 +109,11 @@ def run_observation_stream(
     folders named by the batch id, so a retried batch overwrites its own
     output. The readings carry ``partition`` and ``sequence_number`` beyond
     the stored columns, which the silver table takes as added columns.
+
+    With ``buckets``, each batch folder is split into ``patient_bucket=<k>``
+    folders by a hash of the patient id (a folder per patient would not
+    scale), so readers of a few patients open only their buckets (see
+    ``sources.tables.read_patient_buckets``).
     """
     decoded = decoded_message_stream(events)
 
@@ -115,8 +122,13 @@ def run_observation_stream(
         try:
             # sorted by patient within each file, so row-group statistics let
             # per-patient reads skip most of the table
-            readings = accepted_readings(batch).sortWithinPartitions("patient_id", "ingestion_date")
-            write_batch(readings, f"{silver_dir}/{writer}-{batch_id:012d}")
+            readings = accepted_readings(batch)
+            partition_by = None
+            if buckets:
+                readings = readings.withColumn("patient_bucket", patient_bucket("patient_id", buckets))
+                partition_by = ["patient_bucket"]
+            readings = readings.sortWithinPartitions("patient_id", "ingestion_date")
+            write_batch(readings, f"{silver_dir}/{writer}-{batch_id:012d}", partition_by)
             write_batch(rejected_messages(batch), f"{quarantine_dir}/{writer}-{batch_id:012d}")
         finally:
             batch.unpersist()
