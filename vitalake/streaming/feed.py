@@ -53,13 +53,13 @@ def outbound_envelope(enriched: DataFrame, batch_id: int, partitions: int = OUTB
     are higher.
     """
     part = F.pmod(F.xxhash64("patient_id"), F.lit(partitions)).cast("string")
-    spark = enriched.sparkSession
-    slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_NUMBERING_PARTITIONS)
-    ordered = (
-        enriched.select(*schemas.FEED_FIELDS)
-        .repartitionByRange(slices, "ingestion_date", "patient_id")
-        .sortWithinPartitions("ingestion_date", "patient_id")
-    )
+    rows = enriched.select(*schemas.FEED_FIELDS)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_NUMBERING_PARTITIONS:
+        # no explicit count: adaptive execution may merge the ranges of a small batch
+        ranged = rows.repartitionByRange("ingestion_date", "patient_id")
+    else:
+        ranged = rows.repartitionByRange(MAX_NUMBERING_PARTITIONS, "ingestion_date", "patient_id")
+    ordered = ranged.sortWithinPartitions("ingestion_date", "patient_id")
     body = encode_messages(ordered, keep=list(schemas.FEED_FIELDS))
     return body.select(
         *schemas.FEED_FIELDS,
