@@ -16,7 +16,6 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Per-patient streaming state (running sums, dedup keys) lives in RocksDB
     # on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
