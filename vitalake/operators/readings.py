@@ -302,11 +302,13 @@ def daily_patient_means(obs: DataFrame) -> DataFrame:
     )
 
 
-def approx_pressure_percentiles(obs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_pressure_percentiles(obs: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per patient: approximate p50 and p90 of each component, exact counts.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a hot patient
-    is summarised on the map side; its rank error is at most ``n / accuracy``.
+    is summarised on the map side; its rank error is at most ``n / accuracy``
+    (0.1 % by default, ten times inside a 1 % target) and the sketch's size
+    grows with ``accuracy``, not with the patient's readings.
     """
     sys_v = pressure_value("systolic_pressure_value")
     dia_v = pressure_value("diastolic_pressure_value")
