@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake import schemas
 from vitalake.operators import readings as R
+from vitalake.operators import reports as RP
 from vitalake.operators.export import export_fhir
 from vitalake.operators.merge import upsert
 from vitalake.plans.patient_batch import utc_now
@@ -89,72 +90,72 @@ def enriched_alert_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def alert_counts_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings, alerts and last alert per known patient."""
-    return R.alert_counts_per_patient(_patients(spark, source_dir), _obs(spark, source_dir))
+    return RP.alert_counts_per_patient(_patients(spark, source_dir), _obs(spark, source_dir))
 
 
 def band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings per component and value band."""
-    return R.band_distribution(_obs(spark, source_dir))
+    return RP.band_distribution(_obs(spark, source_dir))
 
 
 def label_value_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings whose stored label disagrees with their value's band."""
-    return R.label_value_mismatch(_obs(spark, source_dir))
+    return RP.label_value_mismatch(_obs(spark, source_dir))
 
 
 def latest_reading_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each patient's most recently ingested reading."""
-    return R.latest_reading_per_patient(_obs(spark, source_dir))
+    return RP.latest_reading_per_patient(_obs(spark, source_dir))
 
 
 def readings_without_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings of patient ids absent from the patient table."""
-    return R.readings_without_patient(_obs(spark, source_dir), _patients(spark, source_dir))
+    return RP.readings_without_patient(_obs(spark, source_dir), _patients(spark, source_dir))
 
 
 def patients_without_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients without any stored reading."""
-    return R.patients_without_readings(_patients(spark, source_dir), _obs(spark, source_dir))
+    return RP.patients_without_readings(_patients(spark, source_dir), _obs(spark, source_dir))
 
 
 def daily_reading_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings, patients and alerts per UTC day of ingestion."""
-    return R.daily_reading_counts(_obs(spark, source_dir))
+    return RP.daily_reading_counts(_obs(spark, source_dir))
 
 
 def daily_patient_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings and mean pressures per patient and UTC day."""
-    return R.daily_patient_means(_obs(spark, source_dir))
+    return RP.daily_patient_means(_obs(spark, source_dir))
 
 
 def approx_pressure_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate p50 and p90 pressures per patient."""
-    return R.approx_pressure_percentiles(_obs(spark, source_dir))
+    return RP.approx_pressure_percentiles(_obs(spark, source_dir))
 
 
 def nonstandard_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings whose unit is not mmHg, per component and unit."""
-    return R.nonstandard_units(_obs(spark, source_dir))
+    return RP.nonstandard_units(_obs(spark, source_dir))
 
 
 def gold_summary_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients and mean patient averages per state and gender."""
-    return R.gold_summary_by_state(_gold(spark, source_dir))
+    return RP.gold_summary_by_state(_gold(spark, source_dir))
 
 
 def patient_reading_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patient: readings, ids, unusable values and time span."""
-    return R.patient_reading_activity(_obs(spark, source_dir))
+    return RP.patient_reading_activity(_obs(spark, source_dir))
 
 
 def repeated_stored_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observation ids stored more than once."""
-    return R.repeated_stored_readings(_obs(spark, source_dir))
+    return RP.repeated_stored_readings(_obs(spark, source_dir))
 
 
 def stale_gold_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known patients whose gold row is missing or older than their stored readings."""
-    return R.stale_gold_report(_patients(spark, source_dir), _obs(spark, source_dir), _gold(spark, source_dir))
+    return RP.stale_gold_report(_patients(spark, source_dir), _obs(spark, source_dir), _gold(spark, source_dir))
 
 
 def encode_observation_messages(spark: SparkSession, source_dir: str) -> DataFrame:
