@@ -124,6 +124,8 @@ def test_streaming_averages_and_gold_equal_batch(spark, sf001, tmp_path):
         )
     )
     gold = AG.read_gold(spark, f"{work}/gold")
+    compacted = AG.compact_gold(spark, f"{work}/gold", f"{work}/gold-compacted")
+    assert compacted.exceptAll(gold).count() == 0 and gold.exceptAll(compacted).count() == 0
     assert gold.where(F.col("update_date").isNotNull()).count() > 0
     assert gold.where(F.col("update_date") <= F.col("ingestion_date")).count() == 0
     assert len([p for p in spark.read.parquet(f"{work}/gold/*").select("batch_id").distinct().collect()]) >= 2

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalake import schemas
 from vitalake.functions.expressions import pressure_value
 from vitalake.operators.readings import filter_patients
-from vitalake.sources.tables import read_appended_table
+from vitalake.sources.tables import read_appended_table, write_table
 from vitalake.streaming.ingest import accepted_readings, decoded_message_stream
 from vitalake.streaming.io import batch_folder_sink, resume_stream, write_batch
 
@@ -122,3 +122,12 @@ def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     return latest_per_key(deltas, "id").select(*schemas.GOLD_COLUMNS)
 
 
+
+
+def compact_gold(spark: SparkSession, gold_dir: str, out_dir: str) -> DataFrame:
+    """Writes the current gold table, folded from the stream's deltas, to a fresh folder.
+
+    The folded table is clustered by id. Nothing is removed: whoever owns
+    ``gold_dir`` retires the old deltas once readers use the compacted copy.
+    """
+    return write_table(read_gold(spark, gold_dir), out_dir, cluster_by=["id"])
