@@ -30,6 +30,8 @@ from vitalake.streaming import ingest as IN
 from vitalake.streaming.io import read_message_stream, run_to_end
 
 INBOUND_COLUMNS = ["partition", "sequence_number", *schemas.SILVER_OBSERVATION_COLUMNS]
+# Hash buckets of patient ids in the readings table the inbound stream appends to.
+INBOUND_BUCKETS = 16
 
 
 def _table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -59,6 +61,7 @@ def _run_inbound(spark: SparkSession, source_dir: str, work: str) -> str:
             silver,
             f"{work}/quarantine/observation_messages",
             f"{work}/checkpoints/inbound",
+            buckets=INBOUND_BUCKETS,
         )
     )
     return silver
