@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.operators.readings import filter_patients
+
 
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Reads ``<source_dir>/<name>.parquet``, the layout of the lake's landed tables."""
@@ -143,7 +145,7 @@ def read_patient_buckets(
 
     The buckets of the requested ids (at most ``buckets`` values) are computed
     by Spark and only those folders are listed and read; the rows are then
-    restricted to the ids themselves.
+    restricted to the ids themselves (a short id list as a scan filter).
     """
     wanted = ids.select(F.col("id").alias(key)).distinct()
     hit = sorted(r[0] for r in wanted.select(patient_bucket(key, buckets)).distinct().collect())
@@ -155,7 +157,7 @@ def read_patient_buckets(
         lambda: spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(folders),
         schema,
     )
-    return rows.join(wanted, key, "left_semi")
+    return filter_patients(rows, ids, key=key)
 
 
 def read_evolved_table(spark: SparkSession, path: str) -> DataFrame:
