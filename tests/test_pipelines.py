@@ -97,3 +97,19 @@ def test_empty_inputs_change_nothing(spark, sf0001, tmp_path):
     stored = spark.read.parquet(f"{source}/silver_observations.parquet")
     assert stream_jobs.read_change_feed(spark, source).count() == stored.count()
     assert stream_jobs.read_evolved_observations(spark, source).count() == stored.count()
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    from vitalake.plans import stream_jobs
+
+    source = str(tmp_path / "landed")
+    for name in ("patient_files", "observation_events", "silver_observations", "silver_patients", "outbound_events"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{source}/{name}.parquet")
+    for job in (
+        stream_jobs.ingest_new_patient_files,
+        stream_jobs.read_change_feed,
+        stream_jobs.publish_enriched_feed,
+        stream_jobs.alert_counts_per_window,
+        stream_jobs.streaming_patient_averages,
+    ):
+        assert job(spark, source).count() == job(spark, sf0001).count() > 0
