@@ -77,9 +77,20 @@ def adjust_late_arrivals(spark: SparkSession, source_dir: str, seconds: int = FD
     )
 
 
+def _staged_timed_feed(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """The decoded feed rows with a usable event time, written once as a staging table.
+
+    The out-of-order scan reads its input in two branches; reading the staged
+    rows parses each message body once instead of once per branch.
+    """
+    timed = FD.timed_feed(_outbound(spark, source_dir))
+    return write_table(timed, f"{new_work_dir(spark, job)}/staging/timed_feed")
+
+
 def adjust_out_of_order(spark: SparkSession, source_dir: str, seconds: int = FD.OUT_OF_ORDER_SECONDS) -> DataFrame:
     """Feed events moved forward when too far behind earlier events of their partition."""
-    rows = FD.adjusted_feed(_outbound(spark, source_dir), order_seconds=seconds)
+    timed = _staged_timed_feed(spark, source_dir, "out-of-order")
+    rows = FD.adjust_out_of_order(FD.adjust_late_arrivals(timed), seconds=seconds)
     return rows.select(*FD.KEY, F.col("t1").alias("late_adjusted_time"), F.col("t2").alias("adjusted_time"))
 
 
@@ -99,8 +110,16 @@ def drop_unwritable_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def recent_critical_alerts(
     spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = None, minutes: int = FD.ALERT_HORIZON_MINUTES
 ) -> DataFrame:
-    """Critical or abnormal feed readings of the last five minutes, after both adjustments."""
-    return FD.recent_critical_alerts(_outbound(spark, source_dir), as_of, minutes)
+    """Critical or abnormal feed readings of the last five minutes, after both adjustments.
+
+    ``as_of`` defaults to the latest arrival in the feed.
+    """
+    outbound = _outbound(spark, source_dir)
+    if as_of is None:
+        as_of = outbound.agg(F.max("enqueued_time").alias("m")).first()["m"]
+    timed = _staged_timed_feed(spark, source_dir, "recent-alerts")
+    rows = FD.adjust_out_of_order(FD.adjust_late_arrivals(timed))
+    return FD.recent_alert_rows(rows, F.lit(as_of).cast("timestamp"), minutes)
 
 
 # Reference SQL (DuckDB) stating what the jobs above return, over the landed tables.
