@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.llm import exact_copies, mixing, packing, records
+from vitalake.llm import exact_copies, mixing, near_copies, packing, records
 from vitalake.llm.staging import documents
 from vitalake.sources.tables import new_work_dir
 
@@ -29,3 +29,8 @@ def token_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.pack_documents(documents(spark, source_dir), end_id=1).drop("ids")
+
+
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and which one stays."""
+    return near_copies.near_copy_groups(documents(spark, source_dir), words=3, percent=85)
