@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.llm.blocks import meeting_blocks, per_cell
 from vitalake.llm.components import connected_components
 from vitalake.llm.staging import staged, text_or_empty
 
@@ -125,42 +126,6 @@ def _stars(ids: np.ndarray, signatures: np.ndarray, share: float, linked: Callab
     return ids[smallest != ids], smallest[smallest != ids]
 
 
-def _blocks(members: DataFrame, key: str, block: int) -> DataFrame:
-    """Deals each group's members into blocks and repeats them for every pair of blocks they belong to."""
-    sizes = members.groupBy(key).agg(F.count("*").alias("members")).where("members > 1")
-    parts = F.ceil(F.col("members") / block)
-    return (
-        members.join(sizes, key)
-        .withColumns({"parts": parts, "own": F.pmod(F.xxhash64("doc_id"), parts)})
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .withColumn("cell", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))
-        .drop("members", "parts", "own", "other", key)
-    )
-
-
-def _per_cell(rows: DataFrame, work: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Runs ``work`` on the rows of each cell, many small cells in one task; returns its links ``a, b``."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            cells = rest["cell"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
-            if len(starts) > 1:
-                yield links(rest, starts)
-                rest = rest.iloc[starts[-1] :].reset_index(drop=True)
-        if rest is not None and len(rest):
-            yield links(rest, np.array([0, len(rest)]))
-
-    def links(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        found = [work(rows.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:]) if b - a > 1]
-        a, b = (np.concatenate(x) for x in zip(*found)) if found else ([], [])
-        return pd.DataFrame({"a": a, "b": b}, dtype="int64").drop_duplicates()
-
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInPandas(run, "a bigint, b bigint")
-
-
 def sketches(docs: DataFrame, words: int, share: float) -> DataFrame:
     """``doc_id, n_shingles, set_hash, bands, signature`` of every document."""
     rows = band_rows(share)
@@ -209,17 +174,18 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     classes = staged(classes, "classes")
 
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    cells = _blocks(banded, "band", SIGNATURE_BLOCK).distinct()
+    cells = meeting_blocks(banded, "band", "doc_id", SIGNATURE_BLOCK).distinct()
 
     def likely(rows: pd.DataFrame):
         return _stars(rows["doc_id"].to_numpy(), _signatures(rows["signature"]), share, lambda a, b: True)
 
-    near = _per_cell(cells.join(classes.select("doc_id", "signature"), "doc_id"), likely)
+    near = per_cell(cells.join(classes.select("doc_id", "signature"), "doc_id"), likely)
     clusters = connected_components(near)
     members = clusters.unionByName(
         clusters.select(F.col("component_id").alias("id"), "component_id").distinct()
     ).select(F.col("id").alias("doc_id"), F.col("component_id").alias("cluster"))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(members, "doc_id")
+    # The clusters grow with the documents, so this join is a shuffle at every size.
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(members.hint("merge"), "doc_id")
 
     def confirmed(rows: pd.DataFrame):
         sets = [shingle_set(text, words) for text in rows["text"]]
@@ -232,7 +198,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
         return _stars(rows["doc_id"].to_numpy(), signatures, share, linked)
 
-    links = _per_cell(_blocks(staged(texts, "clustered_texts"), "cluster", TEXT_BLOCK), confirmed)
+    links = per_cell(meeting_blocks(staged(texts, "clustered_texts"), "cluster", "doc_id", TEXT_BLOCK), confirmed)
     same_set = known.join(classes.select("set_hash", F.col("doc_id").alias("b")), "set_hash").where("doc_id <> b")
     groups = connected_components(links.unionByName(same_set.select(F.col("doc_id").alias("a"), "b")))
     component = F.coalesce("component_id", "doc_id")
