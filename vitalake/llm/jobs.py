@@ -4,9 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.llm import exact_copies, mixing, near_copies, packing, records
+from vitalake.llm import (
+    exact_copies,
+    language_model,
+    licenses,
+    main_text,
+    mixing,
+    near_copies,
+    near_vectors,
+    packing,
+    quality,
+    records,
+)
 from vitalake.llm.staging import documents
-from vitalake.sources.tables import new_work_dir
+from vitalake.sources.tables import new_work_dir, source_table
 
 
 def exact_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,3 +45,28 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, and which one stays."""
     return near_copies.near_copy_groups(documents(spark, source_dir), words=3, percent=85)
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(documents(spark, source_dir))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is kept."""
+    return quality.classify_quality(documents(spark, source_dir), source_table(spark, source_dir, "labels"))
+
+
+def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of at least 0.93."""
+    return near_vectors.near_vector_groups(source_table(spark, source_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(source_table(spark, source_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return language_model.score_documents(documents(spark, source_dir))
