@@ -22,8 +22,8 @@ from vitalake.llm.staging import text_or_empty
 
 ORDER = 2
 BACKOFF = 0.4
-BLOCK_DOCS = 2000
-SHARD_BLOCKS = 2
+BLOCK_DOCS = 8000
+SHARD_BLOCKS = 1
 PACKED = "block bigint, shard bigint, grams binary, counts binary"
 
 
@@ -38,8 +38,30 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
-def text_grams(text: str, order: int) -> list[np.ndarray]:
-    """64-bit hashes of the text's n-grams of each length up to ``order``.
+def hash_bits(corpus_words: int) -> int:
+    """Bits at which an n-gram meets another one's hash with a chance below one in a million."""
+    return min(64, corpus_words.bit_length() + 21)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers with their bytes grouped by place, so that equal high bytes compress away."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).reshape(-1).view("<u8")
+
+
+def pack_sorted(grams: np.ndarray) -> bytes:
+    return pack(np.diff(grams, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
+
+
+def text_grams(text: str, order: int, bits: int = 64) -> list[np.ndarray]:
+    """Hashes of the text's n-grams of each length up to ``order``.
 
     A-Z is lower-cased and words are separated by ASCII white space.
     """
@@ -49,22 +71,22 @@ def text_grams(text: str, order: int) -> list[np.ndarray]:
     for n in range(2, order + 1):
         longer = out[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[n - 1 :]
         out.append(longer ^ (longer >> np.uint64(32)))
-    return out
+    return [g >> np.uint64(64 - bits) for g in out]
 
 
-def _packed_counts(docs: DataFrame, order: int, shards: int) -> DataFrame:
+def _packed_counts(docs: DataFrame, order: int, bits: int, shards: int) -> DataFrame:
     """Distinct n-grams with their counts, per block of documents and hash shard."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for block, texts in batch.groupby("block")["text"]:
-                every = [g for text in texts for g in text_grams(text, order)]
+                every = [g for text in texts for g in text_grams(text, order, bits)]
                 grams, counts = np.unique(np.concatenate(every), return_counts=True)
-                at = np.searchsorted(grams, [np.uint64((s << 64) // shards) for s in range(1, shards)])
-                for shard, (g, c) in enumerate(zip(np.split(grams, at), np.split(counts.astype("<u4"), at))):
+                at = np.searchsorted(grams, [np.uint64((s << bits) // shards) for s in range(1, shards)])
+                for shard, (g, c) in enumerate(zip(np.split(grams, at), np.split(counts, at))):
                     if len(g):
-                        rows.append((block, shard, g.tobytes(), c.tobytes()))
+                        rows.append((block, shard, pack_sorted(g), pack(c)))
             yield pd.DataFrame(rows, columns=["block", "shard", "grams", "counts"])
 
     return docs.mapInPandas(count, PACKED)
@@ -78,8 +100,8 @@ def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 def _shared_counts(shard: pd.DataFrame) -> pd.DataFrame:
     """For each block the corpus counts of its n-grams that occur more than once."""
     shard = shard.assign(
-        grams=[np.frombuffer(g, np.uint64) for g in shard["grams"]],
-        counts=[np.frombuffer(c, "<u4") for c in shard["counts"]],
+        grams=[unpack_sorted(g) for g in shard["grams"]],
+        counts=[unpack(c) for c in shard["counts"]],
     )
     every, total = _merged(shard["grams"].tolist(), shard["counts"].tolist())
     every, total = every[total > 1], total[total > 1]
@@ -90,13 +112,15 @@ def _shared_counts(shard: pd.DataFrame) -> pd.DataFrame:
             at = np.searchsorted(every, grams)
             inside = at < len(every)
             wanted[at[inside][every[at[inside]] == grams[inside]]] = True
-        rows.append((block, shard["shard"].iloc[0], every[wanted].tobytes(), total[wanted].astype("<u8").tobytes()))
+        rows.append((block, shard["shard"].iloc[0], pack_sorted(every[wanted]), pack(total[wanted])))
     return pd.DataFrame(rows, columns=["block", "shard", "grams", "counts"])
 
 
-def backoff_log_score(text: str, order: int, grams: np.ndarray, counts: np.ndarray, corpus_words: int) -> tuple[int, float]:
+def backoff_log_score(
+    text: str, order: int, bits: int, grams: np.ndarray, counts: np.ndarray, corpus_words: int
+) -> tuple[int, float]:
     """The text's number of words and summed log score, given corpus counts that include the text."""
-    found = text_grams(text, order)
+    found = text_grams(text, order, bits)
     words = len(found[0])
     if not words:
         return 0, 0.0
@@ -132,15 +156,18 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block")
     texts = texts.select("doc_id", "text", block)
 
-    packed = _packed_counts(texts.select("text", "block"), order, shards)
-    shared = packed.groupBy("shard").applyInPandas(_shared_counts, PACKED)
     words = texts.select(F.size(F.filter(F.split("text", r"\s+"), lambda w: w != "")).alias("n"))
     corpus_words = words.agg(F.sum("n")).first()[0] or 0
+    bits = hash_bits(corpus_words)
+    packed = _packed_counts(texts.select("text", "block"), order, bits, shards)
+    shared = packed.groupBy("shard").applyInPandas(_shared_counts, PACKED)
 
     def score(key: tuple, docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("shard")  # shards are ranges of the hashes
-        grams, counts = np.frombuffer(b"".join(known["grams"]), np.uint64), np.frombuffer(b"".join(known["counts"]), "<i8")
-        scored = [backoff_log_score(text, order, grams, counts, corpus_words) for text in docs["text"]]
+        empty = np.empty(0, np.uint64)
+        grams = np.concatenate([empty, *map(unpack_sorted, known["grams"])])
+        counts = np.concatenate([empty, *map(unpack, known["counts"])]).astype(np.int64)
+        scored = [backoff_log_score(text, order, bits, grams, counts, corpus_words) for text in docs["text"]]
         out = pd.DataFrame(scored, columns=["n_words", "log_score"])
         out.insert(0, "doc_id", docs["doc_id"].astype("Int64").to_numpy())
         return out
