@@ -111,3 +111,19 @@ def test_recent_readings_window_boundaries(spark):
     assert sorted(r.id for r in filter_recent(df, as_of=as_of).collect()) == ["at_as_of", "just_inside"]
     # without as_of the latest ingestion is the end of the window
     assert sorted(r.id for r in filter_recent(df).collect()) == ["after", "at_as_of"]
+
+
+def test_only_decimal_numbers_are_pressures(spark):
+    from vitalake.functions.expressions import pressure_value
+
+    texts = ["120.5", " 130 ", "+1e2", ".5", "120d", "0x1p3", "1f", "NaN", "Infinity", "1e999", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    assert [r[0] for r in df.select(pressure_value("x")).collect()] == [120.5, 130.0, 100.0, 0.5] + [None] * 8
+
+
+def test_text_after_a_json_object_is_rejected(spark):
+    from vitalake.functions.expressions import is_json_object
+
+    texts = ['{"a": 1}', ' {"a": {"b": []}} ', '{"a": 1} junk', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', "[1]", "1", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    assert [bool(r[0]) for r in df.select(is_json_object("x")).collect()] == [True, True] + [False] * 7

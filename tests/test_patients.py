@@ -211,21 +211,16 @@ def test_document_reader_keeps_text_order_and_nulls(spark):
     assert rows[("a.json", 1)].resourceType == "Observation"
 
 
-def test_filter_patients_long_id_list_uses_a_semi_join(spark):
+def test_filter_patients_joins_ids_of_a_table(spark):
     import contextlib
     import io
 
     from vitalake.operators.readings import filter_patients
 
     df = _silver(spark, [{"id": "a"}, {"id": "b"}, {"id": "c"}])
-    ids = spark.createDataFrame([("a",), ("c",)], "id string")
-    joined = filter_patients(df, ids, max_literal_ids=1)
+    joined = filter_patients(df, spark.createDataFrame([("a",), ("c",)], "id string"))
     assert sorted(r.id for r in joined.collect()) == ["a", "c"]
-    plans = {}
-    for name, frame in (("joined", joined), ("literal", filter_patients(df, ids))):
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            frame.explain()
-        plans[name] = out.getvalue()
-    assert "LeftSemi" in plans["joined"]
-    assert "LeftSemi" not in plans["literal"] and "IN (a,c)" in plans["literal"].replace("'", "")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        joined.explain()
+    assert "LeftSemi" in out.getvalue()

@@ -71,15 +71,19 @@ def body_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def pressure_value(c: Column | str) -> Column:
     """A pressure as stored (text) to a number.
 
-    The text is trimmed of spaces; anything that is not a finite number, such as
-    'n/a', '', 'NaN' or 'Infinity', gives NULL so that it never reaches a mean
-    or a band comparison.
+    The text is trimmed of spaces; anything that is not a finite decimal number,
+    such as 'n/a', '', 'NaN', '120d' or '0x1p3', gives NULL so that it never
+    reaches a mean or a band comparison.
     """
-    x = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    text = F.trim(_col(c))
+    x = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(x) != F.lit(float("inf")), x)
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -117,21 +121,23 @@ def patient_reference_id(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object (not an array or scalar)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one well-formed JSON object (not an array or scalar) and nothing else."""
+    text = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def parse_json_object(text: Column | str, schema) -> tuple[Column, Column]:
     """Parses text with a fixed schema and tells whether it is a JSON object.
 
     Returns ``(parsed, ok)``. Fields of another JSON type come back NULL while
-    the rest of the object is kept. The second, schema-free check only runs for
-    texts that the schema parse flagged, so a clean record is parsed once.
+    the rest of the object is kept. The schema parse stops after the first
+    object, so a schema-free check looks for anything that follows it.
     """
     text = _col(text)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    ok = parsed.isNotNull() & (parsed.getField("_corrupt").isNull() | is_json_object(text))
+    ok = parsed.isNotNull() & is_json_object(text)
     return parsed, F.coalesce(ok, F.lit(False))
 
 

@@ -131,8 +131,18 @@ def recent_critical_alerts(
 
 def recent_alert_rows(rows: DataFrame, end: Column, minutes: int = ALERT_HORIZON_MINUTES) -> DataFrame:
     """Shapes adjusted rows into alert output, keeping recent alerting ones."""
+    return recent_alerts(alert_rows(rows), end, minutes)
+
+
+def recent_alerts(alerts: DataFrame, end: Column, minutes: int = ALERT_HORIZON_MINUTES) -> DataFrame:
+    """Alerts whose event time lies in the last ``minutes`` before ``end``."""
     start = end - F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    return rows.where(is_alert() & (F.col("t2") > start) & (F.col("t2") <= end)).select(
+    return alerts.where((F.col("event_time") > start) & (F.col("event_time") <= end))
+
+
+def alert_rows(rows: DataFrame) -> DataFrame:
+    """Shapes adjusted rows into alert output, keeping the alerting ones."""
+    return rows.where(is_alert()).select(
         *KEY,
         *[F.col(f) for f in schemas.FEED_FIELDS if f != "ingestion_date"],
         F.col("t0").alias("ingestion_date"),

@@ -56,33 +56,15 @@ def classify_diastolic(obs: DataFrame, bands: Bands = DIASTOLIC) -> DataFrame:
     return classify(obs, "diastolic", bands)
 
 
-# Id lists up to this size are pushed into scans as an IN filter.
-MAX_LITERAL_IDS = 10_000
-
-
-def bounded_ids(ids: DataFrame, max_ids: int = MAX_LITERAL_IDS) -> list | None:
-    """The distinct ids of a DataFrame when there are at most ``max_ids`` of them, else ``None``.
-
-    At most ``max_ids + 1`` rows ever reach the driver.
-    """
-    rows = ids.select("id").distinct().limit(max_ids + 1).collect()
-    return None if len(rows) > max_ids else [r[0] for r in rows]
-
-
-def filter_patients(df: DataFrame, ids, key: str = "id", max_literal_ids: int = MAX_LITERAL_IDS) -> DataFrame:
+def filter_patients(df: DataFrame, ids, key: str = "id") -> DataFrame:
     """Rows of the requested patients: a list of ids, or a DataFrame with an ``id`` column.
 
-    Up to ``max_literal_ids`` distinct ids are applied as an ``IN`` filter,
-    which reaches the Parquet scan: row groups whose patient range holds none
-    of them are skipped without being read. A longer id DataFrame is never
-    collected and is applied as a semi-join instead, which adaptive execution
-    broadcasts when it measures it small.
+    A given list becomes an ``IN`` filter. Ids in a DataFrame are never
+    collected: they are applied as a semi-join, which adaptive execution
+    broadcasts when it measures them small.
     """
     if isinstance(ids, DataFrame):
-        listed = bounded_ids(ids, max_literal_ids)
-        if listed is None:
-            return df.join(ids.select(F.col("id").alias(key)).distinct(), key, "left_semi")
-        ids = listed
+        return df.join(ids.select(F.col("id").alias(key)).distinct(), key, "left_semi")
     return df.where(F.col(key).isin(list(ids)))
 
 

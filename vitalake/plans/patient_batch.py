@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from vitalake import schemas
 from vitalake.operators import patients as P
 from vitalake.operators.merge import upsert
-from vitalake.operators.readings import bounded_ids, filter_patients, pressure_means
+from vitalake.operators.readings import filter_patients, pressure_means
 from vitalake.sources.files import land_raw_files, write_bronze
 from vitalake.sources.tables import write_table
 
@@ -65,15 +65,11 @@ def refresh_gold(
 ) -> DataFrame:
     """Gold after merging fresh summaries of the given patient ids.
 
-    Only readings of those ids are aggregated: a short id list is pushed into
-    the readings scan as an ``IN`` filter, a long one applied as a semi-join
-    (see ``filter_patients``). Ids without readings or absent from silver
-    leave gold unchanged.
+    Only readings of those ids are aggregated. Ids without readings or absent
+    from silver leave gold unchanged.
     """
-    listed = bounded_ids(ids)
-    wanted = ids if listed is None else listed
-    readings = filter_patients(silver_observations, wanted, key="patient_id")
-    patients = filter_patients(silver_patients, wanted)
+    readings = filter_patients(silver_observations, ids, key="patient_id")
+    patients = filter_patients(silver_patients, ids)
     summary = pressure_means(readings).join(patients, "id", "inner").select(*schemas.SUMMARY_COLUMNS)
     return upsert(gold, summary, "id", schemas.GOLD_COLUMNS, now)
 

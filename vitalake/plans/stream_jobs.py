@@ -125,7 +125,7 @@ def publish_enriched_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alert_stream_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored readings to the enriched feed, then that feed to recent critical alerts.
+    """Stored readings to the enriched feed, then that feed to the table of critical alerts.
 
     The second stream follows the first one's output folder, so the two stages
     are coupled only through storage and each resumes from its own checkpoint.

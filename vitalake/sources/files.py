@@ -41,7 +41,8 @@ def write_bronze(landed: DataFrame, bronze_dir: str) -> DataFrame:
     landing the same input twice leaves the same rows and nothing is ever
     deleted. The check joins on the landing day first, letting dynamic
     partition pruning read only the days the batch touches. Rows are
-    clustered by day before the write so that each task writes few folders.
+    clustered by day before the write so that each task writes few folders,
+    and a day with much data is split over several tasks.
     """
     spark = landed.sparkSession
     existing = read_table_if_present(spark, bronze_dir)
@@ -49,7 +50,7 @@ def write_bronze(landed: DataFrame, bronze_dir: str) -> DataFrame:
     if existing is not None:
         seen = existing.select(*BRONZE_PARTITIONS, "path", "modification_time")
         new = landed.join(seen, [*BRONZE_PARTITIONS, "path", "modification_time"], "left_anti")
-    new.repartition(*BRONZE_PARTITIONS).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(bronze_dir)
+    new.hint("rebalance", *BRONZE_PARTITIONS).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(bronze_dir)
     return read_or_empty(spark, bronze_dir, landed.schema)
 
 

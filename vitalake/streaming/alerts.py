@@ -83,17 +83,15 @@ def run_alert_stream(
     feed: DataFrame,
     alerts_dir: str,
     checkpoint: str,
-    as_of=None,
-    minutes: int = FD.ALERT_HORIZON_MINUTES,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Writes recent critical or abnormal readings of the feed to an alert table.
+    """Writes every critical or abnormal reading of the feed to an alert table.
 
-    ``as_of`` fixes the end of the horizon; by default it is each
-    micro-batch's processing time, as a live consumer sees it.
+    What counts as recent is decided when the table is read (see
+    ``operators.feed.recent_alerts``), so a stream that starts late or falls
+    behind loses no alert.
     """
-    end = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
-    alerts = FD.recent_alert_rows(adjusted_feed_stream(feed), end, minutes)
+    alerts = FD.alert_rows(adjusted_feed_stream(feed))
     writer = alerts.writeStream.format("parquet").option("path", alerts_dir).outputMode("append")
     return resume_stream(writer, checkpoint, trigger)
 

@@ -12,9 +12,8 @@ from vitalake.sources.files import BRONZE_PARTITIONS, land_raw_files
 from vitalake.sources.tables import patient_bucket
 from vitalake.streaming.io import resume_stream, stream_folder, write_batch
 
-# How far arrival times of one message's copies may lie apart; copies within
-# it are recognised, the deduplication state older than it is released.
-DEDUP_WINDOW = "10 minutes"
+# How long after a message was read its copies are still recognised.
+DEDUP_WINDOW = "7 days"
 
 
 def patient_file_stream(
@@ -70,13 +69,15 @@ def ingest_new_patient_files(
 def decoded_message_stream(events: DataFrame, dedup_window: str = DEDUP_WINDOW) -> DataFrame:
     """Messages decoded and classified, each delivered ``(partition, sequence)`` once.
 
-    Copies of a message share its arrival time, so deduplication within the
-    watermark catches them while keeping only recent keys in state. Copies
+    Keys are kept for ``dedup_window`` of reading time. The watermark follows
+    the time at which messages are read, not their arrival, so a message from
+    a partition that lags by hours is never late and never dropped. Copies
     are removed before decoding: the deduplication shuffle spreads the
     messages over all shuffle partitions, so the JSON is parsed in parallel
     after it rather than in the source's tasks.
     """
-    deduped = events.withWatermark("enqueued_time", dedup_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    read = events.withColumn("read_time", F.current_timestamp()).withWatermark("read_time", dedup_window)
+    deduped = read.dropDuplicatesWithinWatermark(MESSAGE_KEY)
     return classify_messages(
         deduped,
         keep=["partition", "sequence_number", "enqueued_time", "body"],
