@@ -50,6 +50,18 @@ def test_observation_stream_restarts_without_loss_or_repeats(spark, sf001, tmp_p
     assert rejected.exceptAll(O.validate_observation_messages(events)[1]).count() == 0
 
 
+def test_messages_of_a_lagging_partition_are_kept(spark, sf001, tmp_path):
+    events = spark.read.parquet(f"{sf001}/observation_events.parquet").dropDuplicates(["partition", "sequence_number"])
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    newest, oldest = (events.orderBy(o).limit(40) for o in (F.desc("enqueued_time"), F.asc("enqueued_time")))
+    for i, part in enumerate((newest, oldest, newest), 1):  # the oldest arrive days late, then copies
+        arrive(src, [part], start=i)
+        stream = read_message_stream(spark, "parquet", src, {"recursiveFileLookup": "true"})
+        run_to_end(IN.run_observation_stream(stream, f"{work}/silver", f"{work}/q", f"{work}/ck"))
+    stored = [read_appended_table(spark, f"{work}/{t}").select("partition", "sequence_number") for t in ("silver", "q")]
+    assert stored[0].count() + stored[1].count() == 80
+
+
 def test_out_of_order_stream_equals_batch(spark, sf001, tmp_path):
     outbound = spark.read.parquet(f"{sf001}/outbound_events.parquet")
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
