@@ -5,11 +5,12 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 
 _SPACE_RUN = re.compile(r"\s\s|\s$")
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -37,17 +38,20 @@ class TextEncoder:
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        ids = [e.ids for e in found]
+        data = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
+        ends = [0, *accumulate(len(x) * self.dtype.itemsize for x in ids)]
+        return [data[a:b] for a, b in pairwise(ends)]
 
     def encode(self, text: str) -> np.ndarray:
         if _SPACE_RUN.search(text):
             return np.frombuffer(self._bytes([text])[0], self.dtype)
         words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
+        new = list(set(words).difference(self.words))
         if new:
             if len(self.words) > _CACHED_WORDS:
                 self.words.clear()
-                new = list(dict.fromkeys(words))
+                new = list(set(words))
             self.words.update(zip(new, self._bytes(new)))
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.dtype)
 
