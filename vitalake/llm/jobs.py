@@ -34,7 +34,8 @@ def token_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes all documents as binary token records and returns what reads back from the files."""
     folder = new_work_dir(spark, "token_records")
     index = records.write_records(documents(spark, source_dir), folder, end_id=2)
-    return records.record_digests(records.read_records(index))
+    by_file = index.repartition("file").sortWithinPartitions("file", "offset")  # the index itself is small
+    return records.record_digests(records.read_records(by_file))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
