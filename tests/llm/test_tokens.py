@@ -48,7 +48,7 @@ def test_records_read_back_in_order(spark):
         assert (first, n, crc) == (start, len(ids), zlib.crc32(np.array(ids, "<u4"))), doc_id
         start += n
     shuffled = read_records(index.orderBy("size")).collect()
-    assert {r.doc_id: np.frombuffer(r.ids, "<u2").tolist() for r in shuffled} == dict(enumerate(_expected(2)))
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in shuffled} == dict(enumerate(_expected(2)))
 
 
 def test_records_of_odd_tables(spark):

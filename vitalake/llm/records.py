@@ -112,17 +112,19 @@ def write_records(docs: DataFrame, folder: str, end_id: int, tokenizer: str | No
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The records that ``index`` names, in its order: its columns and ``ids``, the stored bytes.
+    """The records that ``index`` names, in its order: its columns and ``ids``.
 
-    Any subset or order of the index can be read, such as a shuffled epoch;
-    neighbours in a file are read in one sweep. Damaged records raise an error.
+    ``ids`` holds 4 bytes per token id, little-endian, whatever width the file
+    stores. Any subset or order of the index can be read, such as a shuffled
+    epoch; neighbours in a file are read in one sweep. Damaged records raise an
+    error.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, source = None, None
         for batch in batches:
             found = []
-            for file, offset, size in zip(batch["file"], batch["offset"], batch["size"]):
+            for file, offset, size, width in zip(*(batch[c] for c in ("file", "offset", "size", "width"))):
                 if file != name:
                     if source:
                         source.close()
@@ -130,7 +132,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     name, source = file, fs.open_input_file(path)
                 if source.tell() != offset:
                     source.seek(offset)
-                found.append(unframe(source.read(size)))
+                found.append(np.frombuffer(unframe(source.read(size)), f"<u{width}").astype("<u4").tobytes())
             yield batch.assign(ids=found).astype({"doc_id": "Int64"})
         if source:
             source.close()
@@ -141,17 +143,5 @@ def read_records(index: DataFrame) -> DataFrame:
 
 def record_digests(records: DataFrame) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of read records; the CRC-32 covers the ids in 4 bytes each."""
-
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            ids = [np.frombuffer(x, f"<u{w}").astype("<u4") for x, w in zip(b["ids"], b["width"])]
-            yield pd.DataFrame(
-                {
-                    "doc_id": b["doc_id"].astype("Int64"),
-                    "start": b["start"],
-                    "n_tokens": [len(x) for x in ids],
-                    "ids_crc32": [zlib.crc32(x) for x in ids],
-                }
-            )
-
-    return records.mapInPandas(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return records.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
