@@ -5,12 +5,13 @@ from __future__ import annotations
 import functools
 import os
 import re
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 
 _SPACE_RUN = re.compile(r"\s\s|\s$")
 _CACHED_WORDS = 1_000_000
+_SPACE_BYTE = "\u0120"  # how byte-level vocabularies write a space
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -23,7 +24,8 @@ class TextEncoder:
 
     Byte-level BPE with the usual pre-tokenization never merges across a single
     space that follows a visible character, so a text can be cut before such
-    spaces and its words looked up. A text with runs of white space is encoded
+    spaces and its words looked up. New words are encoded in one run and cut
+    where a token opens with a space. A text with runs of white space is encoded
     in one piece.
     """
 
@@ -33,26 +35,34 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
-        self.words: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 65536 else "<u4")
+        self.opens_word = np.array([self.tokenizer.id_to_token(i).startswith(_SPACE_BYTE) for i in range(size)])
+        self.words: dict[str, bytes] = {"": b""}
 
-    def _bytes(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [e.ids for e in found]
-        data = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
-        ends = [0, *accumulate(len(x) * self.dtype.itemsize for x in ids)]
-        return [data[a:b] for a, b in pairwise(ends)]
+    def _ids(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(found, self.dtype)
+
+    def _learn(self, new: list[str]) -> None:
+        new.sort(key=lambda word: word[0] == " ")  # a text's first word may lack the space
+        ids = self._ids("".join(new))
+        starts = np.flatnonzero(self.opens_word[ids])
+        if new[0][0] != " ":
+            starts = np.r_[0, starts]
+        data, ends = ids.tobytes(), (np.r_[starts, len(ids)] * self.dtype.itemsize).tolist()
+        self.words.update(zip(new, (data[a:b] for a, b in pairwise(ends)), strict=True))
 
     def encode(self, text: str) -> np.ndarray:
-        if _SPACE_RUN.search(text):
-            return np.frombuffer(self._bytes([text])[0], self.dtype)
-        words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+        if "\0" in text or _SPACE_RUN.search(text):
+            return self._ids(text)
+        words = text.replace(" ", "\0 ").split("\0")
         new = list(set(words).difference(self.words))
         if new:
             if len(self.words) > _CACHED_WORDS:
-                self.words.clear()
-                new = list(set(words))
-            self.words.update(zip(new, self._bytes(new)))
+                self.words = {"": b""}
+                new = list(set(words) - {""})
+            self._learn(new)
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.dtype)
 
 
