@@ -132,16 +132,20 @@ def test_streaming_averages_and_gold_equal_batch(spark, sf001, tmp_path):
     stored_stream = FE.read_change_feed(spark, stored_dir, recursive=True)
     run_to_end(
         AG.run_gold_maintenance_stream(
-            stored_stream, read_message_stream(spark, "parquet", src, opts), lambda: patients, f"{work}/gold", f"{work}/ck2"
+            stored_stream, read_message_stream(spark, "parquet", src, opts), f"{work}/gold", f"{work}/ck2"
         )
     )
-    gold = AG.read_gold(spark, f"{work}/gold")
-    compacted = AG.compact_gold(spark, f"{work}/gold", f"{work}/gold-compacted")
+    # made up: every patient is renamed after the readings arrived
+    patients = patients.withColumn("family_name", F.concat(F.lit("New "), "family_name"))
+    gold = AG.read_gold(spark, f"{work}/gold", patients)
+    compacted = AG.compact_gold(spark, f"{work}/gold", patients, f"{work}/gold-compacted")
     assert compacted.exceptAll(gold).count() == 0 and gold.exceptAll(compacted).count() == 0
     assert gold.where(F.col("update_date").isNotNull()).count() > 0
     assert gold.where(F.col("update_date") <= F.col("ingestion_date")).count() == 0
     assert len([p for p in spark.read.parquet(f"{work}/gold/*").select("batch_id").distinct().collect()]) >= 2
     rebuilt = gold_full_rebuild(patients, stored.unionByName(readings.drop("partition", "sequence_number")))
+    demographics = ["id", *schemas.GOLD_DEMOGRAPHIC_COLUMNS]
+    assert gold.select(demographics).exceptAll(rebuilt.select(demographics)).count() == 0
     keys = ["id", "avg_systolic_pressure", "avg_diastolic_pressure"]
     a = {r.id: (r.avg_systolic_pressure, r.avg_diastolic_pressure) for r in gold.select(keys).collect()}
     b = {r.id: (r.avg_systolic_pressure, r.avg_diastolic_pressure) for r in rebuilt.select(keys).collect()}

@@ -26,9 +26,13 @@ def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-def upsert_patients(target: DataFrame, valid: DataFrame, now: _dt.datetime) -> DataFrame:
-    """silver_patients after merging the latest of the batch's valid documents per id."""
-    return upsert(target, P.batch_updates(valid, now), "id", schemas.SILVER_PATIENT_COLUMNS, now)
+def upsert_patients(target: DataFrame, valid: DataFrame, now: _dt.datetime, lake_dir: str) -> DataFrame:
+    """silver_patients after merging the latest of the batch's valid documents per id.
+
+    The updates are written below ``lake_dir`` first, as the merge reads them three times.
+    """
+    updates = write_table(P.batch_updates(valid, now), f"{lake_dir}/staging/patient_updates")
+    return upsert(target, updates, "id", schemas.SILVER_PATIENT_COLUMNS, now)
 
 
 @dataclass
@@ -62,16 +66,19 @@ def refresh_gold(
     gold: DataFrame,
     ids: DataFrame,
     now: _dt.datetime,
+    lake_dir: str,
 ) -> DataFrame:
     """Gold after merging fresh summaries of the given patient ids.
 
     Only readings of those ids are aggregated. Ids without readings or absent
-    from silver leave gold unchanged.
+    from silver leave gold unchanged. The summaries are written below
+    ``lake_dir`` first, as the merge reads them three times.
     """
     readings = filter_patients(silver_observations, ids, key="patient_id")
     patients = filter_patients(silver_patients, ids)
     summary = pressure_means(readings).join(patients, "id", "inner").select(*schemas.SUMMARY_COLUMNS)
-    return upsert(gold, summary, "id", schemas.GOLD_COLUMNS, now)
+    updates = write_table(summary, f"{lake_dir}/staging/pressure_summaries")
+    return upsert(gold, updates, "id", schemas.GOLD_COLUMNS, now)
 
 
 @dataclass
@@ -103,10 +110,10 @@ def run_patient_batch(
     bronze = write_bronze(land_raw_files(files), f"{lake_dir}/bronze/patient")
     staged = stage_patient_batch(bronze.select("path", "modification_time", "length", "content"), lake_dir)
     silver = write_table(
-        upsert_patients(silver_patients, staged.valid, now), f"{lake_dir}/silver/patients", cluster_by=["id"]
+        upsert_patients(silver_patients, staged.valid, now, lake_dir), f"{lake_dir}/silver/patients", cluster_by=["id"]
     )
     new_gold = write_table(
-        refresh_gold(silver, silver_observations, gold, staged.changed_ids, now),
+        refresh_gold(silver, silver_observations, gold, staged.changed_ids, now, lake_dir),
         f"{lake_dir}/gold/patient_observations",
         cluster_by=["id"],
     )

@@ -109,7 +109,7 @@ def patient_files_to_silver(spark: SparkSession, source_dir: str, now: _dt.datet
     now = now or utc_now()
     out = new_work_dir(spark, "patients-to-silver")
     staged = stage_patient_batch(_files(spark, source_dir), out)
-    merged = upsert_patients(source_table(spark, source_dir, "silver_patients"), staged.valid, now)
+    merged = upsert_patients(source_table(spark, source_dir, "silver_patients"), staged.valid, now, out)
     return write_table(merged, f"{out}/silver/patients", cluster_by=["id"])
 
 
@@ -119,7 +119,7 @@ def refresh_gold_for_batch(spark: SparkSession, source_dir: str, now: _dt.dateti
     out = new_work_dir(spark, "refresh-gold")
     staged = stage_patient_batch(_files(spark, source_dir), out)
     silver = write_table(
-        upsert_patients(source_table(spark, source_dir, "silver_patients"), staged.valid, now),
+        upsert_patients(source_table(spark, source_dir, "silver_patients"), staged.valid, now, out),
         f"{out}/silver/patients",
         cluster_by=["id"],
     )
@@ -129,6 +129,7 @@ def refresh_gold_for_batch(spark: SparkSession, source_dir: str, now: _dt.dateti
         source_table(spark, source_dir, "gold_patient_observations"),
         staged.changed_ids,
         now,
+        out,
     )
     return write_table(gold, f"{out}/gold/patient_observations", cluster_by=["id"])
 

@@ -74,8 +74,10 @@ def gold_full_rebuild(spark: SparkSession, source_dir: str, now: _dt.datetime |
 def upsert_pressure_summaries(spark: SparkSession, source_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Fresh summaries of all patients merged into the existing gold table."""
     summary = R.patient_pressure_summary(_patients(spark, source_dir), _obs(spark, source_dir))
-    merged = upsert(_gold(spark, source_dir), summary, "id", schemas.GOLD_COLUMNS, now or utc_now())
-    return write_table(merged, f"{new_work_dir(spark, 'gold-upsert')}/gold/patient_observations", cluster_by=["id"])
+    out = new_work_dir(spark, "gold-upsert")
+    updates = write_table(summary, f"{out}/staging/pressure_summaries")  # the merge reads them three times
+    merged = upsert(_gold(spark, source_dir), updates, "id", schemas.GOLD_COLUMNS, now or utc_now())
+    return write_table(merged, f"{out}/gold/patient_observations", cluster_by=["id"])
 
 
 def gold_top_preview(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:

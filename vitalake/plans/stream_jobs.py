@@ -17,7 +17,6 @@ from vitalake.plans.sqltext import ALERT, num
 from vitalake.sources.tables import (
     new_work_dir,
     read_appended_table,
-    read_evolved_table,
     read_or_empty,
     read_table_if_present,
     source_table,
@@ -77,15 +76,14 @@ def observation_stream_to_silver(spark: SparkSession, source_dir: str) -> DataFr
 def read_evolved_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """silver_observations after the inbound stream appended rows with two new columns.
 
-    The stored readings are first copied into the lake's silver table; rows
-    appended by the stream add ``partition`` and ``sequence_number``, which
-    the older rows read as NULL.
+    The stored readings stay where they are and are read together with the
+    stream's appends, which add ``partition`` and ``sequence_number``; the
+    older rows read NULL in them.
     """
     work = new_work_dir(spark, "evolved")
-    silver = f"{work}/silver/observations"
-    source_table(spark, source_dir, "silver_observations").write.parquet(f"{silver}/import-000000000000")
-    _run_inbound(spark, source_dir, work)
-    return read_evolved_table(spark, silver)
+    appended = read_appended_table(spark, _run_inbound(spark, source_dir, work), schemas.INBOUND_READING)
+    stored = source_table(spark, source_dir, "silver_observations")
+    return stored.unionByName(appended, allowMissingColumns=True)
 
 
 def read_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,12 +171,11 @@ def streaming_gold_maintenance(spark: SparkSession, source_dir: str) -> DataFram
         AG.run_gold_maintenance_stream(
             stored,
             _table_stream(spark, source_dir, "observation_events"),
-            lambda: source_table(spark, source_dir, "silver_patients"),
             f"{work}/gold",
             f"{work}/checkpoints/gold",
         )
     )
-    return AG.read_gold(spark, f"{work}/gold")
+    return AG.read_gold(spark, f"{work}/gold", source_table(spark, source_dir, "silver_patients"))
 
 
 # Reference SQL (DuckDB) for the window counts, over the landed outbound feed.

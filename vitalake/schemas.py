@@ -302,7 +302,9 @@ PATIENT_AVERAGE_UPDATE = _struct(
 )
 
 # Gold rows written by the gold stream, with the emitting batch.
-GOLD_DELTA = _struct([(f.name, f.dataType) for f in GOLD.fields] + [("batch_id", _LONG)])
+GOLD_DELTA = _struct(
+    [(f.name, f.dataType) for f in GOLD.fields if f.name not in GOLD_DEMOGRAPHIC_COLUMNS] + [("batch_id", _LONG)]
+)
 
 # A landed patient file in the bronze table.
 BRONZE_FILE = _struct(

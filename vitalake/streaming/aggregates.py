@@ -8,23 +8,20 @@ checkpoint.
 ``run_gold_maintenance_stream`` keeps the gold table current as readings
 arrive: the same kind of state, fed by the stored readings and the inbound
 messages together, emits the touched patients' new means each micro-batch;
-gold is read as the newest row per patient across those deltas.
+gold is read as the newest means per patient joined to the patient table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake import schemas
 from vitalake.functions.expressions import pressure_value
-from vitalake.operators.readings import filter_patients
 from vitalake.sources.tables import read_appended_table, write_table
 from vitalake.streaming.ingest import accepted_readings, decoded_message_stream
-from vitalake.streaming.io import batch_folder_sink, resume_stream, write_batch
+from vitalake.streaming.io import batch_folder_sink, resume_stream
 
 
 def run_patient_average_stream(
@@ -54,7 +51,6 @@ def latest_per_key(updates: DataFrame, key: str, version: str = "batch_id") -> D
 def run_gold_maintenance_stream(
     stored_readings: DataFrame,
     events: DataFrame,
-    read_patients: Callable[[], DataFrame],
     gold_dir: str,
     checkpoint: str,
     writer: str = "gold",
@@ -66,10 +62,10 @@ def run_gold_maintenance_stream(
     first) and ``events`` the inbound messages; both feed one streaming
     aggregate whose state holds, per patient, the sums and counts of usable
     pressures and the time the patient first got a reading. Each micro-batch
-    emits the patients it touched; they are joined to the patient table as it
-    is at that batch and written to ``<gold_dir>/<writer>-<batch>``.
-    ``read_gold`` folds these deltas into the current table (latest row per
-    id), so no batch rewrites gold and no batch rescans earlier readings.
+    writes the means of the patients it touched to
+    ``<gold_dir>/<writer>-<batch>``. ``read_gold`` folds these deltas into the
+    current table (latest row per id) and adds the demographics, so no batch
+    rewrites gold, rescans earlier readings or freezes a patient's record.
     """
     inbound = accepted_readings(decoded_message_stream(events)).select(*schemas.SILVER_OBSERVATION_COLUMNS)
     readings = (
@@ -87,47 +83,36 @@ def run_gold_maintenance_stream(
         F.min("_batch_time").alias("first_seen"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            now = F.current_timestamp()
-            means = batch.select(
-                "id",
-                (F.col("sum_systolic") / F.when(F.col("n_systolic") > 0, F.col("n_systolic"))).alias(
-                    "avg_systolic_pressure"
-                ),
-                (F.col("sum_diastolic") / F.when(F.col("n_diastolic") > 0, F.col("n_diastolic"))).alias(
-                    "avg_diastolic_pressure"
-                ),
-                F.when(F.col("first_seen") < now, now).alias("update_date"),
-                F.col("first_seen").alias("ingestion_date"),
-            )
-            # only the touched patients' demographics are read
-            patients = filter_patients(read_patients(), batch.select("id"))
-            rows = (
-                means.join(patients.select("id", *schemas.GOLD_DEMOGRAPHIC_COLUMNS), "id", "inner")
-                .select(*schemas.GOLD_COLUMNS)
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            )
-            write_batch(rows, f"{gold_dir}/{writer}-{batch_id:012d}")
-        finally:
-            batch.unpersist()
-
-    return resume_stream(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
-
-
-def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
-    """The current gold table: the newest row of each patient across the written deltas."""
-    deltas = read_appended_table(spark, gold_dir, schemas.GOLD_DELTA)
-    return latest_per_key(deltas, "id").select(*schemas.GOLD_COLUMNS)
+    def means(batch: DataFrame, batch_id: int) -> DataFrame:
+        now = F.current_timestamp()
+        return batch.select(
+            "id",
+            F.try_divide("sum_systolic", "n_systolic").alias("avg_systolic_pressure"),
+            F.try_divide("sum_diastolic", "n_diastolic").alias("avg_diastolic_pressure"),
+            F.when(F.col("first_seen") < now, now).alias("update_date"),
+            F.col("first_seen").alias("ingestion_date"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+
+    sink = batch_folder_sink(gold_dir, writer, prepare=means)
+    return resume_stream(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
+def read_gold(spark: SparkSession, gold_dir: str, patients: DataFrame) -> DataFrame:
+    """The current gold table: each patient's newest means with the demographics ``patients`` holds now.
+
+    A renamed patient shows the new name, and one added after their readings
+    arrived appears, without a new reading.
+    """
+    deltas = read_appended_table(spark, gold_dir, schemas.GOLD_DELTA)
+    demographics = patients.select("id", *schemas.GOLD_DEMOGRAPHIC_COLUMNS)
+    return latest_per_key(deltas, "id").join(demographics, "id").select(*schemas.GOLD_COLUMNS)
 
 
-def compact_gold(spark: SparkSession, gold_dir: str, out_dir: str) -> DataFrame:
+def compact_gold(spark: SparkSession, gold_dir: str, patients: DataFrame, out_dir: str) -> DataFrame:
     """Writes the current gold table, folded from the stream's deltas, to a fresh folder.
 
     The folded table is clustered by id. Nothing is removed: whoever owns
     ``gold_dir`` retires the old deltas once readers use the compacted copy.
     """
-    return write_table(read_gold(spark, gold_dir), out_dir, cluster_by=["id"])
+    return write_table(read_gold(spark, gold_dir, patients), out_dir, cluster_by=["id"])
