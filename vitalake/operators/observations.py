@@ -193,15 +193,12 @@ _SUBJECT_ONLY = T.StructType([T.StructField("subject", schemas.REFERENCE)])
 
 def late_arrival_report(events: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Per partition: messages with a zoned effective time, how many arrived late, worst delay."""
-    decoded = decode_messages(
-        distinct_by_key(events, MESSAGE_KEY), _EFFECTIVE_ONLY, keep=["partition", "enqueued_time"]
-    )
+    decoded = decode_messages(events, _EFFECTIVE_ONLY, keep=[*MESSAGE_KEY, "enqueued_time"])
     effective = iso_instant(F.col("msg.effectiveDateTime"))
     delay = (F.unix_micros("enqueued_time") - F.unix_micros(effective)) / F.lit(1_000_000.0)
+    timed = decoded.where("is_object").select(*MESSAGE_KEY, delay.alias("delay")).where("delay is not null")
     return (
-        decoded.where(F.col("is_object"))
-        .select("partition", delay.alias("delay"))
-        .where(F.col("delay").isNotNull())
+        distinct_by_key(timed, MESSAGE_KEY)  # after decoding, so no message body is shuffled
         .groupBy("partition")
         .agg(
             F.count(F.lit(1)).alias("timed"),
