@@ -21,6 +21,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vitalake import schemas
 
 DEFAULT_TRIGGER = {"availableNow": True}
+# A backlog of any length is worked off in micro-batches of at most this size.
+FILES_PER_BATCH = 1000
+MESSAGES_PER_BATCH = 50_000_000
 
 
 def stream_folder(
@@ -29,15 +32,18 @@ def stream_folder(
     schema: T.StructType,
     glob: str | None = None,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     recursive: bool = False,
 ) -> DataFrame:
     """Files of a folder as a stream: existing files first, then each new one, oldest first."""
-    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    reader = (
+        spark.readStream.format(fmt)
+        .schema(schema)
+        .option("latestFirst", "false")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+    )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.load(folder)
@@ -53,9 +59,11 @@ def read_message_stream(
     """An unbounded source of messages as ``partition, sequence_number, body, enqueued_time``.
 
     File formats read the message envelope as stored; a Kafka source maps
-    ``value``, ``partition``, ``offset`` and ``timestamp`` onto it.
+    ``value``, ``partition``, ``offset`` and ``timestamp`` onto it. Micro-batches
+    are bounded unless ``options`` sets another bound.
     """
-    reader = spark.readStream.format(fmt).options(**(options or {}))
+    bound = {"maxOffsetsPerTrigger": MESSAGES_PER_BATCH} if fmt == "kafka" else {"maxFilesPerTrigger": FILES_PER_BATCH}
+    reader = spark.readStream.format(fmt).options(**{**bound, **(options or {})})
     if fmt == "kafka":
         raw = reader.load()
         return raw.select(
