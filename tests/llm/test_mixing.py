@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from vitalake.llm.mixing import cycle_quotas, mix_sources, mixed_documents, mixing_phases
+from vitalake.llm.mixing import CYCLE_SLOTS, block_slot, cycle_quotas, mix_sources, mixed_documents, mixing_phases
 
 SCHEMA = "doc_id bigint, source string, text string, mix_n int"
 
@@ -63,3 +63,24 @@ def test_phases_cover_all_blocks(slots):
             placed[s["source"]] = s["last"]
     assert placed == blocks
     assert min(cycle_quotas(weights, slots).values()) >= 1
+
+
+@pytest.mark.parametrize(
+    "blocks",
+    [
+        {"large": 209, **{f"s{i:02}": 22 for i in range(19)}},
+        {"a": 5000, "b": 5000, "c": 5000},
+        {f"s{i:04}": 3 + i % 2 * 5 for i in range(1200)},
+    ],
+)
+def test_shares_hold_until_the_first_source_runs_out(blocks):
+    weights = {s: n**0.5 for s, n in blocks.items()}
+    total, phase = sum(weights.values()), mixing_phases(blocks, weights, CYCLE_SLOTS)[0]
+    order = sorted((block_slot(k, s["path"]), s["source"]) for s in phase["sources"] for k in range(s["last"]))
+    assert [slot for slot, _ in order] == list(range(len(order)))
+    assert any(s["last"] == blocks[s["source"]] for s in phase["sources"])
+    taken = Counter()
+    for slot, source in order:
+        assert abs(taken[source] - weights[source] / total * slot) < 1.1
+        taken[source] += 1
+        assert abs(taken[source] - weights[source] / total * (slot + 1)) < 1.1

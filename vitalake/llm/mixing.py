@@ -1,60 +1,64 @@
-"""Mixing sources to target weights with a fair schedule of their blocks.
-
-Each source's documents are cut into blocks. A source with ``q`` of the ``Q``
-slots in a cycle owes its k-th block between the release time ``floor(k*Q/q)``
-and the deadline ``ceil((k+1)*Q/q)``; taking, in every slot, the released block
-with the earliest deadline keeps each source less than one block away from its
-share at every point of the order. The schedule of one cycle is small and
-computed in SQL from the weights and one count per source; documents are only
-numbered and sorted.
-
-When a source runs out, the others go on in the same proportions to each
-other, so every document is placed exactly once.
+"""Mixing sources to target weights by merging their blocks pair by pair.
+
+Each source's documents are cut into blocks. The two lightest sources are merged
+into one stream, that stream and the next lightest again, until one is left. In
+every merge the first part has had ``round(n * share)`` of the first ``n``
+blocks. A block's slot follows from its number by whole-number arithmetic along
+its source's merges, so no schedule is stored however long the table is, and a
+source's distance from its target does not grow with it: about one block at most.
+
+When a source runs out, the others go on from that slot in the same proportions
+to each other, so every document is placed exactly once.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CYCLE_SLOTS = 1000
+#: Weights are whole shares of so many slots; the rounding stays below one block for two billion blocks.
+CYCLE_SLOTS = 2**30
 BLOCK_DOCS = 16
 RANK_BUCKETS = 4096
 
 
-def earliest_deadline_order(quotas: Column) -> Column:
-    """The slot order of one cycle: an array of positions into ``quotas``.
+def merge_paths(quotas: dict) -> dict[str, list[dict]]:
+    """Each source's merges from the first to the last: its part's ``quota`` of ``total``, and if it is the first part."""
+    paths: dict[str, list[dict]] = {s: [] for s in quotas}
+    heap = [(q, i, [s]) for i, (s, q) in enumerate(sorted(quotas.items()))]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        parts = heapq.heappop(heap), heapq.heappop(heap)
+        total = parts[0][0] + parts[1][0]
+        for part, leads in zip(parts, (True, False)):
+            for s in part[2]:
+                paths[s].append({"quota": part[0], "total": total, "leads": leads})
+        heapq.heappush(heap, (total, len(quotas) + parts[0][1], parts[0][2] + parts[1][2]))
+    return paths
+
+
+def block_slot(block: int, path: list[dict]) -> int:
+    """The slot of a source's block, both counted from 0."""
+    for m in path:
+        ahead = (2 * block + 1) * m["total"] - m["leads"]
+        block = ahead // (2 * m["quota"])
+    return block
 
-    ``quotas`` holds each source's blocks in the cycle. Every slot goes to the
-    released block with the earliest deadline, ties to the first source.
-    """
-    total = F.aggregate(quotas, F.lit(0), lambda a, q: a + q)
-
-    def step(state: Column, slot: Column) -> Column:
-        given = state["given"]
-        due = F.transform(
-            quotas,
-            lambda q, i: F.when(
-                (F.get(given, i) < q) & (F.floor(F.get(given, i) * total / q) <= slot),
-                F.struct(F.ceil((F.get(given, i) + 1) * total / q).alias("deadline"), i.alias("i")),
-            ),
-        )
-        pick = F.array_min(F.filter(due, lambda d: d.isNotNull()))["i"]
-        return F.struct(
-            F.transform(given, lambda g, i: g + F.when(i == pick, 1).otherwise(0)).alias("given"),
-            F.concat(state["order"], F.array(pick)).alias("order"),
-        )
-
-    start = F.struct(
-        F.transform(quotas, lambda q: F.lit(0)).alias("given"), F.array().cast("array<int>").alias("order")
-    )
-    return F.aggregate(F.sequence(F.lit(0), total - 1), start, step, lambda s: s["order"])
+
+def blocks_before(slot: int, path: list[dict]) -> int:
+    """How many of a source's blocks lie before the slot."""
+    for m in reversed(path):
+        lead = m["quota"] if m["leads"] else m["total"] - m["quota"]
+        led = (2 * lead * slot + m["total"]) // (2 * m["total"])
+        slot = led if m["leads"] else slot - led
+    return slot
 
 
 def cycle_quotas(weights: dict, slots: int) -> dict:
-    """Whole blocks per source in a cycle of about ``slots``: each at least one, by largest remainder."""
+    """The weights as whole shares of about ``slots``: each at least one, by largest remainder."""
     total = sum(weights.values())
     exact = {s: w * slots / total for s, w in weights.items()}
     quotas = {s: max(1, int(x)) for s, x in exact.items()}
@@ -65,45 +69,44 @@ def cycle_quotas(weights: dict, slots: int) -> dict:
 
 
 def mixing_phases(blocks: dict, weights: dict, slots: int) -> list[dict]:
-    """Runs of equal cycles, each until a source runs out: at most two per source.
+    """Stretches of the order, each up to the slot where a source runs out: at most one per source.
 
-    ``blocks`` counts each source's blocks. Every phase lists, per source, the
-    quota in a cycle and the range of blocks it places.
+    ``blocks`` counts each source's blocks. Every phase lists, per source, its
+    merges and the range of blocks it places.
     """
     left, phases, start = {s: n for s, n in blocks.items() if n}, [], 0
     while left:
-        quotas = cycle_quotas({s: weights[s] for s in left}, slots)
-        cycles = min(left[s] // quotas[s] for s in left)
-        if not cycles:  # the shortest source's last blocks are spread over one cycle
-            cycles, quotas = 1, {s: min(quotas[s], left[s]) for s in left}
-        length = sum(quotas.values())
+        paths = merge_paths(cycle_quotas({s: weights[s] for s in left}, slots))
+        length = min(block_slot(n - 1, paths[s]) for s, n in left.items()) + 1
+        placed = {s: blocks_before(length, paths[s]) for s in left}
         sources = [
-            {
-                "source": s,
-                "quota": quotas[s],
-                "first": blocks[s] - left[s],
-                "last": blocks[s] - left[s] + cycles * quotas[s],
-            }
+            {"source": s, "path": paths[s], "first": blocks[s] - left[s], "last": blocks[s] - left[s] + placed[s]}
             for s in sorted(left)
         ]
-        phases.append({"phase": len(phases), "start": start, "length": length, "sources": sources})
-        start += cycles * length
-        left = {s: n - cycles * quotas[s] for s, n in left.items() if n > cycles * quotas[s]}
+        phases.append({"start": start, "sources": sources})
+        start += length
+        left = {s: n - placed[s] for s, n in left.items() if n > placed[s]}
     return phases
 
 
-def _scheduled(spark: SparkSession, phases: list[dict]) -> tuple[DataFrame, DataFrame]:
-    """Each source's block range in each phase, and the slot of each turn in the phase's cycle."""
+def _ranges(spark: SparkSession, phases: list[dict]) -> DataFrame:
+    """Each source's block range and merges in each phase."""
     schema = (
-        "array<struct<phase:int,start:bigint,length:int,"
-        "sources:array<struct<source:string,quota:int,first:bigint,last:bigint>>>>"
+        "array<struct<start:bigint,sources:array<struct<source:string,first:bigint,last:bigint,"
+        "path:array<struct<quota:bigint,total:bigint,leads:boolean>>>>>>"
     )
     plan = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(phases)), schema)))
-    ranges = plan.select("phase", "start", "length", F.inline("sources"))
-    order = earliest_deadline_order(F.transform("sources", lambda s: s["quota"]))
-    slots = plan.select("phase", "sources", F.posexplode(order).alias("slot", "pick"))
-    turn = F.row_number().over(Window.partitionBy("phase", "pick").orderBy("slot")) - 1
-    return ranges, slots.select("phase", F.expr("sources[pick].source").alias("source"), turn.alias("turn"), "slot")
+    return plan.select("start", F.inline("sources")).where("first < last")
+
+
+def _slot(block: Column, path: Column) -> Column:
+    """``block_slot`` as an expression."""
+
+    def merged(at: Column, m: Column) -> Column:
+        ahead = (2 * at + 1) * m["total"] - m["leads"].cast("bigint")
+        return F.call_function("div", ahead, 2 * m["quota"])
+
+    return F.aggregate(path, block, merged)
 
 
 def mix_sources(
@@ -133,7 +136,7 @@ def mix_sources(
         given = {s: w for s, w in weights.items() if w and w > 0}
         share = {k: given.get(s, min(given.values(), default=1.0)) for k, (s, _) in counts.items()}
     phases = mixing_phases({k: -(-n // block_docs) for k, (_, n) in counts.items()}, share, cycle_slots)
-    ranges, slots = _scheduled(docs.sparkSession, phases)
+    ranges = _ranges(docs.sparkSession, phases)
 
     rows = docs.withColumns({"__key": key, "__bucket": F.pmod(F.xxhash64("doc_id"), F.lit(RANK_BUCKETS))})
     before = Window.partitionBy("__key").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -150,19 +153,13 @@ def mix_sources(
         .withColumn("mix_block", F.expr(f"__rank div {block_docs}"))
     )
     ranges = ranges.select(*[F.col(c).alias(f"__{c}") for c in ranges.columns])
-    slots = slots.select(*[F.col(c).alias(f"__slot_{c}") for c in slots.columns])
-    block, first, quota = F.col("mix_block"), F.col("__first"), F.col("__quota")
-    # Both schedule tables are bounded by the number of sources times the cycle length.
+    block, first = F.col("mix_block"), F.col("__first")
+    # The ranges are bounded by the square of the number of sources.
     placed = ranked.join(
         F.broadcast(ranges),
         (F.col("__key") == F.col("__source")) & (block >= first) & (block < F.col("__last")),
-    ).join(
-        F.broadcast(slots),
-        (F.col("__phase") == F.col("__slot_phase"))
-        & (F.col("__key") == F.col("__slot_source"))
-        & ((block - first) % quota == F.col("__slot_turn")),
     )
-    slot = F.col("__start") + F.floor((block - first) / quota) * F.col("__length") + F.col("__slot_slot")
+    slot = F.col("__start") + _slot(block - first, F.col("__path"))
     position = slot * block_docs + F.col("__rank") % block_docs
     return placed.select(*docs.columns, "mix_block", position.alias("mix_position"))
 
