@@ -1,3 +1,5 @@
+import pytest
+
 from vitalake.llm.main_text import extract_main_text, text_blocks
 
 SCHEMA = "html string, url string, page_id bigint, text int, host string"
@@ -31,5 +33,19 @@ def test_pages_of_a_host_share_a_slot(spark):
     assert got[None] == ("plain", 5)
 
 
+def _texts(spark, bodies):
+    pages = [(PAGE.format(body), f"http://a.b/{i}", i, 1, "h") for i, body in enumerate(bodies)]
+    return {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, SCHEMA)).collect()}
+
+
+@pytest.mark.parametrize("inner", ["section", "div", "ul", "td"])
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_containers_in_an_article_keep_headline_and_lead(spark, outer, inner):
+    item = f"<{inner}><p>part {{0}} {'word ' * 60}</p></{inner}>"
+    got = _texts(spark, [f"<{outer}><h1>head {i}</h1><p>lead {i}</p>{item.format(i)}</{outer}>" for i in range(6)])
+    for i in range(6):
+        assert got[i] == f"head {i}\nlead {i}\npart {i} {'word ' * 60}".strip()
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0

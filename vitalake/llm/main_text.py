@@ -1,13 +1,11 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
-Every structural element of a page has a path (its containers with their
-classes). Paths that occur on the same pages equally often have the same
-occurrence vector and form an equivalence class; the vectors are compared by
-an order-free fingerprint that is summed before the shuffle, so a host with a
-third of all pages is no hot spot. The classes nest in the class of the page
-body; the deepest path of a nested class that still holds most of the host's
-text is the slot that the template leaves for the article. Each page's blocks
-inside that slot are its main text.
+Every text block of a page has a path (its containers with their classes). A
+text that occurs on the same pages as its path, or on nearly all of them,
+belongs to the template of the host; pages with equal blocks count once. What
+the template leaves is the page's own text. If most of it is marked as article
+or main content, that whole element is the main text, with all containers in
+it; otherwise all of the page's own text is.
 """
 
 from __future__ import annotations
@@ -17,10 +15,16 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAIN_SHARE = 0.6
+#: A text on this share of the different pages that have its path is part of the template.
+TEMPLATE_SHARE = 0.9
+#: Fewer different pages than this do not show a template.
+TEMPLATE_PAGES = 3
+#: Stands for any text of a path.
+WHOLE_PATH = 0
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
@@ -98,73 +102,75 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
         yield stack[-1][1], text
 
 
-def _within(path: str, slot: str) -> bool:
-    return path == slot or path.startswith(f"{slot}/")
+def _key(*parts: str) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(parts).encode("utf-8", "surrogatepass")) - 2**63
 
 
-def article_slots(pages: DataFrame) -> DataFrame:
-    """``host, slot``: the template path that holds the article on each host."""
+def _marked(path: str) -> bool:
+    """Whether the path leads into an element for articles or main content."""
+    return any(step.split(".")[0] in ("article", "main") for step in path.split("/"))
 
-    def paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``host, template``: keys of the texts, with their paths, that belong to each host's template."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page in zip(batch["host"], batch["html"]):
-                sizes: dict[str, int] = {}
-                for path, text in text_blocks(page):
-                    while path:
-                        sizes[path] = sizes.get(path, 0) + len(text)
-                        path = path.rpartition("/")[0]
-                key = hash_of(page)
-                rows += [(host, path, key, size) for path, size in sizes.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "page", "chars"])
-
-    def hash_of(page: str) -> int:
-        import xxhash
-
-        return xxhash.xxh3_64_intdigest(page) >> 16  # sums of these stay exact
-
-    found = pages.mapInPandas(paths, "host string, path string, page bigint, chars bigint")
-    classes = found.groupBy("host", "path").agg(
-        F.count("*").alias("pages"), F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"), F.sum("chars").alias("chars")
-    )
-    whole = classes.groupBy("host").agg(
-        F.max(F.struct("pages", "chars", "vector")).alias("body")  # the outermost element on most pages
+                blocks = set(text_blocks(page))
+                same = _key(*(part for block in sorted(blocks) for part in block))
+                rows += [(host, _key(path), WHOLE_PATH, same) for path in {path for path, _ in blocks}]
+                rows += [(host, _key(path), _key(path, text), same) for path, text in blocks]
+            yield pd.DataFrame(rows, columns=["host", "path", "text", "page"])
+
+    found = pages.mapInPandas(keys, "host string, path bigint, text bigint, page bigint").distinct()
+    # The pages' own texts end here, so what a path has left is as small as the template.
+    common = found.groupBy("host", "path", "text").agg(F.count("*").alias("pages")).where(
+        F.col("pages") >= TEMPLATE_PAGES
     )
-    depth = F.size(F.split("path", "/"))
-    nested = (F.col("vector") == F.col("body.vector")) | (F.col("pages") * 2 >= F.col("body.pages"))
+    on_path = F.max("pages").over(Window.partitionBy("host", "path"))  # that of WHOLE_PATH, which counts them all
     return (
-        classes.join(whole, "host")
-        .where(nested & (F.col("chars") >= MAIN_SHARE * F.col("body.chars")))
+        common.withColumn("on_path", on_path)
+        .where((F.col("text") != WHOLE_PATH) & (F.col("pages") >= TEMPLATE_SHARE * F.col("on_path")))
         .groupBy("host")
-        .agg(F.max(F.struct(depth.alias("depth"), "chars", "path"))["path"].alias("slot"))
+        .agg(F.collect_list("text").alias("template"))
     )
 
 
+def own_text(page: str, template: set[int]) -> str:
+    """The page's main text: its blocks outside the template, in order."""
+    blocks = [(path, text) for path, text in text_blocks(page) if not template or _key(path, text) not in template]
+    marked = [text for path, text in blocks if _marked(path)]
+    whole = [text for _, text in blocks]
+    return "\n".join(marked if 2 * sum(map(len, marked)) > sum(map(len, whole)) else whole)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id, url, text, n_chars``.
 
     ``text`` holds the article's blocks joined by line breaks and is empty for a
-    page without any; ``n_chars`` counts its characters. A page that lacks its
-    host's article slot gives all blocks that are not menus, adverts and the
-    like. Null html counts as empty, pages without url form one host. Repeated
+    page without any; ``n_chars`` counts its characters. Menus, adverts and the
+    like are left out, and so is text that the host repeats on its pages. Null html counts as empty, pages without url form one host. Repeated
     rows each get a row; an empty table gives an empty result.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    slots = article_slots(rows.select("host", "html"))
+    templates = template_texts(rows.select("host", "html"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            known: dict[str, set[int]] = {}
             texts = []
-            for page, slot in zip(batch["html"], batch["slot"]):
-                blocks = list(text_blocks(page))
-                inside = [text for path, text in blocks if slot and _within(path, slot)]
-                texts.append("\n".join(inside or [text for _, text in blocks]))
+            for host, page, template in zip(batch["host"], batch["html"], batch["template"]):
+                if host not in known:
+                    known[host] = set() if template is None else set(template.tolist())
+                texts.append(own_text(page, known[host]))
             out = pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
             yield out.assign(n_chars=[len(t) for t in texts])
 
     return (
-        rows.join(slots, "host", "left")
-        .select("page_id", "url", "html", "slot")
+        rows.join(templates, "host", "left")
+        .select("page_id", "url", "host", "html", "template")
         .mapInPandas(extract, "page_id bigint, url string, text string, n_chars bigint")
     )
