@@ -47,5 +47,12 @@ def test_containers_in_an_article_keep_headline_and_lead(spark, outer, inner):
         assert got[i] == f"head {i}\nlead {i}\npart {i} {'word ' * 60}".strip()
 
 
+def test_text_repeated_on_a_host_is_template(spark):
+    """The made-up site line has no telling class name, and some pages were fetched several times."""
+    numbers = [0] * 9 + list(range(1, 6))
+    got = _texts(spark, [f"<article><p>text {i}</p><div class='x'>our site, since 1999</div></article>" for i in numbers])
+    assert [got[k] for k in range(len(numbers))] == [f"text {i}" for i in numbers]
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
