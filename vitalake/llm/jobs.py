@@ -15,6 +15,7 @@ from vitalake.llm import (
     packing,
     quality,
     records,
+    url_filter,
 )
 from vitalake.llm.staging import documents
 from vitalake.sources.tables import new_work_dir, source_table
@@ -71,3 +72,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts each document."""
     return language_model.score_documents(documents(spark, source_dir))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    return url_filter.judge_urls(source_table(spark, source_dir, "pages"))
