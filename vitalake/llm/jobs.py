@@ -13,6 +13,7 @@ from vitalake.llm import (
     near_copies,
     near_vectors,
     packing,
+    phrases,
     quality,
     records,
     url_filter,
@@ -77,3 +78,8 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     return url_filter.judge_urls(source_table(spark, source_dir, "pages"))
+
+
+def language_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.phrase_scores(documents(spark, source_dir))
