@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from vitalake.plans import message_jobs, patient_jobs, reading_jobs, stream_jobs
+from vitalake.plans import lake_jobs, message_jobs, patient_jobs, reading_jobs, stream_jobs
 from vitalake.testing import compare
 
 CASES = {
@@ -68,6 +68,10 @@ CASES = {
         stream_jobs.streaming_patient_averages,
         stream_jobs.STREAMING_PATIENT_AVERAGES_SQL,
     ),
+    "lake_table_status": (lake_jobs.lake_table_status, lake_jobs.LAKE_TABLE_STATUS_SQL),
+    "live_alerts_by_state": (lake_jobs.live_alerts_by_state, lake_jobs.LIVE_ALERTS_BY_STATE_SQL),
+    "catch_up_alerts": (lake_jobs.catch_up_alerts, lake_jobs.CATCH_UP_ALERTS_SQL),
+    "quarantine_reprocessing": (lake_jobs.quarantine_reprocessing, lake_jobs.QUARANTINE_REPROCESSING_SQL),
 }
 
 

@@ -120,11 +120,24 @@ def patient_reference_id(c: Column | str) -> Column:
     return token(c, "/", 1)
 
 
+def is_one_json_value(text: Column | str) -> Column:
+    """True when the text is one well-formed JSON value and nothing else.
+
+    JSON functions stop after the first value. What follows it is noticed only
+    by reading on, so the text is read once as an array's only element, which
+    shows a second value, and once as an object's first field, which shows
+    anything that closes the array early.
+    """
+    text = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    ends = F.get_json_object(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "$.end") == "1"
+    return F.coalesce(alone & ends, F.lit(False))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one well-formed JSON object (not an array or scalar) and nothing else."""
     text = _col(text)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & is_one_json_value(text)
 
 
 def parse_json_object(text: Column | str, schema) -> tuple[Column, Column]:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from vitalake import schemas
 from vitalake.functions.expressions import (
     audit_timestamp,
+    is_one_json_value,
     join_given_names,
     nested_get,
     parse_json_object,
@@ -44,7 +45,7 @@ def parse_patient_files(files: DataFrame) -> DataFrame:
     # Array files are read as element texts first, so an element that is not
     # an object fails alone instead of voiding the whole file.
     arr = F.from_json(text, T.ArrayType(T.StringType()))
-    arr_ok = F.coalesce(F.json_array_length(text).isNotNull() & arr.isNotNull(), F.lit(False))
+    arr_ok = is_one_json_value(text) & arr.isNotNull()
     entries = (
         F.when(
             (head == "{") & obj_ok,

@@ -149,7 +149,7 @@ def patient_batch_job(spark: SparkSession, source_dir: str, now: _dt.datetime |
 
 # Reference SQL (DuckDB) stating what the jobs above return, over the landed tables.
 
-_DOCUMENTS = f"""
+DOCUMENTS_CTE = f"""
 k AS (
   SELECT path, modification_time, t,
          CASE json_type(t) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'corrupt' END AS kind
@@ -167,16 +167,16 @@ r AS (
 v AS (SELECT * FROM r WHERE reason IS NULL)"""
 
 VALIDATE_PATIENT_FILES_SQL = f"""
-WITH {_DOCUMENTS}
+WITH {DOCUMENTS_CTE}
 SELECT path, CAST(NULL AS INTEGER) AS element, 'corrupt' AS reason FROM k WHERE kind = 'corrupt'
 UNION ALL
 SELECT path, element, reason FROM r WHERE reason IS NOT NULL
 """
 
-CHANGED_PATIENT_IDS_SQL = f"WITH {_DOCUMENTS} SELECT DISTINCT id FROM v"
+CHANGED_PATIENT_IDS_SQL = f"WITH {DOCUMENTS_CTE} SELECT DISTINCT id FROM v"
 
 DEDUPE_PATIENT_BATCH_SQL = f"""
-WITH {_DOCUMENTS}
+WITH {DOCUMENTS_CTE}
 SELECT id, path, element, modification_time, versions FROM (
   SELECT *, count(*) OVER (PARTITION BY id) AS versions,
          row_number() OVER (PARTITION BY id ORDER BY modification_time DESC, path DESC, element DESC NULLS LAST)
@@ -186,14 +186,14 @@ WHERE rn = 1
 """
 
 PATIENT_FILE_VERSIONS_SQL = f"""
-WITH {_DOCUMENTS}
+WITH {DOCUMENTS_CTE}
 SELECT id, count(*) AS documents, count(DISTINCT path) AS files, min(modification_time) AS first_landed,
        max(modification_time) AS last_landed
 FROM v GROUP BY id HAVING count(*) >= 2
 """
 
 PATIENTS_IN_BATCH_SQL = f"""
-WITH {_DOCUMENTS}
+WITH {DOCUMENTS_CTE}
 SELECT * FROM silver_patients WHERE id IN (SELECT id FROM v)
 """
 
@@ -226,7 +226,7 @@ FROM patient_files
 """
 
 # The silver columns of each valid document, by position, as the flattening defines them.
-_FLAT = """
+LATEST_CTE = """
 flat AS (
   SELECT path, modification_time, element, id,
          json_extract_string(doc, '$.resourceType') AS resource_type,
@@ -261,7 +261,7 @@ _DATA_COLUMNS = (
 
 # Reference SQL with a $now placeholder for the instant a run stamps on its audit columns.
 FLATTEN_PATIENT_FILES_SQL = f"""
-WITH {_DOCUMENTS}, {_FLAT}
+WITH {DOCUMENTS_CTE}, {LATEST_CTE}
 SELECT path, resource_type, family_name, given_name, work_phone, mobile_phone, gender, active, id, city, district,
        state, line, postal_code, birth_date, TIMESTAMPTZ '$now' AS ingestion_date
 FROM flat
@@ -278,10 +278,10 @@ merged AS (
          CASE WHEN matched THEN TIMESTAMPTZ '$now' END AS update_date
   FROM m)"""
 
-PATIENT_FILES_TO_SILVER_SQL = f"WITH {_DOCUMENTS}, {_FLAT}, {_MERGED_SILVER} SELECT * FROM merged"
+PATIENT_FILES_TO_SILVER_SQL = f"WITH {DOCUMENTS_CTE}, {LATEST_CTE}, {_MERGED_SILVER} SELECT * FROM merged"
 
 REFRESH_GOLD_FOR_BATCH_SQL = f"""
-WITH {_DOCUMENTS}, {_FLAT}, {_MERGED_SILVER},
+WITH {DOCUMENTS_CTE}, {LATEST_CTE}, {_MERGED_SILVER},
 means AS (
   SELECT patient_id AS id, avg({num('systolic_pressure_value')}) AS avg_systolic_pressure,
          avg({num('diastolic_pressure_value')}) AS avg_diastolic_pressure
@@ -299,7 +299,7 @@ FROM fresh f LEFT JOIN gold_patient_observations g ON g.id = f.id
 """
 
 PATIENT_CHANGES_SQL = f"""
-WITH {_DOCUMENTS}, {_FLAT},
+WITH {DOCUMENTS_CTE}, {LATEST_CTE},
 pairs AS (
   SELECT l.id, c.column_name, c.old_value, c.new_value
   FROM latest l JOIN silver_patients s ON s.id = l.id,
@@ -322,7 +322,7 @@ SELECT id, column_name, old_value, new_value FROM pairs WHERE old_value IS DISTI
 """
 
 PATIENT_REJECT_SUMMARY_SQL = f"""
-WITH {_DOCUMENTS}
+WITH {DOCUMENTS_CTE}
 SELECT reason, count(*) AS documents, count(DISTINCT path) AS files FROM (
   SELECT path, 'corrupt' AS reason FROM k WHERE kind = 'corrupt'
   UNION ALL

@@ -277,6 +277,30 @@ GOLD = _struct(
 # A stored reading appended by the inbound stream, with its message key.
 INBOUND_READING = _struct([("partition", S), ("sequence_number", _LONG)] + [(f.name, f.dataType) for f in SILVER_OBSERVATION.fields])
 
+# A message that was turned away, with the first check it failed.
+REJECTED_MESSAGE = _struct(
+    [("partition", S), ("sequence_number", _LONG), ("enqueued_time", _TS), ("reason", S), ("body", T.BinaryType())]
+)
+
+# What was turned away earlier, one row per file or message; an element is one document of an array file.
+QUARANTINED_RECORD = _struct(
+    [("quarantine_id", _LONG), ("source", S), ("received_time", _TS), ("quarantined_time", _TS), ("reason", S),
+     ("content", T.BinaryType()), ("element", T.IntegerType())]
+)
+
+_ALERT_READING = ["systolic_pressure_value", "systolic_interpretation", "diastolic_pressure_value", "diastolic_interpretation"]
+
+# An alerting reading whose patient is not known yet.
+WAITING_ALERT = _struct(
+    [("partition", S), ("sequence_number", _LONG), ("patient_id", S), *((c, S) for c in _ALERT_READING), ("enqueued_time", _TS)]
+)
+
+# An alert published once its patient became known, with its message.
+CAUGHT_UP_ALERT = _struct(
+    [("partition", S), ("sequence_number", _LONG), ("patient_id", S), ("family_name", S), ("given_name", S),
+     *((c, S) for c in _ALERT_READING), ("enqueued_time", _TS), ("known_since", _TS), ("body", S)]
+)
+
 # One row of the change feed of the readings table.
 CHANGE_FEED = _struct([(f.name, f.dataType) for f in SILVER_OBSERVATION.fields] + [("_change_type", S)])
 

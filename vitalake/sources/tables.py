@@ -11,6 +11,7 @@ its own folder instead of adding rows twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -121,9 +122,14 @@ def read_appended_table(spark: SparkSession, path: str, schema=None) -> DataFram
     return _or_empty(spark, lambda: reader.schema(schema).parquet(path), schema)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table read with a known schema; empty when nothing has been written there yet."""
-    return _or_empty(spark, lambda: spark.read.schema(schema).parquet(path), schema)
+def read_or_empty(
+    spark: SparkSession, path: str, schema, read: Callable[[str], DataFrame] | None = None
+) -> DataFrame:
+    """A table read with a known schema; empty when nothing has been written there yet.
+
+    ``read`` reads formats other than Parquet.
+    """
+    return _or_empty(spark, lambda: (read or spark.read.schema(schema).parquet)(path), schema)
 
 
 def _or_empty(spark: SparkSession, read, schema) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,9 +87,9 @@ def decoded_message_stream(events: DataFrame, dedup_window: str = DEDUP_WINDOW)
     )
 
 
-def accepted_readings(decoded: DataFrame) -> DataFrame:
-    """Accepted messages as silver readings; ``ingestion_date`` is processing time."""
-    return decoded.where(F.col("reason").isNull()).select(*MESSAGE_KEY, *flatten_observation("msg"))
+def accepted_readings(decoded: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
+    """Accepted messages as silver readings; ``ingestion_date`` is ``now``, by default processing time."""
+    return decoded.where(F.col("reason").isNull()).select(*MESSAGE_KEY, *flatten_observation("msg", now))
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:

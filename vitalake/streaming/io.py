@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitalake import schemas
+from vitalake.sources.lake import Lake
 
 DEFAULT_TRIGGER = {"availableNow": True}
 # A backlog of any length is worked off in micro-batches of at most this size.
@@ -156,6 +157,23 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def follow_into_lake(
+    lake: Lake, name: str, source: DataFrame, store: Callable[[DataFrame, str], None], output_mode: str = "append"
+) -> None:
+    """Hands each new micro-batch to ``store``, which records it in the ledger under the given name.
+
+    A batch that is in the ledger is never stored again.
+    """
+
+    def store_once(batch: DataFrame, batch_id: int) -> None:
+        work = f"{name}-{batch_id:012d}"
+        if not lake.done(work):
+            store(batch, work)
+
+    writer = source.writeStream.foreachBatch(store_once).outputMode(output_mode)
+    run_to_end(resume_stream(writer, f"{lake.root}/checkpoints/{name}"))
+
+
 def stream_sql(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
     """Registers streams and tables as temporary views and queries them with SQL."""
     for name, df in views.items():

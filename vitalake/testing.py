@@ -18,6 +18,8 @@ TABLES = (
     "silver_observations",
     "gold_patient_observations",
     "outbound_events",
+    "gold_patient_history",
+    "quarantined_records",
 )
 
 
