@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from vitalake.plans import lake_jobs, message_jobs, patient_jobs, reading_jobs, stream_jobs
+from vitalake.plans import history_jobs, lake_jobs, message_jobs, patient_jobs, reading_jobs, stream_jobs
 from vitalake.testing import compare
 
 CASES = {
@@ -72,6 +72,10 @@ CASES = {
     "live_alerts_by_state": (lake_jobs.live_alerts_by_state, lake_jobs.LIVE_ALERTS_BY_STATE_SQL),
     "catch_up_alerts": (lake_jobs.catch_up_alerts, lake_jobs.CATCH_UP_ALERTS_SQL),
     "quarantine_reprocessing": (lake_jobs.quarantine_reprocessing, lake_jobs.QUARANTINE_REPROCESSING_SQL),
+    "unusual_readings": (history_jobs.unusual_readings, history_jobs.UNUSUAL_READINGS_SQL),
+    "alert_episodes": (history_jobs.alert_episodes, history_jobs.ALERT_EPISODES_SQL),
+    "patient_history": (history_jobs.patient_history, history_jobs.PATIENT_HISTORY_SQL),
+    "gold_change_history": (history_jobs.gold_change_history, history_jobs.GOLD_CHANGE_HISTORY_SQL),
 }
 
 
