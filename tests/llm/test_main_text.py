@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from vitalake.llm.main_text import extract_main_text, text_blocks
@@ -50,9 +52,31 @@ def test_containers_in_an_article_keep_headline_and_lead(spark, outer, inner):
 def test_text_repeated_on_a_host_is_template(spark):
     """The made-up site line has no telling class name, and some pages were fetched several times."""
     numbers = [0] * 9 + list(range(1, 6))
-    got = _texts(spark, [f"<article><p>text {i}</p><div class='x'>our site, since 1999</div></article>" for i in numbers])
+    got = _texts(spark, [f"<section><p>text {i}</p><div class='x'>our site, since 1999</div></section>" for i in numbers])
     assert [got[k] for k in range(len(numbers))] == [f"text {i}" for i in numbers]
 
 
+def test_articles_are_whole_whatever_they_share(spark):
+    """Made-up pages: versions of one article, with a heading that all have."""
+    same = "<h2>Summary</h2><p>the same text</p>"
+    got = _texts(spark, [f"<p>{'unrelated ' * 50}</p><article>{same}<p>line {i}</p></article>" for i in range(5)])
+    assert [got[i] for i in range(5)] == [f"Summary\nthe same text\nline {i}" for i in range(5)]
+
+
+def test_names_that_only_mention_a_part():
+    page = (
+        '<body class="home has-sidebar"><div class="layout with-sidebar"><article class="post category-social">'
+        '<p>text</p><div class="share-buttons">like</div></article></div><div class="left sidebar-box">other</div>'
+    )
+    assert _text(page) == "text"
+
+
+def test_broken_markup_takes_linear_time():
+    start = time.monotonic()
+    for broken in ("<a ", "<a '", '<a "', "<", "<!", "<div>", "<div></p>"):
+        list(text_blocks(broken * 100_000))
+    assert time.monotonic() - start < 20
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0

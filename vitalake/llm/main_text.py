@@ -1,17 +1,18 @@
-"""Main text of web pages by deducing the template that pages of a host share.
-
-Every text block of a page has a path (its containers with their classes). A
-text that occurs on the same pages as its path, or on nearly all of them,
-belongs to the template of the host; pages with equal blocks count once. What
-the template leaves is the page's own text. If most of it is marked as article
-or main content, that whole element is the main text, with all containers in
-it; otherwise all of the page's own text is.
+"""Main text of web pages: the marked article, or what the host's template leaves.
+
+An article element, or else a main one, is the main text with all containers in
+it, whatever it shares with other pages. On pages without either, the template
+that pages of a host share is deduced. Every text block has a path (its
+containers with their classes). A text that occurs on the same pages as its
+path, or on nearly all of them, belongs to the template of the host; pages with
+equal blocks count once. What the template leaves is the page's own text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,8 +30,8 @@ WHOLE_PATH = 0
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>"
-    r"|<[!?][^>]*>",
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^\"'<>])*+)>"
+    r"|<[!?][^<>]*+>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -49,15 +50,28 @@ _ASIDE_WORDS = frozenset(
     "cookies footer menu modal nav navbar navigation newsletter notice popup promo related reply share sharing "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Elements that hold the article and are never left out for their names.
+_FRAMES = frozenset("html body main article".split())
+#: First parts of names that tell what an element has or is about, as in "has-sidebar".
+_ABOUT = frozenset("about category format has is no not tag tagged topic type with without".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def _names_aside(names: str) -> bool:
+    """Whether one of the names is that of a menu, an advert or the like."""
+    parts = (re.split(r"[^a-z]+", name) for name in names.split())
+    return any(p[0] not in _ABOUT and not _ASIDE_WORDS.isdisjoint(p) for p in parts)
+
+
 def text_blocks(page: str) -> Iterator[tuple[str, str]]:
     """The page's text blocks outside menus, adverts and the like, in order: ``(path, text)``.
 
+    A path is ``article``, ``main`` or nothing, for the element it leads into,
+    and a number that stands for the containers on the way.
     White space inside a block is one space and character references are decoded.
     """
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # element, path, left out
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     at = 0
 
@@ -79,10 +93,11 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
         elif text := block():
             yield stack[-1][1], text
         if m["close"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0) if opened[name] else 0
             if depth and stack[depth][2] != stack[-1][2] and (text := block()):
                 yield stack[-1][1], text
             if depth:
+                opened.subtract(element for element, _, _ in stack[depth:])
                 del stack[depth:]
             continue
         if name in ("p", "li") or name in _VOID:
@@ -90,12 +105,14 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
                 continue
         names = " ".join("".join(x) for x in _NAMES.findall(m["attributes"])).lower()
         _, path, out = stack[-1]
-        in_article = "/article" in path or "/main" in path
+        in_article = path.startswith(("article", "main"))
         out = out or name in _ASIDE or (name == "header" and not in_article)
-        out = out or not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+        out = out or (name not in _FRAMES and _names_aside(names))
         if name in _CONTAINERS:
-            path = f"{path}/{name}" + "".join(f".{x}" for x in re.sub(r"\d+", "", names).split())
+            inside = next((kind for kind in ("article", "main") if name == kind or path.startswith(kind)), "")
+            path = f"{inside}/{_key(path, name, *re.sub(r'[0-9]+', '', names).split()):x}"
         stack.append((name, path, out))
+        opened[name] += 1
     if not stack[-1][2]:
         pieces.append(page[at:])
     if text := block():
@@ -106,19 +123,27 @@ def _key(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(parts).encode("utf-8", "surrogatepass")) - 2**63
 
 
-def _marked(path: str) -> bool:
-    """Whether the path leads into an element for articles or main content."""
-    return any(step.split(".")[0] in ("article", "main") for step in path.split("/"))
+def article_blocks(blocks: list[tuple[str, str]]) -> list[str]:
+    """The texts in article elements or, without any, in main ones."""
+    for element in ("article", "main"):
+        if found := [text for path, text in blocks if path.startswith(element)]:
+            return found
+    return []
 
 
 def template_texts(pages: DataFrame) -> DataFrame:
-    """``host, template``: keys of the texts, with their paths, that belong to each host's template."""
+    """``host, template``: keys of the texts, with their paths, that belong to each host's template.
+
+    Pages with a marked article have no need of it and are left out.
+    """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page in zip(batch["host"], batch["html"]):
                 blocks = set(text_blocks(page))
+                if article_blocks(list(blocks)):
+                    continue
                 same = _key(*(part for block in sorted(blocks) for part in block))
                 rows += [(host, _key(path), WHOLE_PATH, same) for path in {path for path, _ in blocks}]
                 rows += [(host, _key(path), _key(path, text), same) for path, text in blocks]
@@ -139,11 +164,9 @@ def template_texts(pages: DataFrame) -> DataFrame:
 
 
 def own_text(page: str, template: set[int]) -> str:
-    """The page's main text: its blocks outside the template, in order."""
-    blocks = [(path, text) for path, text in text_blocks(page) if not template or _key(path, text) not in template]
-    marked = [text for path, text in blocks if _marked(path)]
-    whole = [text for _, text in blocks]
-    return "\n".join(marked if 2 * sum(map(len, marked)) > sum(map(len, whole)) else whole)
+    """The page's main text: its article or else its blocks outside the template, in order."""
+    blocks = list(text_blocks(page))
+    return "\n".join(article_blocks(blocks) or [text for path, text in blocks if _key(path, text) not in template])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -151,8 +174,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` holds the article's blocks joined by line breaks and is empty for a
     page without any; ``n_chars`` counts its characters. Menus, adverts and the
-    like are left out, and so is text that the host repeats on its pages. Null html counts as empty, pages without url form one host. Repeated
-    rows each get a row; an empty table gives an empty result.
+    like are left out, and so is text outside articles that the host repeats on
+    its pages. Null html counts as empty, pages without url form one host.
+    Repeated rows each get a row; an empty table gives an empty result.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
