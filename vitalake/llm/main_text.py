@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalake.llm.staging import staged
+
 #: A text on this share of the different pages that have its path is part of the template.
 TEMPLATE_SHARE = 0.9
 #: Fewer different pages than this do not show a template.
@@ -180,7 +182,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    templates = template_texts(rows.select("host", "html"))
+    # Written first, so that their size is known and pages are shuffled only to large ones.
+    templates = staged(template_texts(rows.select("host", "html")), "page_templates")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
