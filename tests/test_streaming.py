@@ -1,5 +1,7 @@
 """Streaming jobs: restart on a checkpoint, batch equals stream, late patients joined."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -220,6 +222,8 @@ def test_evolved_read_and_end_to_end_alert_stream(spark, sf001):
     )
     got = alerts.select(*schemas.FEED_FIELDS)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(minutes=10)
+    assert stream_jobs.alert_stream_end_to_end(spark, sf001, as_of=later).count() == 0  # stored, no longer recent
 
 
 def test_out_of_order_state_survives_a_restart(spark, sf001, tmp_path):

@@ -3,17 +3,25 @@
 Each job follows a landed table as a stream (a glob path names the table,
 whether it is one file or a folder), runs until everything available has been
 processed, and returns its sink read back. Checkpoints, sinks and state live
-in a fresh folder below ``spark.checkpoint.dir``; running the same query again
-on the same folders resumes from its checkpoint instead of starting over.
+in a fresh folder below ``spark.checkpoint.dir``. Jobs that take a ``lake_dir``
+continue there where their last run on that folder ended.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalake import schemas
+from vitalake.operators.feed import recent_alerts
+from vitalake.operators.readings import latest_instant
+from vitalake.plans.lake_run import READINGS, store_messages
 from vitalake.plans.message_jobs import FEED_CTE, MESSAGES_CTE
+from vitalake.plans.patient_batch import utc_now
 from vitalake.plans.sqltext import ALERT, num
+from vitalake.sources.lake import Lake, open_lake
 from vitalake.sources.tables import (
     new_work_dir,
     read_appended_table,
@@ -26,11 +34,7 @@ from vitalake.streaming import aggregates as AG
 from vitalake.streaming import alerts as AL
 from vitalake.streaming import feed as FE
 from vitalake.streaming import ingest as IN
-from vitalake.streaming.io import read_message_stream, run_to_end
-
-INBOUND_COLUMNS = ["partition", "sequence_number", *schemas.SILVER_OBSERVATION_COLUMNS]
-# Hash buckets of patient ids in the readings table the inbound stream appends to.
-INBOUND_BUCKETS = 16
+from vitalake.streaming.io import follow_into_lake, read_message_stream, run_to_end
 
 
 def _table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -52,36 +56,31 @@ def ingest_new_patient_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze.select("path", "bronze_path", "length", "content")
 
 
-def _run_inbound(spark: SparkSession, source_dir: str, work: str) -> str:
-    silver = f"{work}/silver/observations"
-    run_to_end(
-        IN.run_observation_stream(
-            _table_stream(spark, source_dir, "observation_events"),
-            silver,
-            f"{work}/quarantine/observation_messages",
-            f"{work}/checkpoints/inbound",
-            buckets=INBOUND_BUCKETS,
-        )
-    )
-    return silver
+def _inbound_lake(spark: SparkSession, source_dir: str, lake_dir: str | None, job: str) -> Lake:
+    """A lake with the readings of all inbound messages; each message is stored once, however late its copies come."""
+    lake = open_lake(spark, lake_dir or new_work_dir(spark, job), {})
+    events = _table_stream(spark, source_dir, "observation_events")
+    now = utc_now()
+    follow_into_lake(lake, "messages", events, lambda batch, work: store_messages(lake, batch, work, now))
+    return lake
 
 
-def observation_stream_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Appends accepted inbound messages to silver_observations; returns the appended rows."""
-    work = new_work_dir(spark, "inbound")
-    silver = _run_inbound(spark, source_dir, work)
-    return read_appended_table(spark, silver, schemas.INBOUND_READING).select(*INBOUND_COLUMNS)
+def observation_stream_to_silver(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Appends accepted inbound messages to silver_observations; returns the appended rows.
+
+    The same ``lake_dir`` continues with the messages that are new.
+    """
+    return _inbound_lake(spark, source_dir, lake_dir, "inbound").read(READINGS, schemas.INBOUND_READING)
 
 
-def read_evolved_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_evolved_observations(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """silver_observations after the inbound stream appended rows with two new columns.
 
     The stored readings stay where they are and are read together with the
     stream's appends, which add ``partition`` and ``sequence_number``; the
     older rows read NULL in them.
     """
-    work = new_work_dir(spark, "evolved")
-    appended = read_appended_table(spark, _run_inbound(spark, source_dir, work), schemas.INBOUND_READING)
+    appended = _inbound_lake(spark, source_dir, lake_dir, "evolved").read(READINGS, schemas.INBOUND_READING)
     stored = source_table(spark, source_dir, "silver_observations")
     return stored.unionByName(appended, allowMissingColumns=True)
 
@@ -122,9 +121,10 @@ def publish_enriched_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_appended_table(spark, outbound, schemas.PUBLISHED_FEED).select(*schemas.FEED_FIELDS)
 
 
-def alert_stream_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored readings to the enriched feed, then that feed to the table of critical alerts.
+def alert_stream_end_to_end(spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Stored readings to the enriched feed, then that feed to its critical alerts of the last five minutes.
 
+    All alerts are stored; the minutes count back from ``as_of``, by default the latest alert.
     The second stream follows the first one's output folder, so the two stages
     are coupled only through storage and each resumes from its own checkpoint.
     """
@@ -135,7 +135,8 @@ def alert_stream_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.createDataFrame([], schemas.ALERT)
     feed = read_message_stream(spark, "parquet", outbound, {"recursiveFileLookup": "true"})
     run_to_end(AL.run_alert_stream(feed, f"{work}/alerts", f"{work}/checkpoints/alerts"))
-    return read_or_empty(spark, f"{work}/alerts", schemas.ALERT)
+    alerts = read_or_empty(spark, f"{work}/alerts", schemas.ALERT)
+    return recent_alerts(alerts, F.lit(as_of or latest_instant(alerts, "event_time")).cast("timestamp"))
 
 
 def alert_counts_per_window(spark: SparkSession, source_dir: str) -> DataFrame:
