@@ -231,16 +231,16 @@ class _Words:
         codes = np.concatenate([self.tail, *self.waiting]) if self.waiting else self.tail
         words, length = list(self.numbers), self.length
         starts = self._places(codes, words)
-        keys = codes[starts].astype("int64")
+        keys, beginnings = codes[starts].astype("int64"), []
         for i in range(1, length):
-            if i > 1:
-                keys = np.unique(keys, return_inverse=True)[1]
+            if i > 1:  # numbered anew, so that four words fit one key
+                beginning, keys = np.unique(keys, return_inverse=True)
+                beginnings.append(beginning)
             keys = keys * len(words) + codes[starts + i]
-        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        first = starts[first]
-        for i in range(0, len(first), ROWS_AT_ONCE):
-            rows = codes[first[i : i + ROWS_AT_ONCE, None] + np.arange(length)].tolist()
-            phrases = [b" ".join([words[c] for c in row]).decode() for row in rows]
+        keys, counts = np.unique(keys, return_counts=True)
+        names = np.array([w.decode() for w in (b"", *words[1:])], dtype=object)
+        for i in range(0, len(keys), ROWS_AT_ONCE):
+            phrases = _spelled(keys[i : i + ROWS_AT_ONCE], beginnings, names, length)
             yield pd.DataFrame({"lang": self.lang, "phrase": phrases, "a": counts[i : i + ROWS_AT_ONCE]})
         if length == 1 and len(starts):
             yield pd.DataFrame({"lang": [self.lang], "phrase": [None], "a": [len(starts)]})
@@ -272,6 +272,16 @@ class _Words:
         return starts[beginning | end]
 
 
+def _spelled(keys: np.ndarray, beginnings: list[np.ndarray], names: np.ndarray, length: int) -> np.ndarray:
+    """The phrases behind the keys, taken apart from the last word to the first."""
+    if length == 1:
+        return names[keys]
+    keys, last = np.divmod(keys, len(names))
+    if beginnings:
+        keys = beginnings[-1][keys]
+    return _spelled(keys, beginnings[:-1], names, length - 1) + " " + names[last]
+
+
 def _bit(hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return sum(hashes[codes[starts + i]] * WORD_FACTORS[i] for i in range(length)) % FILTER_BITS
 
