@@ -1,17 +1,18 @@
 """Stupid-backoff scores of all documents against the rest of the corpus.
 
-Every n-gram of every document is counted. Each task lists the distinct n-grams
-of its documents once per block of documents, sorted and packed by hash shard;
-a shard's count table is the sum of those lists. What a block gets back are the
-n-grams that other documents share with it, and with these its documents are
+Documents are dealt into blocks of a few megabytes of text. Each block lists its
+distinct n-grams with their counts, cut by ranges of their hash into shards. A
+shard's count table is the sum of those lists, and joining it back to them gives
+every block the corpus counts of its own n-grams, with which its documents are
 scored. Counts leave out the document that is scored, which would otherwise
 always find its own n-grams.
+
+Lists travel as packed numbers. There are at most as many of them as blocks times
+shards, and never more than n-grams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -20,24 +21,21 @@ from pyspark.sql import functions as F
 
 from vitalake.llm.staging import text_or_empty
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
-BLOCK_DOCS = 8000
-SHARD_BLOCKS = 1
+#: Average text of one block, which a task holds at once.
+BLOCK_BYTES = 8 << 20
 PACKED = "block bigint, shard bigint, grams binary, counts binary"
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
+    """Hashes of words, worked out once per distinct word; one is made per block and dropped with it."""
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:
-            self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def hash_bits(corpus_words: int) -> int:
     """Bits at which an n-gram meets another one's hash with a chance below one in a million."""
     return min(64, corpus_words.bit_length() + 21)
@@ -60,67 +58,47 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data), dtype=np.uint64)
 
 
-def text_grams(text: str, order: int, bits: int = 64) -> list[np.ndarray]:
+def text_grams(text: str, order: int, bits: int, hashes: WordHashes) -> list[np.ndarray]:
     """Hashes of the text's n-grams of each length up to ``order``.
 
     A-Z is lower-cased and words are separated by ASCII white space.
     """
     words = text.encode().lower().split()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    out = [hashes]
+    out = [np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))]
     for n in range(2, order + 1):
-        longer = out[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[n - 1 :]
+        longer = out[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + out[0][n - 1 :]
         out.append(longer ^ (longer >> np.uint64(32)))
     return [g >> np.uint64(64 - bits) for g in out]
 
 
-def _packed_counts(docs: DataFrame, order: int, bits: int, shards: int) -> DataFrame:
-    """Distinct n-grams with their counts, per block of documents and hash shard."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for block, texts in batch.groupby("block")["text"]:
-                every = [g for text in texts for g in text_grams(text, order, bits)]
-                grams, counts = np.unique(np.concatenate(every), return_counts=True)
-                at = np.searchsorted(grams, [np.uint64((s << bits) // shards) for s in range(1, shards)])
-                for shard, (g, c) in enumerate(zip(np.split(grams, at), np.split(counts, at))):
-                    if len(g):
-                        rows.append((block, shard, pack_sorted(g), pack(c)))
-            yield pd.DataFrame(rows, columns=["block", "shard", "grams", "counts"])
-
-    return docs.mapInPandas(count, PACKED)
-
-
-def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    every, at = np.unique(np.concatenate(grams), return_inverse=True)
-    return every, np.bincount(at, np.concatenate(counts), len(every)).astype(np.int64)
-
-
-def _shared_counts(shard: pd.DataFrame) -> pd.DataFrame:
-    """For each block the corpus counts of its n-grams that occur more than once."""
-    shard = shard.assign(
-        grams=[unpack_sorted(g) for g in shard["grams"]],
-        counts=[unpack(c) for c in shard["counts"]],
-    )
-    every, total = _merged(shard["grams"].tolist(), shard["counts"].tolist())
-    every, total = every[total > 1], total[total > 1]
-    rows = []
-    for block, own in shard.groupby("block")["grams"]:
-        wanted = np.zeros(len(every), bool)
-        for grams in own:
-            at = np.searchsorted(every, grams)
-            inside = at < len(every)
-            wanted[at[inside][every[at[inside]] == grams[inside]]] = True
-        rows.append((block, shard["shard"].iloc[0], pack_sorted(every[wanted]), pack(total[wanted])))
+def block_counts(docs: pd.DataFrame, order: int, bits: int, shards: int) -> pd.DataFrame:
+    """A block's distinct n-grams with their counts, one row per shard."""
+    hashes, lengths = WordHashes(), [[] for _ in range(order)]
+    for text in docs["text"]:
+        for found, grams in zip(lengths, text_grams(text, order, bits, hashes)):
+            found.append(grams)
+    del hashes
+    grams, counts = np.unique(np.concatenate([g for found in lengths for g in found]), return_counts=True)
+    at = np.searchsorted(grams, np.array([(s << bits) // shards for s in range(1, shards)], np.uint64))
+    parts = zip(np.split(grams, at), np.split(counts, at))
+    rows = [(docs["block"].iloc[0], s, pack_sorted(g), pack(c)) for s, (g, c) in enumerate(parts) if len(g)]
     return pd.DataFrame(rows, columns=["block", "shard", "grams", "counts"])
 
 
+def shared_counts(shard: pd.DataFrame) -> pd.DataFrame:
+    """The same lists with corpus counts, without the n-grams that occur once in the whole corpus."""
+    grams = [unpack_sorted(g) for g in shard["grams"]]
+    ends = np.cumsum([len(g) for g in grams])[:-1]
+    _, at = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = np.bincount(at, np.concatenate([unpack(c) for c in shard["counts"]])).astype(np.int64)[at]
+    rows = [(g[t > 1], t[t > 1]) for g, t in zip(grams, np.split(totals, ends))]
+    return shard.assign(grams=[pack_sorted(g) for g, _ in rows], counts=[pack(t) for _, t in rows])
+
+
 def backoff_log_score(
-    text: str, order: int, bits: int, grams: np.ndarray, counts: np.ndarray, corpus_words: int
+    found: list[np.ndarray], grams: np.ndarray, counts: np.ndarray, corpus_words: int
 ) -> tuple[int, float]:
-    """The text's number of words and summed log score, given corpus counts that include the text."""
-    found = text_grams(text, order, bits)
+    """A text's number of words and summed log score, from its n-grams and corpus counts that include the text."""
     words = len(found[0])
     if not words:
         return 0, 0.0
@@ -134,7 +112,7 @@ def backoff_log_score(
     seen = [others(g) for g in found]
     rest = max(corpus_words - words, 1)
     score = np.maximum(seen[0], 0.5) / rest  # an unseen word counts as half a sighting
-    for n in range(1, order):
+    for n in range(1, len(found)):
         longer, context = seen[n], seen[n - 1][: len(seen[n])]
         score[n:] = np.where(longer > 0, longer / np.maximum(context, 1), BACKOFF * score[n:])
     return words, float(np.log(score).sum())
@@ -151,28 +129,33 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     result.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    blocks = max(1, -(-docs.count() // BLOCK_DOCS))
-    shards = max(1, -(-blocks // SHARD_BLOCKS))
-    block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block")
-    texts = texts.select("doc_id", "text", block)
-
-    words = texts.select(F.size(F.filter(F.split("text", r"\s+"), lambda w: w != "")).alias("n"))
-    corpus_words = words.agg(F.sum("n")).first()[0] or 0
+    words = F.size(F.filter(F.split("text", r"\s+"), lambda w: w != ""))
+    size = texts.agg(F.sum(words).alias("words"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    corpus_words = size["words"] or 0
     bits = hash_bits(corpus_words)
-    packed = _packed_counts(texts.select("text", "block"), order, bits, shards)
-    shared = packed.groupBy("shard").applyInPandas(_shared_counts, PACKED)
+    blocks = 1 + (size["bytes"] or 0) // BLOCK_BYTES
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    def count(docs: pd.DataFrame) -> pd.DataFrame:
+        return block_counts(docs, order, bits, blocks)
 
-    def score(key: tuple, docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    def score(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("shard")  # shards are ranges of the hashes
         empty = np.empty(0, np.uint64)
         grams = np.concatenate([empty, *map(unpack_sorted, known["grams"])])
         counts = np.concatenate([empty, *map(unpack, known["counts"])]).astype(np.int64)
-        scored = [backoff_log_score(text, order, bits, grams, counts, corpus_words) for text in docs["text"]]
+        hashes = WordHashes()
+        scored = [
+            backoff_log_score(text_grams(text, order, bits, hashes), grams, counts, corpus_words)
+            for text in docs["text"]
+        ]
         out = pd.DataFrame(scored, columns=["n_words", "log_score"])
         out.insert(0, "doc_id", docs["doc_id"].astype("Int64").to_numpy())
         return out
 
+    by_block = texts.groupBy("block")
+    shared = by_block.applyInPandas(count, PACKED).groupBy("shard").applyInPandas(shared_counts, PACKED)
     schema = "doc_id bigint, n_words bigint, log_score double"
-    scored = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(score, schema)
+    scored = by_block.cogroup(shared.groupBy("block")).applyInPandas(score, schema)
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return scored.withColumn("mean_log_score", mean)
