@@ -16,6 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ BLOCK_BYTES = 8 << 20
 PACKED = "block bigint, shard bigint, grams binary, counts binary"
 
 
-class WordHashes(dict):
+class _WordHashes(dict):
     """Hashes of words, worked out once per distinct word; one is made per block and dropped with it."""
 
     def __missing__(self, word: bytes) -> int:
@@ -42,12 +43,14 @@ def hash_bits(corpus_words: int) -> int:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers with their bytes grouped by place, so that equal high bytes compress away."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers with their bytes grouped by place, so that alike high bytes compress away."""
+    places = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.compress(places, 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).reshape(-1).view("<u8")
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).reshape(-1).view("<u8")
 
 
 def pack_sorted(grams: np.ndarray) -> bytes:
@@ -58,27 +61,32 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data), dtype=np.uint64)
 
 
-def text_grams(text: str, order: int, bits: int, hashes: WordHashes) -> list[np.ndarray]:
-    """Hashes of the text's n-grams of each length up to ``order``.
+def block_grams(texts: pd.Series, order: int, bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """All words of a block: their document's number, their place in it, and the n-grams that end with them.
 
+    There is one array of n-gram hashes for each length up to ``order``; only
+    those at a place of at least their length less one lie within a document.
     A-Z is lower-cased and words are separated by ASCII white space.
     """
-    words = text.encode().lower().split()
-    out = [np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))]
-    for n in range(2, order + 1):
-        longer = out[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + out[0][n - 1 :]
-        out.append(longer ^ (longer >> np.uint64(32)))
-    return [g >> np.uint64(64 - bits) for g in out]
+    hashes, words = _WordHashes(), []
+    for text in texts:
+        found = text.encode().lower().split()
+        words.append(np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)))
+    first, lengths = np.concatenate(words), np.array([len(w) for w in words])
+    doc = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    grams = [first]
+    for _ in range(1, order):
+        longer = first.copy()
+        longer[1:] += grams[-1][:-1] * np.uint64(0x9E3779B97F4A7C15)
+        grams.append(longer ^ (longer >> np.uint64(32)))
+    return doc, place, [g >> np.uint64(64 - bits) for g in grams]
 
 
 def block_counts(docs: pd.DataFrame, order: int, bits: int, shards: int) -> pd.DataFrame:
     """A block's distinct n-grams with their counts, one row per shard."""
-    hashes, lengths = WordHashes(), [[] for _ in range(order)]
-    for text in docs["text"]:
-        for found, grams in zip(lengths, text_grams(text, order, bits, hashes)):
-            found.append(grams)
-    del hashes
-    grams, counts = np.unique(np.concatenate([g for found in lengths for g in found]), return_counts=True)
+    _, place, found = block_grams(docs["text"], order, bits)
+    grams, counts = np.unique(np.concatenate([g[place >= n] for n, g in enumerate(found)]), return_counts=True)
     at = np.searchsorted(grams, np.array([(s << bits) // shards for s in range(1, shards)], np.uint64))
     parts = zip(np.split(grams, at), np.split(counts, at))
     rows = [(docs["block"].iloc[0], s, pack_sorted(g), pack(c)) for s, (g, c) in enumerate(parts) if len(g)]
@@ -95,27 +103,37 @@ def shared_counts(shard: pd.DataFrame) -> pd.DataFrame:
     return shard.assign(grams=[pack_sorted(g) for g, _ in rows], counts=[pack(t) for _, t in rows])
 
 
-def backoff_log_score(
-    found: list[np.ndarray], grams: np.ndarray, counts: np.ndarray, corpus_words: int
-) -> tuple[int, float]:
-    """A text's number of words and summed log score, from its n-grams and corpus counts that include the text."""
-    words = len(found[0])
-    if not words:
-        return 0, 0.0
-
-    def others(own: np.ndarray) -> np.ndarray:
-        distinct, at, here = np.unique(own, return_inverse=True, return_counts=True)
-        place = np.minimum(np.searchsorted(grams, distinct), max(len(grams) - 1, 0))
-        known = np.where(grams[place] == distinct, counts[place], here) if len(grams) else here
-        return (known - here)[at].astype(float)
-
-    seen = [others(g) for g in found]
-    rest = max(corpus_words - words, 1)
-    score = np.maximum(seen[0], 0.5) / rest  # an unseen word counts as half a sighting
-    for n in range(1, len(found)):
-        longer, context = seen[n], seen[n - 1][: len(seen[n])]
-        score[n:] = np.where(longer > 0, longer / np.maximum(context, 1), BACKOFF * score[n:])
-    return words, float(np.log(score).sum())
+def _seen_elsewhere(own: np.ndarray, doc: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often other documents have each n-gram; ``doc`` ascends and ``grams`` is sorted."""
+    if not len(own) or not len(grams):
+        return np.zeros(len(own))
+    order = np.argsort(own, kind="stable")  # by n-gram, then by document
+    own, doc = own[order], doc[order]
+    starts = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (doc[1:] != doc[:-1])])
+    here, distinct = np.diff(np.r_[starts, len(own)]), own[starts]
+    at = np.minimum(np.searchsorted(grams, distinct), len(grams) - 1)
+    others = np.where(grams[at] == distinct, counts[at] - here, 0)
+    seen = np.empty(len(own))
+    seen[order] = np.repeat(others, here)
+    return seen
+
+
+def backoff_log_scores(
+    texts: pd.Series, order: int, bits: int, grams: np.ndarray, counts: np.ndarray, corpus_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words and summed log score, given corpus counts that include the texts."""
+    doc, place, found = block_grams(texts, order, bits)
+    words = np.bincount(doc, minlength=len(texts))
+    # an unseen word counts as half a sighting
+    seen = _seen_elsewhere(found[0], doc, grams, counts)
+    score = np.maximum(seen, 0.5) / np.maximum(corpus_words - words, 1)[doc]
+    for n in range(1, order):
+        context, seen = np.roll(seen, 1), np.zeros(len(doc))
+        inside = place >= n
+        seen[inside] = _seen_elsewhere(found[n][inside], doc[inside], grams, counts)
+        shorter = np.where(inside, BACKOFF, 1.0) * score
+        score = np.where(seen > 0, seen / np.maximum(context, 1), shorter)
+    return words, np.bincount(doc, np.log(score), len(texts))
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -144,14 +162,9 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         empty = np.empty(0, np.uint64)
         grams = np.concatenate([empty, *map(unpack_sorted, known["grams"])])
         counts = np.concatenate([empty, *map(unpack, known["counts"])]).astype(np.int64)
-        hashes = WordHashes()
-        scored = [
-            backoff_log_score(text_grams(text, order, bits, hashes), grams, counts, corpus_words)
-            for text in docs["text"]
-        ]
-        out = pd.DataFrame(scored, columns=["n_words", "log_score"])
-        out.insert(0, "doc_id", docs["doc_id"].astype("Int64").to_numpy())
-        return out
+        words, scores = backoff_log_scores(docs["text"], order, bits, grams, counts, corpus_words)
+        doc_ids = docs["doc_id"].astype("Int64").to_numpy()
+        return pd.DataFrame({"doc_id": doc_ids, "n_words": words, "log_score": scores})
 
     by_block = texts.groupBy("block")
     shared = by_block.applyInPandas(count, PACKED).groupBy("shard").applyInPandas(shared_counts, PACKED)
