@@ -18,7 +18,6 @@ TEXTS = [
 
 def _expected(end):
     t = Tokenizer.from_file(tokenizer_file())
-    t.encode_special_tokens = True
     return [t.encode(x or "", add_special_tokens=False).ids + [end] for x in TEXTS]
 
 

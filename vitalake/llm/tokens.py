@@ -25,8 +25,8 @@ class TextEncoder:
     Byte-level BPE with the usual pre-tokenization never merges across a single
     space that follows a visible character, so a text can be cut before such
     spaces and its words looked up. New words are encoded in one run and cut
-    where a token opens with a space. A text with runs of white space is encoded
-    in one piece.
+    where a token opens with a space. A text with runs of white space or the
+    string of an added token, such as an end mark, is encoded in one piece.
     """
 
     def __init__(self, path: str):
@@ -34,7 +34,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.marks = ["\0", *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 65536 else "<u4")
         self.opens_word = np.array([self.tokenizer.id_to_token(i).startswith(_SPACE_BYTE) for i in range(size)])
@@ -54,7 +54,7 @@ class TextEncoder:
         self.words.update(zip(new, (data[a:b] for a, b in pairwise(ends)), strict=True))
 
     def encode(self, text: str) -> np.ndarray:
-        if "\0" in text or _SPACE_RUN.search(text):
+        if _SPACE_RUN.search(text) or any(mark in text for mark in self.marks):
             return self._ids(text)
         words = text.replace(" ", "\0 ").split("\0")
         new = list(set(words).difference(self.words))
