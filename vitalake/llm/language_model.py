@@ -2,9 +2,9 @@
 
 Documents are dealt into blocks of a few megabytes of text. Each block lists its
 distinct n-grams with their counts, cut by ranges of their hash into shards. A
-shard's count table is the sum of those lists, and joining it back to them gives
-every block the corpus counts of its own n-grams, with which its documents are
-scored. Counts leave out the document that is scored, which would otherwise
+shard's count table is the sum of those lists. Joined back to them, it gives every
+block the corpus counts of its own n-grams, in the order in which it listed them;
+with these its documents are scored. Counts leave out the document that is scored, which would otherwise
 always find its own n-grams.
 
 Lists travel as packed numbers. There are at most as many of them as blocks times
@@ -26,7 +26,8 @@ ORDER = 3
 BACKOFF = 0.4
 #: Average text of one block, which a task holds at once.
 BLOCK_BYTES = 8 << 20
-PACKED = "block bigint, shard bigint, grams binary, counts binary"
+LISTED = "block bigint, shard bigint, grams binary, counts binary"
+COUNTED = "block bigint, shard bigint, counts binary"
 
 
 class _WordHashes(dict):
@@ -83,46 +84,47 @@ def block_grams(texts: pd.Series, order: int, bits: int) -> tuple[np.ndarray, np
     return doc, place, [g >> np.uint64(64 - bits) for g in grams]
 
 
+def distinct_grams(place: np.ndarray, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A block's n-grams in ascending order of their hash, and their counts."""
+    return np.unique(np.concatenate([g[place >= n] for n, g in enumerate(found)]), return_counts=True)
+
+
 def block_counts(docs: pd.DataFrame, order: int, bits: int, shards: int) -> pd.DataFrame:
     """A block's distinct n-grams with their counts, one row per shard."""
     _, place, found = block_grams(docs["text"], order, bits)
-    grams, counts = np.unique(np.concatenate([g[place >= n] for n, g in enumerate(found)]), return_counts=True)
+    grams, counts = distinct_grams(place, found)
     at = np.searchsorted(grams, np.array([(s << bits) // shards for s in range(1, shards)], np.uint64))
     parts = zip(np.split(grams, at), np.split(counts, at))
     rows = [(docs["block"].iloc[0], s, pack_sorted(g), pack(c)) for s, (g, c) in enumerate(parts) if len(g)]
     return pd.DataFrame(rows, columns=["block", "shard", "grams", "counts"])
 
 
-def shared_counts(shard: pd.DataFrame) -> pd.DataFrame:
-    """The same lists with corpus counts, without the n-grams that occur once in the whole corpus."""
+def corpus_counts(shard: pd.DataFrame) -> pd.DataFrame:
+    """The counts in all blocks together of the n-grams of each list, in its order."""
     grams = [unpack_sorted(g) for g in shard["grams"]]
     ends = np.cumsum([len(g) for g in grams])[:-1]
     _, at = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(at, np.concatenate([unpack(c) for c in shard["counts"]])).astype(np.int64)[at]
-    rows = [(g[t > 1], t[t > 1]) for g, t in zip(grams, np.split(totals, ends))]
-    return shard.assign(grams=[pack_sorted(g) for g, _ in rows], counts=[pack(t) for _, t in rows])
+    return shard[["block", "shard"]].assign(counts=[pack(t) for t in np.split(totals, ends)])
 
 
 def _seen_elsewhere(own: np.ndarray, doc: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often other documents have each n-gram; ``doc`` ascends and ``grams`` is sorted."""
-    if not len(own) or not len(grams):
-        return np.zeros(len(own))
+    """How often other documents have each n-gram; ``doc`` ascends, and the sorted ``grams`` hold all of them."""
     order = np.argsort(own, kind="stable")  # by n-gram, then by document
     own, doc = own[order], doc[order]
-    starts = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (doc[1:] != doc[:-1])])
-    here, distinct = np.diff(np.r_[starts, len(own)]), own[starts]
-    at = np.minimum(np.searchsorted(grams, distinct), len(grams) - 1)
-    others = np.where(grams[at] == distinct, counts[at] - here, 0)
+    starts = np.flatnonzero(np.r_[len(own) > 0, (own[1:] != own[:-1]) | (doc[1:] != doc[:-1])])
+    here = np.diff(np.r_[starts, len(own)])
     seen = np.empty(len(own))
-    seen[order] = np.repeat(others, here)
+    seen[order] = np.repeat(counts[np.searchsorted(grams, own[starts])] - here, here)
     return seen
 
 
 def backoff_log_scores(
-    texts: pd.Series, order: int, bits: int, grams: np.ndarray, counts: np.ndarray, corpus_words: int
+    texts: pd.Series, order: int, bits: int, counts: np.ndarray, corpus_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of words and summed log score, given corpus counts that include the texts."""
+    """Each text's number of words and summed log score, given the corpus counts of the block's distinct n-grams."""
     doc, place, found = block_grams(texts, order, bits)
+    grams, _ = distinct_grams(place, found)
     words = np.bincount(doc, minlength=len(texts))
     # an unseen word counts as half a sighting
     seen = _seen_elsewhere(found[0], doc, grams, counts)
@@ -159,16 +161,14 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def score(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("shard")  # shards are ranges of the hashes
-        empty = np.empty(0, np.uint64)
-        grams = np.concatenate([empty, *map(unpack_sorted, known["grams"])])
-        counts = np.concatenate([empty, *map(unpack, known["counts"])]).astype(np.int64)
-        words, scores = backoff_log_scores(docs["text"], order, bits, grams, counts, corpus_words)
+        counts = np.concatenate([np.empty(0, np.int64), *(unpack(c).astype(np.int64) for c in known["counts"])])
+        words, scores = backoff_log_scores(docs["text"], order, bits, counts, corpus_words)
         doc_ids = docs["doc_id"].astype("Int64").to_numpy()
         return pd.DataFrame({"doc_id": doc_ids, "n_words": words, "log_score": scores})
 
     by_block = texts.groupBy("block")
-    shared = by_block.applyInPandas(count, PACKED).groupBy("shard").applyInPandas(shared_counts, PACKED)
+    counted = by_block.applyInPandas(count, LISTED).groupBy("shard").applyInPandas(corpus_counts, COUNTED)
     schema = "doc_id bigint, n_words bigint, log_score double"
-    scored = by_block.cogroup(shared.groupBy("block")).applyInPandas(score, schema)
+    scored = by_block.cogroup(counted.groupBy("block")).applyInPandas(score, schema)
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return scored.withColumn("mean_log_score", mean)
