@@ -58,3 +58,10 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert copy_groups(docs).count() == 0
     assert drop_copies(docs).count() == 0
+
+
+def test_map_columns_are_kept(spark):
+    docs = spark.createDataFrame(ROWS, SCHEMA).withColumn("tags", F.create_map(F.lit("id"), F.col("doc_id")))
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert all(r.tags == {"id": r.doc_id} for r in kept.collect())

@@ -84,3 +84,15 @@ def test_shares_hold_until_the_first_source_runs_out(blocks):
         assert abs(taken[source] - weights[source] / total * slot) < 1.1
         taken[source] += 1
         assert abs(taken[source] - weights[source] / total * (slot + 1)) < 1.1
+
+
+def test_columns_with_clashing_names_and_maps(spark):
+    docs = spark.range(100).selectExpr(
+        "id doc_id", "if(id % 3 = 0, 'a', 'b') source", "'own' mix_position", "id mix_block", "map('id', id) tags"
+    )
+    rows = mixed_documents(docs).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(100))
+    assert all(r.mix_position == "own" and r.mix_block == r.doc_id == r.tags["id"] for r in rows)
+    mixed = mix_sources(docs)
+    assert mixed.columns == ["doc_id", "source", "tags", "mix_block", "mix_position"]
+    assert mixed.select("mix_position").distinct().count() == 100

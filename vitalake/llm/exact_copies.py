@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.staging import text_or_empty
+from vitalake.llm.staging import orderable_columns, text_or_empty
 
 
 def content_hash(text: Column) -> Column:
@@ -58,14 +58,21 @@ def drop_copies(docs: DataFrame, hash_of=content_hash) -> DataFrame:
 
     Of equal texts (null counts as empty) the whole row with the largest
     ``doc_id`` stays; ties on the id are settled by the other columns, so the
-    choice is the same on every run.
+    choice is the same on every run. Map columns are kept but settle no ties.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    ordered = orderable_columns(docs)
+    others = [c for c in ordered if c not in ("doc_id", "text")]
+    unordered = [c for c in docs.columns if c not in ordered]
+    rest = F.struct(*unordered) if unordered else F.lit(None)
     row = F.struct("doc_id", *others, F.col("text").isNull().alias("__empty"))
     kept = (
-        docs.select(row.alias("row"), text_or_empty().alias("text"))
+        docs.select(row.alias("row"), rest.alias("rest"), text_or_empty().alias("text"))
         .groupBy(hash_of(F.col("text")).alias("hash"), "text")
-        .agg(F.max("row").alias("row"))
+        .agg(F.max("row").alias("row"), *([F.max_by("rest", "row").alias("rest")] if unordered else []))
     )
     text = F.when(~F.col("row")["__empty"], F.col("text")).alias("text")
-    return kept.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+    def column(name: str) -> Column:
+        return text if name == "text" else F.col("rest" if name in unordered else "row")[name].alias(name)
+
+    return kept.select(*map(column, docs.columns))

@@ -19,6 +19,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalake.llm.staging import orderable_columns
+
 #: Weights are whole shares of so many slots; the rounding stays below one block for two billion blocks.
 CYCLE_SLOTS = 2**30
 BLOCK_DOCS = 16
@@ -117,6 +119,8 @@ def mix_sources(
 ) -> DataFrame:
     """The documents with ``mix_block`` and ``mix_position``, their place in the mixed order.
 
+    Columns that already have these names are replaced.
+
     ``weights`` gives sources their share of the blocks; a source without a
     positive weight counts with the smallest one given, so no row is lost.
     By default a source weighs the square root of its document count, which
@@ -127,6 +131,15 @@ def mix_sources(
 
     Only one count per source reaches the Spark driver.
     """
+    place = {"mix_block": "__block", "mix_position": "__position"}
+    others = [c for c in docs.columns if c not in place]
+    return _placed(docs, weights, cycle_slots, block_docs).select(
+        *others, *[F.col(hidden).alias(name) for name, hidden in place.items()]
+    )
+
+
+def _placed(docs: DataFrame, weights: dict[str, float] | None, cycle_slots: int, block_docs: int) -> DataFrame:
+    """The documents with ``__block`` and ``__position``."""
     key = F.to_json(F.struct("source"))  # never null, so null sources join like any other
     counts = {r["k"]: (r["source"], r["n"]) for r in docs.groupBy(key.alias("k"), "source").agg(
         F.count("*").alias("n")).collect()}
@@ -145,15 +158,15 @@ def mix_sources(
         .agg(F.count("*").alias("__n"))
         .select("__key", "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
     )
-    within = Window.partitionBy("__key", "__bucket").orderBy("doc_id", F.xxhash64(*docs.columns))
+    within = Window.partitionBy("__key", "__bucket").orderBy("doc_id", F.xxhash64(*orderable_columns(docs)))
     ranked = (
         rows.withColumn("__place", F.row_number().over(within) - 1)
         .join(offsets, ["__key", "__bucket"])
         .withColumn("__rank", F.col("__before") + F.col("__place"))
-        .withColumn("mix_block", F.expr(f"__rank div {block_docs}"))
+        .withColumn("__block", F.expr(f"__rank div {block_docs}"))
     )
     ranges = ranges.select(*[F.col(c).alias(f"__{c}") for c in ranges.columns])
-    block, first = F.col("mix_block"), F.col("__first")
+    block, first = F.col("__block"), F.col("__first")
     # The ranges are bounded by the square of the number of sources.
     placed = ranked.join(
         F.broadcast(ranges),
@@ -161,9 +174,9 @@ def mix_sources(
     )
     slot = F.col("__start") + _slot(block - first, F.col("__path"))
     position = slot * block_docs + F.col("__rank") % block_docs
-    return placed.select(*docs.columns, "mix_block", position.alias("mix_position"))
+    return placed.select(*docs.columns, "__block", position.alias("__position"))
 
 
 def mixed_documents(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """The documents sorted into the mixed order, in the columns of ``docs``."""
-    return mix_sources(docs, weights).orderBy("mix_position").select(*docs.columns)
+    return _placed(docs, weights, CYCLE_SLOTS, BLOCK_DOCS).orderBy("__position").select(*docs.columns)

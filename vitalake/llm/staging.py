@@ -22,6 +22,12 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, "documents")
 
 
+def orderable_columns(df: DataFrame) -> list[str]:
+    """The columns that Spark can sort and hash: all but those that hold maps or variants."""
+    types = {f.name: f.dataType.simpleString() for f in df.schema}
+    return [name for name, kind in types.items() if "map<" not in kind and "variant" not in kind]
+
+
 def text_or_empty(column: str = "text"):
     """The whole text, with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
