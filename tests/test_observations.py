@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from vitalake import schemas
 from vitalake.operators import observations as O
 
@@ -120,3 +122,12 @@ def test_late_arrival_report_reads_offsets(spark):
     events = events_df(spark, [("0", 30, on_time), ("0", 61, late), ("0", 62, date_only)])
     row = O.late_arrival_report(events).first()
     assert (row.timed, row.late, row.max_delay_seconds) == (2, 1, 3661.0)
+
+
+def test_messages_of_one_large_piece_are_dealt_before_copies_are_found(spark):
+    """Made-up bodies: no task sorts more than its share of the source's single partition."""
+    rows = [(str(i % 2), i, bytearray(b"body%d" % i), T0) for i in range(400)]
+    schema = "partition string, sequence_number bigint, body binary, enqueued_time timestamp"
+    events = spark.createDataFrame(rows + rows[:50], schema).coalesce(1)
+    sizes = [r["count"] for r in O.normalize_messages(events).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100

@@ -52,8 +52,14 @@ def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def normalize_messages(events: DataFrame) -> DataFrame:
-    """Inbound source rows as ``partition, sequence, body, arrival_ts``, one per message."""
-    return distinct_by_key(events, MESSAGE_KEY).select(
+    """Inbound source rows as ``partition, sequence, body, arrival_ts``, one per message.
+
+    Finding copies sorts the rows with their bodies. They are first dealt over
+    all shuffle partitions, since one piece of the source, or adaptively merged
+    partitions, which are sized by compressed bytes, may be too large for that.
+    """
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return distinct_by_key(events.repartition(partitions, *MESSAGE_KEY), MESSAGE_KEY).select(
         "partition",
         F.col("sequence_number").alias("sequence"),
         "body",

@@ -27,7 +27,7 @@ def _outbound(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_message_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The inbound source as body, arrival time, partition and sequence, once per message."""
-    return O.normalize_messages(_events(spark, source_dir))
+    return O.normalize_messages(source_table(spark, source_dir, "observation_events"))
 
 
 def flatten_observations(spark: SparkSession, source_dir: str, now: _dt.datetime | None = None) -> DataFrame:
