@@ -1,7 +1,10 @@
 import random
 import re
+import tracemalloc
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from vitalake.llm import phrases
@@ -65,6 +68,22 @@ def test_phrases_equal_brute_force(spark, monkeypatch, min_count, top, at_once):
     assert mined(spark, rows, min_count=min_count, top=top, words_at_once=at_once) == expected(rows, min_count, top)
 
 
+def test_filters_reach_the_driver_packed(spark, monkeypatch):
+    """The driver's memory follows the size of the table of bits, not the number of phrases."""
+    monkeypatch.setattr(phrases, "FILTER_BITS", 1 << 22)
+    many = spark.range(300_000).selectExpr("'en' lang", "concat('w', id % 3001, ' v', id) phrase")
+    tracemalloc.start()
+    table = phrases._bits(many)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    places = {
+        (zlib.crc32(b"enw%d" % (i % 3001)) + zlib.crc32(b"env%d" % i) * phrases.WORD_FACTORS[1]) % (1 << 22)
+        for i in range(300_000)
+    }
+    assert set(np.flatnonzero(np.unpackbits(table, bitorder="little")).tolist()) == places
+    assert peak < 8 << 20
+
+
 def test_odd_texts(spark):
     rows = [(1, None, None, "x", "y"), (2, "", "en", None, None), (3, "a\tb  a b;a b" * 3, "en", None, None)]
     rows += [(4, "long" * 10_000 + " tail" * 5000, "de", None, None)] * 2 + [(5, " ,. ", "fr", None, None)]
