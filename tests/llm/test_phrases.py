@@ -84,6 +84,13 @@ def test_filters_reach_the_driver_packed(spark, monkeypatch):
     assert peak < 8 << 20
 
 
+def test_parts_of_longer_phrases_do_not_settle_scores(spark):
+    """Made-up texts: the best three-word phrases all belong to four-word ones with a far lower score."""
+    texts = [f"a{i} b{i} c{i} the" for i in range(6)] + ["x y z the", "x", "y", "z", "u v", "u", "u", "v"]
+    rows = [(i, "\n".join(texts), "en", None, None) for i in range(10)]
+    assert mined(spark, rows, min_count=5, top=3) == expected(rows, 5, 3)
+
+
 def test_odd_texts(spark):
     rows = [(1, None, None, "x", "y"), (2, "", "en", None, None), (3, "a\tb  a b;a b" * 3, "en", None, None)]
     rows += [(4, "long" * 10_000 + " tail" * 5000, "de", None, None)] * 2 + [(5, " ,. ", "fr", None, None)]
