@@ -1,9 +1,11 @@
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from vitalake.llm import tokens
 from vitalake.llm.packing import cutting_patterns, pack_documents
 from vitalake.llm.records import frame, read_records, record_digests, unframe, write_records
 from vitalake.llm.tokens import TextEncoder, tokenizer_file
@@ -27,6 +29,27 @@ def test_word_lookup_equals_whole_text_encoding():
         assert encoder.encode(text or "").tolist() == ids[:-1], text
 
 
+def test_many_texts_are_encoded_like_each_alone(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_TEXT_AT_ONCE", 2000)
+    signs = [*"  ab1é.,'$\n\t\r\u00a0\u0085\u3000\u2003\x1c\0\u00b2\u0301“你", " the", "it's", "\n\n", "<|endoftext|>"]
+    choose = random.Random(1).choices  # made-up texts of random signs
+    texts = ["".join(choose(signs, k=i % 30)) for i in range(5000)]
+    whole = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)
+    encoder = TextEncoder(tokenizer_file())
+    for text, ids, expected in zip(texts, encoder.encode_all(texts), whole, strict=True):
+        assert ids.tolist() == expected.ids, text
+
+
+def test_each_word_is_encoded_once_whatever_follows_it():
+    encoder, encoded = TextEncoder(tokenizer_file()), []
+    encode = encoder._encode_whole
+    encoder._encode_whole = lambda text: encoded.append(text) or encode(text)
+    list(encoder.encode_all(["a lantern, a lantern.\nA lantern!"] * 3))
+    list(encoder.encode_all(["the lantern; a lantern?"]))
+    assert "".join(encoded).count("lantern") == 1
+
+
 def test_record_frame_round_trip_and_damage():
     record = frame(b"payload")
     assert unframe(record) == b"payload"
