@@ -72,3 +72,10 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (11, 10)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "x bigint, y bigint")).collect()))
     assert got == {**dict.fromkeys(range(11, 41), 10), **dict.fromkeys(range(101, 130), 100)}
+
+
+def test_few_word_hashes_stay_in_memory():
+    words = [f"w{i}" for i in range(250_000)]
+    for i in range(0, len(words), 1000):
+        assert len(near_copies.shingle_set(" ".join(words[i : i + 1000]), 5)) == 996
+    assert len(near_copies._HASHES) <= 100_000
