@@ -127,3 +127,17 @@ def test_text_after_a_json_object_is_rejected(spark):
     texts = ['{"a": 1}', ' {"a": {"b": []}} ', '{"a": 1} junk', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', "[1]", "1", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     assert [bool(r[0]) for r in df.select(is_json_object("x")).collect()] == [True, True] + [False] * 7
+
+
+def test_json_is_parsed_once(spark):
+    """Made-up texts, most of them damaged: the check alone tells which ones have a parsed object."""
+    from vitalake.functions.expressions import parse_json_object, project_once
+
+    good = ["{}", '{"a": 1}', ' \t{"a": {"b": 2}}\n', '{"a": 1, "a": 2}']
+    bad = [None, "", " ", "{", '{"a": 1', '{"a": 1}}', '{"a": 1} {}', '{"a": 1}] [', "\x0b{}", "null", "[{}]", "{a: 1}"]
+    df = spark.createDataFrame([(t,) for t in good + bad], "x string")
+    parsed, ok = parse_json_object("x", spark.createDataFrame([], "a string").schema)
+    found = project_once(df, ["x"], parsed=parsed, ok=ok)
+    assert [r.ok for r in found.collect()] == [True] * len(good) + [False] * len(bad)
+    assert found.where("ok and parsed is null").count() == 0
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
