@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from vitalake import schemas
 from vitalake.operators.observations import flatten_observations
-from vitalake.plans.lake_run import GOLD, PATIENTS, READINGS, REJECTED_DOCUMENTS, REJECTED_MESSAGES, run_lake
+from vitalake.plans.lake_run import (
+    GOLD,
+    PATIENTS,
+    READINGS,
+    REJECTED_DOCUMENTS,
+    REJECTED_MESSAGES,
+    run_lake,
+    store_messages,
+    unread_messages,
+)
 from vitalake.plans.patient_batch import run_patient_batch
 from vitalake.sources.lake import Lake, open_lake
 from vitalake.sources.tables import source_table
@@ -56,6 +65,32 @@ def test_runs_build_on_each_other_and_survive_a_stop(spark, sf0001, tmp_path, mo
     assert len(Lake(spark, lake.root).ledger) == entries
 
 
+def test_first_messages_are_read_once(spark, sf0001, tmp_path):
+    """The first batch has no stored numbers to look up; later ones leave out what is stored or rejected."""
+    messages = source_table(spark, sf0001, "observation_events").drop("offset")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    batch = spark.createDataFrame(messages.rdd.mapPartitions(counted), messages.schema)
+    lake = open_lake(spark, str(tmp_path / "lake"), {})
+    keys = messages.select("partition", "sequence_number").distinct().count()
+    assert unread_messages(lake, batch).count() == keys
+    assert reads.value == messages.count()
+
+    store_messages(lake, messages, "messages-0", midnight(1))
+    stored, rejected = lake.read(READINGS, schemas.INBOUND_READING), lake.read(REJECTED_MESSAGES, schemas.REJECTED_MESSAGE)
+    assert stored.count() + rejected.count() == keys
+    bodies = messages.select("partition", "sequence_number", "body").distinct()
+    assert rejected.join(bodies.withColumnRenamed("body", "sent"), ["partition", "sequence_number"]).where(
+        "not body <=> sent"
+    ).count() == 0
+    assert unread_messages(lake, messages).count() == 0
+
+
 def test_ledger_replaces_and_appends(spark, tmp_path):
     def table(name, value):
         spark.createDataFrame([(value,)], "x long").write.parquet(f"{tmp_path}/{name}")

@@ -45,13 +45,16 @@ def unread_messages(lake: Lake, messages: DataFrame) -> DataFrame:
     """Each message once, without those that are stored or rejected already.
 
     Copies have their message's number, so only stored numbers from the
-    batch's smallest one on are read.
+    batch's smallest one on are read. The first batch has none to look up.
     """
+    distinct = distinct_by_key(messages, MESSAGE_KEY)
+    if not (lake.folders(READINGS) or lake.folders(REJECTED_MESSAGES)):
+        return distinct
     smallest = messages.agg(F.min("sequence_number")).first()[0]
     stored = lake.read(READINGS, schemas.INBOUND_READING).select(*MESSAGE_KEY)
     rejected = lake.read(REJECTED_MESSAGES, schemas.REJECTED_MESSAGE).select(*MESSAGE_KEY)
     known = stored.unionByName(rejected).where(F.col("sequence_number") >= F.lit(smallest))
-    return distinct_by_key(messages, MESSAGE_KEY).join(known, MESSAGE_KEY, "left_anti")
+    return distinct.join(known, MESSAGE_KEY, "left_anti")
 
 
 def store_messages(lake: Lake, messages: DataFrame, work: str, now: _dt.datetime) -> None:
