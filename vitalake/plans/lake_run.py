@@ -64,7 +64,9 @@ def store_messages(lake: Lake, messages: DataFrame, work: str, now: _dt.datetime
         unread_messages(lake, messages),
         keep=[*MESSAGE_KEY, "enqueued_time", "body"],
         schema=schemas.OBSERVATION_READING_FIELDS,
-    ).persist()
+    )
+    # only rejected messages are stored with their body
+    decoded = decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).persist()
     try:
         readings = accepted_readings(decoded, now)
         write_table(readings, f"{folder}/readings", cluster_by=["patient_id"])
